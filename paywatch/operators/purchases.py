@@ -126,8 +126,9 @@ def receipt_profile(rows: DataFrame) -> DataFrame:
 
 def capture_rows(ledger: DataFrame, gateway: DataFrame, order_sites: DataFrame, starts: DataFrame | None,
                  dedupe: bool = True, cfg: FunnelConfig = DEFAULT_CONFIG, bounds=None) -> DataFrame:
-    """Row-level receipts with first_date, prior_success_max and the final
-    capture_type after both upsell rules."""
+    """Row-level receipts with first_date, first_time, prior_success_max,
+    the label after each upsell rule alone (amount_capture_type,
+    delay_capture_type) and after both (capture_type)."""
     rows = with_prior_success_max(
         classified_receipts(ledger, gateway, order_sites, starts, dedupe=dedupe, cfg=cfg, bounds=bounds), cfg)
     prof = receipt_profile(rows)
@@ -138,8 +139,12 @@ def capture_rows(ledger: DataFrame, gateway: DataFrame, order_sites: DataFrame,
                  & (F.col("Sum") > F.col("prior_success_max")))
     by_delay = is_pp & full & (F.timestamp_diff("MINUTE", F.col("first_time"), F.col("TransactionTime"))
                                > F.lit(cfg.upsell_delay_minutes))
-    return j.withColumn("capture_type",
-                        F.when(by_amount | by_delay, F.lit(CAPTURE_POST_PURCHASE)).otherwise(F.col("sub_type")))
+    upsell = F.lit(CAPTURE_POST_PURCHASE)
+    return j.withColumns({
+        "amount_capture_type": F.when(by_amount, upsell).otherwise(F.col("sub_type")),
+        "delay_capture_type": F.when(by_delay, upsell).otherwise(F.col("sub_type")),
+        "capture_type": F.when(by_amount | by_delay, upsell).otherwise(F.col("sub_type")),
+    })
 
 
 def purchase_milestones(ledger: DataFrame, gateway: DataFrame, order_sites: DataFrame,

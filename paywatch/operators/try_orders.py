@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywatch.config import (
-    AUTH_MODIFIED, AUTH_ORIGINAL, CAPTURE_SHIPPING, DEFAULT_CONFIG, GATEWAY, PAYPAL, FunnelConfig,
+    AUTH_MODIFIED, AUTH_ORIGINAL, CAPTURE_FOLLOW_UP, CAPTURE_SHIPPING, DEFAULT_CONFIG, GATEWAY, PAYPAL,
+    FunnelConfig,
 )
 from paywatch.functions.columns import attempt_key, countable, flag, try_stage
 from paywatch.operators.attempts import eligible, reconciled_attempts
@@ -68,22 +69,24 @@ def try_order_profile(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> Da
     ).filter(F.col("is_try") == 1)
 
 
-def try_order_method_flags(ledger: DataFrame, gateway: DataFrame,
-                           cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per TRY order and payment method with the flags of both
+def try_order_method_flags(ledger: DataFrame, gateway: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG,
+                           by: str = "pmt_method") -> DataFrame:
+    """One row per TRY order and group (payment method by default, or any
+    other attempt column such as the gateway route) with the flags of both
     reports.
 
     Daily report: auth_row / ao_attempt / auth_success over type-7 original or
     modified authorizations; ship_row / ship_attempt / ship_success over
-    shipping captures.  Deep dive (per provider): spl_auth_row, spl_ao_success,
-    spl_am_success, spl_ship_fraud_blocked, pp_auth_row, pp_ship_row,
-    pp_ship_attempt, pp_ship_success.
+    shipping captures.  Deep dive (per provider): spl_auth_row, ao_success,
+    am_label_success, spl_ship_fraud_blocked, pp_auth_row, pp_ship_row,
+    pp_ship_attempt, pp_ship_success.  Cohorts: followup_success.
     """
-    rows = try_attempts(ledger, gateway, cfg=cfg)
+    rows = try_attempts(ledger, gateway, cfg=cfg).withColumn("_group", F.col(by))
     t = F.col("TransactionTime")
     typ = F.col("TransactionType")
     st = F.col("sub_type")
     ok = F.col("succeeded").eqNullSafe(True)
+    row_pp = F.col("provider") == PAYPAL
     is_auth = typ == cfg.auth_type
     is_receipt = typ == cfg.receipt_type
     auth_stage = is_auth & st.isin(AUTH_ORIGINAL, AUTH_MODIFIED)
@@ -91,51 +94,53 @@ def try_order_method_flags(ledger: DataFrame, gateway: DataFrame,
     ship = st == CAPTURE_SHIPPING
     big_receipt = is_receipt & (F.col("Sum") > F.lit(cfg.shipping_cutoff))
 
-    per_method = rows.groupBy("OrderID", "pmt_method").agg(
+    per_group = rows.groupBy("OrderID", "_group").agg(
         F.max(flag(auth_stage)).alias("auth_row"),
         F.max(flag(auth_stage & ok)).alias("auth_success"),
-        F.max(flag(ao)).alias("ao_any"),
-        F.min(F.when(ao, attempt_key())).alias("ao_min_key"),
-        F.max(F.when(ao, F.col("Sum"))).alias("ao_max_amt"),
+        F.max(flag(ao & ~row_pp)).alias("ao_fixed"),
+        F.min(F.when(ao & row_pp, attempt_key())).alias("ao_pp_min_key"),
+        F.max(F.when(ao & row_pp, F.col("Sum"))).alias("ao_pp_max_amt"),
         F.max(flag(ao & ok)).alias("ao_success"),
         F.max(flag(is_auth & (st == AUTH_MODIFIED) & ok)).alias("am_label_success"),
-        F.max(flag(is_auth)).alias("auth_type_row"),
+        F.max(flag(is_auth & row_pp)).alias("pp_auth_type_row"),
         F.max(flag(ship)).alias("ship_row"),
         F.max(flag(ship & countable())).alias("ship_attempt"),
         F.max(flag(ship & ok)).alias("ship_success"),
         F.max(flag(ship & (F.col("succeeded") == F.lit(False)) & F.col("fraud_flag"))).alias("ship_fraud_blocked"),
-        F.max(flag(is_receipt)).alias("receipt_row"),
-        F.max(flag(is_receipt & ship)).alias("receipt_ship_row"),
-        F.max(flag(is_receipt & ship & ok)).alias("receipt_ship_success"),
-        F.max(F.when(big_receipt, F.struct(t.alias("t"), flag(ok).alias("ok")))).alias("big_receipt_last"),
+        F.max(flag(is_receipt & row_pp)).alias("pp_receipt_row"),
+        F.max(flag(is_receipt & row_pp & ship)).alias("pp_receipt_ship_row"),
+        F.max(flag(is_receipt & row_pp & ship & ok)).alias("pp_receipt_ship_success"),
+        F.max(flag((st == CAPTURE_FOLLOW_UP) & ok)).alias("follow_up_label_success"),
+        F.max(F.when(big_receipt & row_pp, F.struct(t.alias("t"), flag(ok).alias("ok")))).alias("big_receipt_last"),
     )
     orders = try_order_profile(rows, cfg)
-    j = per_method.join(orders, "OrderID")
+    j = per_group.join(orders, "OrderID").withColumnRenamed("_group", "pmt_method")
 
-    is_pp = F.col("pmt_method") == PAYPAL
     # A PayPal original authorization stays original unless an earlier
     # authorization failed and its amount is below the first authorization's;
     # the order keeps an original attempt if any of its rows stays original.
-    stays_original = (
+    pp_stays_original = F.col("ao_pp_min_key").isNotNull() & (
         F.col("first_fail_key").isNull()
-        | (F.col("ao_min_key") <= F.col("first_fail_key"))
-        | (F.col("ao_max_amt") >= F.col("first_auth_amt"))
+        | (F.col("ao_pp_min_key") <= F.col("first_fail_key"))
+        | (F.col("ao_pp_max_amt") >= F.col("first_auth_amt"))
     )
-    ao_attempt = F.when(F.col("ao_any") == 1, flag(~is_pp | stays_original)).otherwise(F.lit(0))
-    followup = (is_pp & F.col("big_receipt_last").isNotNull()
+    ao_attempt = flag((F.col("ao_fixed") == 1) | pp_stays_original)
+    followup = (F.col("big_receipt_last").isNotNull()
                 & (F.col("big_receipt_last")["t"] == F.col("last_big_receipt_t")))
     followup_ok = followup & (F.col("big_receipt_last")["ok"] == 1)
+    is_spl_group = F.col("pmt_method") != PAYPAL
     return j.select(
         "OrderID", "pmt_method", "first_date", "first_date_local",
         "auth_row", ao_attempt.alias("ao_attempt"), "auth_success",
         "ship_row", "ship_attempt", "ship_success",
-        flag(~is_pp & (F.col("auth_row") == 1)).alias("spl_auth_row"),
+        flag(is_spl_group & (F.col("auth_row") == 1)).alias("spl_auth_row"),
         "ao_success", "am_label_success",
-        F.when(is_pp, F.lit(0)).otherwise(F.col("ship_fraud_blocked")).alias("spl_ship_fraud_blocked"),
-        flag(is_pp & (F.col("auth_type_row") == 1)).alias("pp_auth_row"),
-        flag(is_pp & (F.col("receipt_row") == 1)).alias("pp_ship_row"),
-        flag(is_pp & ((F.col("receipt_ship_row") == 1) | followup)).alias("pp_ship_attempt"),
-        flag(is_pp & ((F.col("receipt_ship_success") == 1) | followup_ok)).alias("pp_ship_success"),
+        F.when(is_spl_group, F.col("ship_fraud_blocked")).otherwise(F.lit(0)).alias("spl_ship_fraud_blocked"),
+        F.col("pp_auth_type_row").alias("pp_auth_row"),
+        F.col("pp_receipt_row").alias("pp_ship_row"),
+        flag((F.col("pp_receipt_ship_row") == 1) | followup).alias("pp_ship_attempt"),
+        flag((F.col("pp_receipt_ship_success") == 1) | followup_ok).alias("pp_ship_success"),
+        flag((F.col("follow_up_label_success") == 1) | followup_ok).alias("followup_success"),
     )
 
 

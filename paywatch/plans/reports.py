@@ -6,6 +6,8 @@ for one date equal that date's report" holds by construction.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,15 +109,22 @@ def deep_dive_columns(sums: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def deep_dive_backfill(src: PaymentSources, first, last, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The TRY deep dive for every report date first..last, four rows per
-    date: report_date, Period and the 11 metric columns."""
+def deep_dive_period_sums(src: PaymentSources, first, last, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """(periods, sums): deep-dive periods of every report date first..last
+    and the summed order counts of each part per report date and period."""
     spark = src.ledger.sparkSession
     periods = reporting_periods(report_dates(spark, first, last), variant="deep")
     days = deep_dive_day_sums(src, cfg=cfg)
     j = days.join(F.broadcast(periods), days["day"].between(periods["d_start"], periods["d_end"]))
     names = list(_deep_sums())
     sums = j.groupBy("report_date", "period", "sort_order").agg(*[F.sum(n).alias(n) for n in names])
+    return periods, sums
+
+
+def deep_dive_backfill(src: PaymentSources, first, last, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The TRY deep dive for every report date first..last, four rows per
+    date: report_date, Period and the 11 metric columns."""
+    periods, sums = deep_dive_period_sums(src, first, last, cfg)
     keys = ["report_date", "period", "sort_order"]
     wide = deep_dive_columns(sums, keys)
     out = periods.select(*keys).join(wide, keys, "left")
@@ -143,3 +152,37 @@ def daily_funnel_timeline(src: PaymentSources, cfg: FunnelConfig = DEFAULT_CONFI
     counts = day_counts(milestone_histogram(flags))
     return counts.select("day", "funnel", "method", F.col("attempts").alias("orders"), "successes",
                          rate("successes", "attempts").alias("rate"))
+
+
+def _month_chunks(first, last):
+    from paywatch.operators.periods import as_date
+
+    a, b = as_date(first), as_date(last)
+    while a <= b:
+        nxt = (a.replace(day=1) + _dt.timedelta(days=32)).replace(day=1)
+        yield a, min(b, nxt - _dt.timedelta(days=1))
+        a = nxt
+
+
+def run_history_backfill(src: PaymentSources, first, last, path: str, deep: bool = False, resume: bool = True,
+                         cfg: FunnelConfig = DEFAULT_CONFIG) -> list:
+    """Compute the daily report (or the deep dive) for first..last and upsert
+    it into the history table at ``path``, one calendar month per write.
+
+    Each month replaces exactly its own date partitions, so a rerun never
+    duplicates rows; with ``resume`` a restarted run skips months whose dates
+    are all present already.  Returns the (first, last) months written.
+    """
+    from paywatch.sources.history import finished_dates, write_report_history
+
+    spark = src.ledger.sparkSession
+    done = finished_dates(spark, path) if resume else set()
+    written = []
+    for a, b in _month_chunks(first, last):
+        days = {a + _dt.timedelta(days=i) for i in range((b - a).days + 1)}
+        if days <= done:
+            continue
+        job = deep_dive_backfill if deep else report_backfill
+        write_report_history(job(src, a, b, cfg).drop("sort_order"), path)
+        written.append((a, b))
+    return written

@@ -1,0 +1,32 @@
+"""The daily report and the deep dive against row-by-row DuckDB SQL."""
+
+import pytest
+
+from paywatch.plans.reports import daily_funnel_report, try_deep_dive_report
+from paywatch.sources.tables import PaymentSources
+from tests.helpers import duck, rows_of, rows_of_duck, sql_file
+
+CASES = [("sf0.01", "2024-03-14"), ("sf0.01", "2024-03-01"), ("odd", "2024-02-12"), ("sf0.001", "2024-01-31")]
+
+
+@pytest.mark.parametrize("folder,report_date", CASES)
+def test_daily_report_matches_sql(spark, root, folder, report_date):
+    base = f"{root}/{folder}"
+    got = rows_of(daily_funnel_report(PaymentSources.from_parquet(spark, base), report_date))
+    want = rows_of_duck(duck(base).sql(sql_file("daily_funnel_report", report_date=report_date)))
+    assert got == want
+
+
+@pytest.mark.parametrize("folder,report_date", CASES)
+def test_deep_dive_matches_sql(spark, root, folder, report_date):
+    base = f"{root}/{folder}"
+    got = rows_of(try_deep_dive_report(PaymentSources.from_parquet(spark, base), report_date))
+    want = rows_of_duck(duck(base).sql(sql_file("try_deep_dive_report", report_date=report_date)))
+    assert got == want
+
+
+def test_empty_month_to_date_gives_nulls(spark, root):
+    rows = daily_funnel_report(PaymentSources.from_parquet(spark, f"{root}/sf0.01"), "2024-03-01").collect()
+    mtd = [r for r in rows if r["Period"].startswith("P2")][0]
+    assert all(mtd[c] is None for c in mtd.asDict() if c != "Period")
+    assert [r["Period"][:2] for r in rows] == ["P4", "P3", "P2", "P1"]
