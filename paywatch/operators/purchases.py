@@ -177,9 +177,13 @@ def purchase_milestones(ledger: DataFrame, gateway: DataFrame, order_sites: Data
         F.min(F.when(pp_full, t)).alias("_p_row"),
         F.min(F.when(pp_full & cnt, t)).alias("_p_att"),
         F.min(F.when(pp_full & ok, t)).alias("_p_ok"),
+        F.min(d).alias("_first_date"), F.min(t).alias("_first_time"),
     )
-    prof = receipt_profile(rows)
-    j = groups.join(prof, ["range_start", "OrderID"])
+    # The order's first receipt over all its groups: a window over the few
+    # group rows of each order, not a second pass over the receipts.
+    order = Window.partitionBy("range_start", "OrderID")
+    j = groups.select("*", F.min("_first_date").over(order).alias("first_date"),
+                      F.min("_first_time").over(order).alias("first_time"))
 
     def pp_date(c):
         keep = F.timestamp_diff("MINUTE", F.col("first_time"), F.col(c)) <= F.lit(cfg.upsell_delay_minutes)

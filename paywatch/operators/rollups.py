@@ -31,15 +31,23 @@ def milestone(cond) -> F.Column:
 
 
 def milestone_histogram(flags: DataFrame) -> DataFrame:
-    """Count flag rows per (range_start, funnel, day, method, milestones)."""
-    per_method = (flags.groupBy("range_start", "funnel", "day", F.col("pmt_method").alias("method"),
-                                "row_d", "att_d", "ok_d").count())
+    """Count flag rows per (range_start, funnel, day, method, milestones),
+    with the order-level ``Overall`` rows alongside the per-method ones.
+
+    Each order is visited once: its (at most a few) method rows are gathered
+    into one row, which then yields the per-method entries and the Overall
+    entry together.
+    """
+    m = F.struct(F.col("pmt_method").alias("method"), "row_d", "att_d", "ok_d")
     orders = flags.groupBy("range_start", "funnel", "OrderID", "day").agg(
-        F.min("row_d").alias("row_d"), F.min("att_d").alias("att_d"), F.min("ok_d").alias("_s"))
-    both = F.when(F.col("att_d").isNotNull() & F.col("_s").isNotNull(), F.greatest("att_d", "_s"))
-    overall = (orders.groupBy("range_start", "funnel", "day", F.lit(OVERALL).alias("method"),
-                              "row_d", "att_d", both.alias("ok_d")).count())
-    return per_method.unionByName(overall)
+        F.collect_list(m).alias("_methods"),
+        F.min("row_d").alias("_row"), F.min("att_d").alias("_att"), F.min("ok_d").alias("_ok"))
+    both = F.when(F.col("_att").isNotNull() & F.col("_ok").isNotNull(), F.greatest("_att", "_ok"))
+    overall = F.struct(F.lit(OVERALL).alias("method"), F.col("_row").alias("row_d"), F.col("_att").alias("att_d"),
+                       both.alias("ok_d"))
+    entries = orders.select("range_start", "funnel", "day",
+                            F.inline(F.concat("_methods", F.array(overall))))
+    return entries.groupBy("range_start", "funnel", "day", "method", "row_d", "att_d", "ok_d").count()
 
 
 def period_counts(hist: DataFrame, periods: DataFrame) -> DataFrame:

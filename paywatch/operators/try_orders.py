@@ -24,7 +24,7 @@ for inspection queries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywatch.config import (
@@ -52,21 +52,32 @@ def local_date(ts: Column, cfg: FunnelConfig = DEFAULT_CONFIG) -> Column:
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(cfg.report_zone), ts))
 
 
-def try_order_profile(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per order: is_try, first_date (as stored), first_date_local (report
-    zone), first_fail_key, first_auth_amt and last_big_receipt_t."""
+def _profile_aggs(cfg: FunnelConfig) -> dict:
     t = F.col("TransactionTime")
     is_auth = F.col("TransactionType") == cfg.auth_type
     big_receipt = (F.col("TransactionType") == cfg.receipt_type) & (F.col("Sum") > F.lit(cfg.shipping_cutoff))
-    return rows.groupBy("OrderID").agg(
-        F.max(flag(is_auth)).alias("is_try"),
-        F.min(F.to_date(t)).alias("first_date"),
-        F.min(local_date(t, cfg)).alias("first_date_local"),
-        F.min(F.when(is_auth & (F.col("succeeded") == F.lit(False)), attempt_key())).alias("first_fail_key"),
-        F.min(F.when(is_auth, F.struct(attempt_key().alias("k"), F.col("Sum").alias("amt"))))["amt"]
-        .alias("first_auth_amt"),
-        F.max(F.when(big_receipt, t)).alias("last_big_receipt_t"),
-    ).filter(F.col("is_try") == 1)
+    return {
+        "is_try": F.max(flag(is_auth)),
+        "first_date": F.min(F.to_date(t)),
+        "first_date_local": F.min(local_date(t, cfg)),
+        "first_fail_key": F.min(F.when(is_auth & (F.col("succeeded") == F.lit(False)), attempt_key())),
+        "first_auth": F.min(F.when(is_auth, F.struct(attempt_key().alias("k"), F.col("Sum").alias("amt")))),
+        "last_big_receipt_t": F.max(F.when(big_receipt, t)),
+    }
+
+
+_PROFILE_COMBINE = {
+    "is_try": F.max, "first_date": F.min, "first_date_local": F.min, "first_fail_key": F.min,
+    "first_auth": F.min, "last_big_receipt_t": F.max,
+}
+
+
+def try_order_profile(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per TRY order: first_date (as stored), first_date_local (report
+    zone), first_fail_key, first_auth_amt and last_big_receipt_t."""
+    return (rows.groupBy("OrderID").agg(*[a.alias(n) for n, a in _profile_aggs(cfg).items()])
+            .filter(F.col("is_try") == 1)
+            .withColumn("first_auth_amt", F.col("first_auth")["amt"]).drop("first_auth"))
 
 
 def try_order_method_flags(ledger: DataFrame, gateway: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG,
@@ -112,9 +123,15 @@ def try_order_method_flags(ledger: DataFrame, gateway: DataFrame, cfg: FunnelCon
         F.max(flag(is_receipt & row_pp & ship & ok)).alias("pp_receipt_ship_success"),
         F.max(flag((st == CAPTURE_FOLLOW_UP) & ok)).alias("follow_up_label_success"),
         F.max(F.when(big_receipt & row_pp, F.struct(t.alias("t"), flag(ok).alias("ok")))).alias("big_receipt_last"),
+        # Parts of the order profile; combined across groups below.
+        *[agg.alias(f"_p_{name}") for name, agg in _profile_aggs(cfg).items()],
     )
-    orders = try_order_profile(rows, cfg)
-    j = per_group.join(orders, "OrderID").withColumnRenamed("_group", "pmt_method")
+    # Order-wide values from the few group rows of each order: a window over
+    # already aggregated rows, so no second pass over the attempts.
+    order = Window.partitionBy("OrderID")
+    j = per_group.select(
+        "*", *[_PROFILE_COMBINE[name](F.col(f"_p_{name}")).over(order).alias(name) for name in _PROFILE_COMBINE]
+    ).filter(F.col("is_try") == 1).withColumnRenamed("_group", "pmt_method")
 
     # A PayPal original authorization stays original unless an earlier
     # authorization failed and its amount is below the first authorization's;
@@ -122,7 +139,7 @@ def try_order_method_flags(ledger: DataFrame, gateway: DataFrame, cfg: FunnelCon
     pp_stays_original = F.col("ao_pp_min_key").isNotNull() & (
         F.col("first_fail_key").isNull()
         | (F.col("ao_pp_min_key") <= F.col("first_fail_key"))
-        | (F.col("ao_pp_max_amt") >= F.col("first_auth_amt"))
+        | (F.col("ao_pp_max_amt") >= F.col("first_auth")["amt"])
     )
     ao_attempt = flag((F.col("ao_fixed") == 1) | pp_stays_original)
     followup = (F.col("big_receipt_last").isNotNull()
