@@ -327,3 +327,23 @@ def funnel_rates_by_route(spark: SparkSession, base: str, report_date=REPORT_DAT
 
 def audit_order_sample(spark: SparkSession, base: str, seed: int = 1, n: int = 50) -> DataFrame:
     return diag.audit_order_sample(_src(spark, base), seed, n)
+
+
+# Incremental loads ---------------------------------------------------------------
+
+def ledger_incremental_load(spark: SparkSession, base: str, unit: str = "month") -> DataFrame:
+    from paywatch.sources.history import scratch_path
+    from paywatch.sources.incremental import ledger_incremental_load as load, read_ledger_target
+
+    root = scratch_path(spark, "ledger_load")
+    load(_src(spark, base).ledger, f"{root}/attempts", f"{root}/progress", unit=unit)
+    return read_ledger_target(spark, f"{root}/attempts")
+
+
+def gateway_report_current(spark: SparkSession, base: str, unit: str = "month") -> DataFrame:
+    from paywatch.sources.history import scratch_path
+    from paywatch.sources.incremental import gateway_current_load, read_gateway_current
+
+    root = scratch_path(spark, "gateway_current")
+    gateway_current_load(_src(spark, base).gateway, f"{root}/current", f"{root}/progress", unit=unit)
+    return read_gateway_current(spark, f"{root}/current")

@@ -66,10 +66,11 @@ def _profile_aggs(cfg: FunnelConfig) -> dict:
     }
 
 
-_PROFILE_COMBINE = {
-    "is_try": F.max, "first_date": F.min, "first_date_local": F.min, "first_fail_key": F.min,
-    "first_auth": F.min, "last_big_receipt_t": F.max,
+_PROFILE_KIND = {
+    "is_try": "max", "first_date": "min", "first_date_local": "min", "first_fail_key": "min",
+    "first_auth": "min", "last_big_receipt_t": "max",
 }
+_PROFILE_COMBINE = {name: (F.max if kind == "max" else F.min) for name, kind in _PROFILE_KIND.items()}
 
 
 def try_order_profile(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -92,7 +93,14 @@ def try_order_method_flags(ledger: DataFrame, gateway: DataFrame, cfg: FunnelCon
     am_label_success, spl_ship_fraud_blocked, pp_auth_row, pp_ship_row,
     pp_ship_attempt, pp_ship_success.  Cohorts: followup_success.
     """
-    rows = try_attempts(ledger, gateway, cfg=cfg).withColumn("_group", F.col(by))
+    rows = try_attempts(ledger, gateway, cfg=cfg)
+    return finalize_try_flags(try_group_partials(rows, by, cfg))
+
+
+def _partial_aggs(cfg: FunnelConfig) -> dict:
+    """Per (order, group) partial aggregates: every one is a max or a min, so
+    partials of disjoint or overlapping row sets merge with the same
+    function and re-merging a row set changes nothing."""
     t = F.col("TransactionTime")
     typ = F.col("TransactionType")
     st = F.col("sub_type")
@@ -104,28 +112,48 @@ def try_order_method_flags(ledger: DataFrame, gateway: DataFrame, cfg: FunnelCon
     ao = is_auth & (st == AUTH_ORIGINAL)
     ship = st == CAPTURE_SHIPPING
     big_receipt = is_receipt & (F.col("Sum") > F.lit(cfg.shipping_cutoff))
+    parts = {
+        "auth_row": ("max", F.max(flag(auth_stage))),
+        "auth_success": ("max", F.max(flag(auth_stage & ok))),
+        "ao_fixed": ("max", F.max(flag(ao & ~row_pp))),
+        "ao_pp_min_key": ("min", F.min(F.when(ao & row_pp, attempt_key()))),
+        "ao_pp_max_amt": ("max", F.max(F.when(ao & row_pp, F.col("Sum")))),
+        "ao_success": ("max", F.max(flag(ao & ok))),
+        "am_label_success": ("max", F.max(flag(is_auth & (st == AUTH_MODIFIED) & ok))),
+        "pp_auth_type_row": ("max", F.max(flag(is_auth & row_pp))),
+        "ship_row": ("max", F.max(flag(ship))),
+        "ship_attempt": ("max", F.max(flag(ship & countable()))),
+        "ship_success": ("max", F.max(flag(ship & ok))),
+        "ship_fraud_blocked": ("max", F.max(flag(ship & (F.col("succeeded") == F.lit(False)) & F.col("fraud_flag")))),
+        "pp_receipt_row": ("max", F.max(flag(is_receipt & row_pp))),
+        "pp_receipt_ship_row": ("max", F.max(flag(is_receipt & row_pp & ship))),
+        "pp_receipt_ship_success": ("max", F.max(flag(is_receipt & row_pp & ship & ok))),
+        "follow_up_label_success": ("max", F.max(flag((st == CAPTURE_FOLLOW_UP) & ok))),
+        "big_receipt_last": ("max", F.max(F.when(big_receipt & row_pp,
+                                                  F.struct(t.alias("t"), flag(ok).alias("ok"))))),
+    }
+    # Parts of the order profile; combined across groups when finalizing.
+    for name, agg in _profile_aggs(cfg).items():
+        parts[f"_p_{name}"] = (_PROFILE_KIND[name], agg)
+    return parts
 
-    per_group = rows.groupBy("OrderID", "_group").agg(
-        F.max(flag(auth_stage)).alias("auth_row"),
-        F.max(flag(auth_stage & ok)).alias("auth_success"),
-        F.max(flag(ao & ~row_pp)).alias("ao_fixed"),
-        F.min(F.when(ao & row_pp, attempt_key())).alias("ao_pp_min_key"),
-        F.max(F.when(ao & row_pp, F.col("Sum"))).alias("ao_pp_max_amt"),
-        F.max(flag(ao & ok)).alias("ao_success"),
-        F.max(flag(is_auth & (st == AUTH_MODIFIED) & ok)).alias("am_label_success"),
-        F.max(flag(is_auth & row_pp)).alias("pp_auth_type_row"),
-        F.max(flag(ship)).alias("ship_row"),
-        F.max(flag(ship & countable())).alias("ship_attempt"),
-        F.max(flag(ship & ok)).alias("ship_success"),
-        F.max(flag(ship & (F.col("succeeded") == F.lit(False)) & F.col("fraud_flag"))).alias("ship_fraud_blocked"),
-        F.max(flag(is_receipt & row_pp)).alias("pp_receipt_row"),
-        F.max(flag(is_receipt & row_pp & ship)).alias("pp_receipt_ship_row"),
-        F.max(flag(is_receipt & row_pp & ship & ok)).alias("pp_receipt_ship_success"),
-        F.max(flag((st == CAPTURE_FOLLOW_UP) & ok)).alias("follow_up_label_success"),
-        F.max(F.when(big_receipt & row_pp, F.struct(t.alias("t"), flag(ok).alias("ok")))).alias("big_receipt_last"),
-        # Parts of the order profile; combined across groups below.
-        *[agg.alias(f"_p_{name}") for name, agg in _profile_aggs(cfg).items()],
-    )
+
+def try_group_partials(rows: DataFrame, by: str = "pmt_method", cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Mergeable partial aggregates per (OrderID, _group) of classified TRY
+    attempts (``try_attempts``)."""
+    return rows.withColumn("_group", F.col(by)).groupBy("OrderID", "_group").agg(
+        *[agg.alias(name) for name, (_, agg) in _partial_aggs(cfg).items()])
+
+
+def merge_try_partials(partials: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Merge partial aggregates of the same (OrderID, _group)."""
+    fns = {"max": F.max, "min": F.min}
+    return partials.groupBy("OrderID", "_group").agg(
+        *[fns[kind](F.col(name)).alias(name) for name, (kind, _) in _partial_aggs(cfg).items()])
+
+
+def finalize_try_flags(per_group: DataFrame) -> DataFrame:
+    """Flags per TRY order and group from merged partial aggregates."""
     # Order-wide values from the few group rows of each order: a window over
     # already aggregated rows, so no second pass over the attempts.
     order = Window.partitionBy("OrderID")
