@@ -347,3 +347,41 @@ def gateway_report_current(spark: SparkSession, base: str, unit: str = "month")
     root = scratch_path(spark, "gateway_current")
     gateway_current_load(_src(spark, base).gateway, f"{root}/current", f"{root}/progress", unit=unit)
     return read_gateway_current(spark, f"{root}/current")
+
+
+# Rate series ---------------------------------------------------------------------
+
+def rate_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    from paywatch.plans.timeseries import rate_anomaly_scores as scores
+
+    return scores(rep.daily_funnel_timeline(_src(spark, base)))
+
+
+def rate_changepoints(spark: SparkSession, base: str) -> DataFrame:
+    from paywatch.plans.timeseries import rate_changepoints as cps
+
+    return cps(rep.daily_funnel_timeline(_src(spark, base)))
+
+
+def daily_rate_forecast(spark: SparkSession, base: str) -> DataFrame:
+    from paywatch.plans.timeseries import daily_rate_forecast as fc
+
+    return fc(rep.daily_funnel_timeline(_src(spark, base)))
+
+
+# Models --------------------------------------------------------------------------
+
+def auth_success_model(spark: SparkSession, base: str) -> DataFrame:
+    from paywatch.plans.models import auth_success_model as model
+
+    return model(_src(spark, base))
+
+
+def order_outcome_model(spark: SparkSession, base: str) -> DataFrame:
+    from paywatch.plans.models import order_outcome_model as model
+
+    return model(_src(spark, base))
+
+
+def fraud_message_topics(spark: SparkSession, base: str) -> DataFrame:
+    return diag.fraud_message_topics(_src(spark, base).gateway)

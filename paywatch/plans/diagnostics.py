@@ -390,3 +390,33 @@ def audit_order_sample(src: PaymentSources, seed: int = 1, n: int = 50, cfg: Fun
     return (j.select(kind.alias("kind"), "pmt_method", "OrderID", h.alias("_h"))
             .withColumn("position", F.row_number().over(w)).filter(F.col("position") <= n)
             .select("kind", "pmt_method", "position", "OrderID"))
+
+
+def fraud_message_topics(gateway: DataFrame, top_terms: int = 5) -> DataFrame:
+    """Recurring themes of fraud and risk decline messages.
+
+    A message's theme is its head (the text before the first ';'),
+    lower-cased with numbers masked, so 'Declined by risk review; fraud score
+    93; detail: ...' and its variants fall together.  Per theme: reports,
+    distinct messages and tokens, first and last report time, and the most
+    frequent words of the message tails (the rule details).
+    """
+    msg = F.lower(F.trim(F.col("Message")))
+    risky = gateway.filter(msg.rlike("fraud|risk"))
+    masked = F.regexp_replace(msg, r"[0-9]+", "#")
+    head = F.trim(F.regexp_extract(masked, r"^([^;]*)", 1))
+    tail = F.regexp_replace(masked, r"^[^;]*", "")
+    themed = risky.select(head.alias("theme"), tail.alias("_tail"), "Message", "token", "CreatedAt")
+    stats = themed.groupBy("theme").agg(
+        F.count(F.lit(1)).alias("reports"), F.count_distinct("Message").alias("distinct_messages"),
+        F.count_distinct("token").alias("tokens"), F.min("CreatedAt").alias("first_seen"),
+        F.max("CreatedAt").alias("last_seen"))
+    words = (themed.select("theme", F.explode(F.split("_tail", r"[^a-z#]+")).alias("term"))
+             .filter((F.length("term") > 2) & ~F.col("term").isin("detail", "score"))
+             .groupBy("theme", "term").agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("theme").orderBy(F.col("n").desc(), F.col("term"))
+    top = (words.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_terms)
+           .groupBy("theme").agg(F.array_sort(F.collect_list(F.struct("_r", "term"))).alias("_t"))
+           .select("theme", F.col("_t.term").alias("top_terms")))
+    return stats.join(top, "theme", "left").withColumn(
+        "top_terms", F.coalesce("top_terms", F.array().cast("array<string>")))
