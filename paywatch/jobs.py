@@ -385,3 +385,13 @@ def order_outcome_model(spark: SparkSession, base: str) -> DataFrame:
 
 def fraud_message_topics(spark: SparkSession, base: str) -> DataFrame:
     return diag.fraud_message_topics(_src(spark, base).gateway)
+
+
+# Quarantines -------------------------------------------------------------------
+
+def alert_board_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    return mon.board_quarantine(_published(spark, base))
+
+
+def report_label_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    return mon.quarantined_rows(_published(spark, base))

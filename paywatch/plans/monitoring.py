@@ -165,3 +165,22 @@ def compare_reports(published: DataFrame, recomputed: DataFrame, tolerance: floa
     p, r = F.col("published"), F.col("recomputed")
     differs = (p.isNull() != r.isNull()) | (F.abs(p - r) > F.lit(tolerance))
     return j.filter(differs.eqNullSafe(True))
+
+
+def upsert_delivered_reports(reports: DataFrame, history_path: str) -> DataFrame:
+    """Merge delivered report rows into the clean history at
+    ``history_path`` (partitioned by report_date): per (report_date, Period)
+    the latest delivery, old or new, wins; dates not delivered now are left
+    alone.  Returns the rows quarantined for unknown labels."""
+    from paywatch.sources.history import overwrite_partitions
+
+    spark = reports.sparkSession
+    fresh = report_history_load(reports)
+    try:
+        existing = spark.read.schema(REPORT_SCHEMA).parquet(history_path).join(
+            fresh.select("report_date").distinct(), "report_date", "left_semi")
+        merged = report_history_load(existing.unionByName(fresh))
+    except Exception:
+        merged = fresh
+    overwrite_partitions(merged.checkpoint(eager=True), history_path, "report_date")
+    return quarantined_rows(reports)

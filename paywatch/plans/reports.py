@@ -186,3 +186,17 @@ def run_history_backfill(src: PaymentSources, first, last, path: str, deep: bool
         write_report_history(job(src, a, b, cfg).drop("sort_order"), path)
         written.append((a, b))
     return written
+
+
+def publish_daily_report(src: PaymentSources, report_date, history_path: str,
+                         cfg: FunnelConfig = DEFAULT_CONFIG) -> str:
+    """Run the daily report for ``report_date``, upsert it into the report
+    history at ``history_path`` (replacing that date on rerun) and return the
+    four rows as a JSON array of objects keyed by column name."""
+    from paywatch.operators.periods import as_date
+    from paywatch.sources.history import export_report_rows, write_report_history
+
+    report = daily_funnel_report(src, report_date, cfg)
+    dated = report.select(F.lit(as_date(report_date)).alias("report_date"), "*")
+    write_report_history(dated, history_path)
+    return export_report_rows(report)
