@@ -395,3 +395,9 @@ def alert_board_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def report_label_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return mon.quarantined_rows(_published(spark, base))
+
+
+def late_data_restatement(spark: SparkSession, base: str, first=FIRST_DATE, last=LAST_DATE) -> DataFrame:
+    from paywatch.plans.as_loaded import late_data_restatement as restatement
+
+    return restatement(_src(spark, base), first, last)

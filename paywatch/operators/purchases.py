@@ -83,19 +83,26 @@ def classified_receipts(ledger: DataFrame, gateway: DataFrame, order_sites: Data
                                                                                   _dt.time()))))
     if dedupe:
         rec = distinct_attempts(rec)
-    rows = classify(with_reports(rec, gateway)).withColumn("txn_date", F.to_date("TransactionTime"))
+    rows = label_receipts(classify(with_reports(rec, gateway)), order_sites, cfg)
+    if starts is None:
+        return rows.withColumn("range_start", F.lit(ALWAYS))
+    s = starts.select("range_start", "lo", "hi")
+    return rows.join(F.broadcast(s), F.col("txn_date").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
+
+
+def label_receipts(rows: DataFrame, order_sites: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add txn_date, order_type (gateway label, else SUB for subscription
+    storefronts, else BUY) and sub_type (gateway stage, else CAPTURE_FULL) to
+    reconciled receipts, keeping BUY and SUB only."""
+    rows = rows.withColumn("txn_date", F.to_date("TransactionTime"))
     subs = (order_sites.filter(F.col("SitePart").isin(list(cfg.subscription_site_parts)))
             .select(F.col("ID").alias("_sub_order")))
     rows = rows.join(subs, rows["OrderID"] == subs["_sub_order"], "left")
-    rows = rows.withColumns({
+    return rows.withColumns({
         "order_type": F.coalesce(F.col("gw_order_type"),
                                  F.when(F.col("_sub_order").isNotNull(), F.lit("SUB")), F.lit("BUY")),
         "sub_type": F.coalesce(F.col("gw_sub_type"), F.lit(CAPTURE_FULL)),
     }).drop("_sub_order").filter(F.col("order_type").isin("BUY", "SUB"))
-    if starts is None:
-        return rows.withColumn("range_start", F.lit(ALWAYS))
-    s = starts.select("range_start", "lo", "hi")
-    return rows.join(F.broadcast(s), F.col("txn_date").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
 
 
 def with_prior_success_max(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -156,8 +163,14 @@ def purchase_milestones(ledger: DataFrame, gateway: DataFrame, order_sites: Data
     For a report date D with this range start, the order has a flag row iff
     row_d <= D, attempt = 1 iff att_d <= D and success = 1 iff ok_d <= D.
     """
-    rows = with_prior_success_max(
-        classified_receipts(ledger, gateway, order_sites, starts, cfg=cfg, bounds=bounds), cfg)
+    rows = classified_receipts(ledger, gateway, order_sites, starts, cfg=cfg, bounds=bounds)
+    return milestones_from_receipts(rows, cfg)
+
+
+def milestones_from_receipts(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``purchase_milestones`` from already classified receipts keyed by
+    range_start (see ``classified_receipts``)."""
+    rows = with_prior_success_max(rows, cfg)
     is_pp = F.col("provider") == PAYPAL
     full = F.col("sub_type") == CAPTURE_FULL
     # Non-PayPal: the amount rule is decided per row here.

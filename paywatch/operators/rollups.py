@@ -50,10 +50,15 @@ def milestone_histogram(flags: DataFrame) -> DataFrame:
     return entries.groupBy("range_start", "funnel", "day", "method", "row_d", "att_d", "ok_d").count()
 
 
-def period_counts(hist: DataFrame, periods: DataFrame) -> DataFrame:
+def period_counts(hist: DataFrame, periods: DataFrame, key_is_report_date: bool = False) -> DataFrame:
     """rows / attempts / successes per report date, period, funnel and method,
-    for the groups that have at least one flag row by the report date."""
-    p = periods.withColumn("_start", range_start(F.col("report_date")))
+    for the groups that have at least one flag row by the report date.
+
+    ``range_start`` of the histogram names the snapshot a row belongs to: the
+    report's range start, NULL for any report, or (``key_is_report_date``)
+    the report date itself."""
+    key = F.col("report_date") if key_is_report_date else range_start(F.col("report_date"))
+    p = periods.withColumn("_start", key)
     j = hist.join(
         F.broadcast(p),
         (hist["range_start"].isNull() | (hist["range_start"] == p["_start"]))

@@ -138,10 +138,12 @@ def _partial_aggs(cfg: FunnelConfig) -> dict:
     return parts
 
 
-def try_group_partials(rows: DataFrame, by: str = "pmt_method", cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Mergeable partial aggregates per (OrderID, _group) of classified TRY
-    attempts (``try_attempts``)."""
-    return rows.withColumn("_group", F.col(by)).groupBy("OrderID", "_group").agg(
+def try_group_partials(rows: DataFrame, by: str = "pmt_method", cfg: FunnelConfig = DEFAULT_CONFIG,
+                       keys: tuple = ("OrderID",)) -> DataFrame:
+    """Mergeable partial aggregates per (keys, _group) of classified TRY
+    attempts (``try_attempts``); ``keys`` is the order key, optionally with a
+    snapshot key in front."""
+    return rows.withColumn("_group", F.col(by)).groupBy(*keys, "_group").agg(
         *[agg.alias(name) for name, (_, agg) in _partial_aggs(cfg).items()])
 
 
@@ -152,11 +154,11 @@ def merge_try_partials(partials: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG)
         *[fns[kind](F.col(name)).alias(name) for name, (kind, _) in _partial_aggs(cfg).items()])
 
 
-def finalize_try_flags(per_group: DataFrame) -> DataFrame:
+def finalize_try_flags(per_group: DataFrame, keys: tuple = ("OrderID",)) -> DataFrame:
     """Flags per TRY order and group from merged partial aggregates."""
     # Order-wide values from the few group rows of each order: a window over
     # already aggregated rows, so no second pass over the attempts.
-    order = Window.partitionBy("OrderID")
+    order = Window.partitionBy(*keys)
     j = per_group.select(
         "*", *[_PROFILE_COMBINE[name](F.col(f"_p_{name}")).over(order).alias(name) for name in _PROFILE_COMBINE]
     ).filter(F.col("is_try") == 1).withColumnRenamed("_group", "pmt_method")
@@ -174,8 +176,9 @@ def finalize_try_flags(per_group: DataFrame) -> DataFrame:
                 & (F.col("big_receipt_last")["t"] == F.col("last_big_receipt_t")))
     followup_ok = followup & (F.col("big_receipt_last")["ok"] == 1)
     is_spl_group = F.col("pmt_method") != PAYPAL
+    extra = [k for k in keys if k != "OrderID"]
     return j.select(
-        "OrderID", "pmt_method", "first_date", "first_date_local",
+        *extra, "OrderID", "pmt_method", "first_date", "first_date_local",
         "auth_row", ao_attempt.alias("ao_attempt"), "auth_success",
         "ship_row", "ship_attempt", "ship_success",
         flag(is_spl_group & (F.col("auth_row") == 1)).alias("spl_auth_row"),

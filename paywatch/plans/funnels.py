@@ -19,18 +19,23 @@ def try_funnel_flags(src: PaymentSources, day_col: str = "first_date",
     """TryAuth and TryShip flags per TRY order and method.  TRY has no date
     cut: attempts after the report date still count for orders first dated
     within a period, so every milestone is ALWAYS or never."""
-    f = try_order_method_flags(src.ledger, src.gateway, cfg)
+    return try_flags_long(try_order_method_flags(src.ledger, src.gateway, cfg), day_col)
+
 
+def try_flags_long(f: DataFrame, day_col: str = "first_date", key_col: str | None = None) -> DataFrame:
+    """TryAuth and TryShip rows of the long flag layout from per-(order,
+    method) flags; ``key_col`` (if given) becomes range_start."""
     def part(name, row, att, ok):
         return F.struct(F.lit(name).alias("funnel"), (F.col(row) == 1).alias("present"),
                         milestone(F.col(att) == 1).alias("att_d"), milestone(F.col(ok) == 1).alias("ok_d"))
 
+    key = F.col(key_col) if key_col else F.lit(None).cast("date")
     stacked = f.select(
-        "OrderID", "pmt_method", F.col(day_col).alias("day"),
+        key.alias("range_start"), "OrderID", "pmt_method", F.col(day_col).alias("day"),
         F.inline(F.array(part("TryAuth", "auth_row", "ao_attempt", "auth_success"),
                          part("TryShip", "ship_row", "ship_attempt", "ship_success"))))
     return stacked.filter("present").select(
-        F.lit(None).cast("date").alias("range_start"), "funnel", "OrderID", "pmt_method", "day",
+        "range_start", "funnel", "OrderID", "pmt_method", "day",
         milestone(F.lit(True)).alias("row_d"), "att_d", "ok_d")
 
 
@@ -39,7 +44,12 @@ def purchase_funnel_flags(src: PaymentSources, starts: DataFrame | None, bounds=
     """Buy and Sub flags per (range start, order, method) with milestone
     dates.  Sub keeps only orders that are first billing attempts."""
     m = purchase_milestones(src.ledger, src.gateway, src.order_sites, starts, cfg=cfg, bounds=bounds)
-    first_attempts = src.recurring.filter(F.col("AttemptsAmount") == 1).select("RecurringOrderId")
+    return purchase_flags_long(m, src.recurring)
+
+
+def purchase_flags_long(m: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Buy and Sub rows of the long flag layout from purchase milestones."""
+    first_attempts = recurring.filter(F.col("AttemptsAmount") == 1).select("RecurringOrderId")
     buy = m.filter(F.col("order_type") == "BUY").withColumn("funnel", F.lit("Buy"))
     sub = (m.filter(F.col("order_type") == "SUB")
            .join(first_attempts, m["OrderID"] == first_attempts["RecurringOrderId"], "left_semi")

@@ -56,3 +56,17 @@ def test_scan_prunes_columns_and_pushes_filters(spark, root):
         .executedPlan().toString()
     assert "LoadedAt" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "PushedFilters: [In(TransactionType" in plan or "PushedFilters: [IsNotNull" in plan
+
+
+def test_as_loaded_backfill_equals_filtered_runs(spark, root):
+    import datetime as dt
+
+    from paywatch.plans.as_loaded import as_loaded_backfill
+
+    src = _src(spark, root, "odd")
+    hist = as_loaded_backfill(src, "2024-02-29", "2024-03-01").cache()
+    for d in [dt.date(2024, 2, 29), dt.date(2024, 3, 1)]:
+        cutoff = dt.datetime.combine(d + dt.timedelta(days=1), dt.time(6))
+        one = hist.filter(F.col("report_date") == d).orderBy(F.col("sort_order").desc()).drop(
+            "report_date", "sort_order")
+        assert rows_of(one) == rows_of(daily_funnel_report(src.as_loaded(cutoff), d))
