@@ -7,6 +7,7 @@ code generation with no Python on the executors.
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,9 +80,23 @@ def rate(n, d) -> Column:
     return F.round(F.try_divide(_col(n).cast("double"), _col(d).cast("double")) * F.lit(100.0), 2)
 
 
+_EPOCH = _dt.datetime(1970, 1, 1)
+_ID_OFFSET = Decimal(2 ** 63)
+_ID_SPAN = Decimal(10 ** 20)
+
+
+def micros(time="TransactionTime") -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), _col(time))
+
+
 def attempt_key(time="TransactionTime", txn_id="txn_id") -> Column:
-    """Total order of an order's attempts: time, then ledger id."""
-    return F.struct(_col(time).alias("t"), _col(txn_id).alias("id"))
+    """Total order of an order's attempts (time, then ledger id) as one
+    DECIMAL(38,0): microseconds * 10^20 + (id + 2^63).  A scalar key keeps
+    min/max over attempts in hash aggregation."""
+    d = "decimal(38,0)"
+    return (micros(time).cast(d) * F.lit(_ID_SPAN).cast(d)
+            + (_col(txn_id).cast(d) + F.lit(_ID_OFFSET).cast(d))).cast(d)
 
 
 def report_yesterday(cfg: FunnelConfig = DEFAULT_CONFIG) -> _dt.date:

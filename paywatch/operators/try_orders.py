@@ -31,7 +31,7 @@ from paywatch.config import (
     AUTH_MODIFIED, AUTH_ORIGINAL, CAPTURE_FOLLOW_UP, CAPTURE_SHIPPING, DEFAULT_CONFIG, GATEWAY, PAYPAL,
     FunnelConfig,
 )
-from paywatch.functions.columns import attempt_key, countable, flag, try_stage
+from paywatch.functions.columns import attempt_key, countable, flag, micros, try_stage
 from paywatch.operators.attempts import eligible, reconciled_attempts
 
 
@@ -61,24 +61,33 @@ def _profile_aggs(cfg: FunnelConfig) -> dict:
         "first_date": F.min(F.to_date(t)),
         "first_date_local": F.min(local_date(t, cfg)),
         "first_fail_key": F.min(F.when(is_auth & (F.col("succeeded") == F.lit(False)), attempt_key())),
-        "first_auth": F.min(F.when(is_auth, F.struct(attempt_key().alias("k"), F.col("Sum").alias("amt")))),
+        "first_auth_key": F.min(F.when(is_auth, attempt_key())),
+        "first_auth_amt": F.min_by(F.col("Sum"), F.when(is_auth, attempt_key())),
         "last_big_receipt_t": F.max(F.when(big_receipt, t)),
     }
 
 
+# How partial values of the profile combine: max, min, or the value at the
+# smallest key of another column.
 _PROFILE_KIND = {
     "is_try": "max", "first_date": "min", "first_date_local": "min", "first_fail_key": "min",
-    "first_auth": "min", "last_big_receipt_t": "max",
+    "first_auth_key": "min", "first_auth_amt": ("min_by", "first_auth_key"), "last_big_receipt_t": "max",
 }
-_PROFILE_COMBINE = {name: (F.max if kind == "max" else F.min) for name, kind in _PROFILE_KIND.items()}
+
+
+def _combine(kind, col: str, prefix: str = "") -> Column:
+    if kind == "max":
+        return F.max(F.col(col))
+    if kind == "min":
+        return F.min(F.col(col))
+    return F.min_by(F.col(col), F.col(prefix + kind[1]))
 
 
 def try_order_profile(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per TRY order: first_date (as stored), first_date_local (report
     zone), first_fail_key, first_auth_amt and last_big_receipt_t."""
     return (rows.groupBy("OrderID").agg(*[a.alias(n) for n, a in _profile_aggs(cfg).items()])
-            .filter(F.col("is_try") == 1)
-            .withColumn("first_auth_amt", F.col("first_auth")["amt"]).drop("first_auth"))
+            .filter(F.col("is_try") == 1).drop("first_auth_key"))
 
 
 def try_order_method_flags(ledger: DataFrame, gateway: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG,
@@ -129,12 +138,14 @@ def _partial_aggs(cfg: FunnelConfig) -> dict:
         "pp_receipt_ship_row": ("max", F.max(flag(is_receipt & row_pp & ship))),
         "pp_receipt_ship_success": ("max", F.max(flag(is_receipt & row_pp & ship & ok))),
         "follow_up_label_success": ("max", F.max(flag((st == CAPTURE_FOLLOW_UP) & ok))),
-        "big_receipt_last": ("max", F.max(F.when(big_receipt & row_pp,
-                                                  F.struct(t.alias("t"), flag(ok).alias("ok"))))),
+        # Latest PayPal big receipt as micros * 2 + (1 if it succeeded): the
+        # maximum gives the latest time and, among ties, any success.
+        "big_receipt_last": ("max", F.max(F.when(big_receipt & row_pp, micros() * 2 + flag(ok)))),
     }
     # Parts of the order profile; combined across groups when finalizing.
     for name, agg in _profile_aggs(cfg).items():
-        parts[f"_p_{name}"] = (_PROFILE_KIND[name], agg)
+        kind = _PROFILE_KIND[name]
+        parts[f"_p_{name}"] = (kind if isinstance(kind, str) else (kind[0], f"_p_{kind[1]}"), agg)
     return parts
 
 
@@ -149,9 +160,8 @@ def try_group_partials(rows: DataFrame, by: str = "pmt_method", cfg: FunnelConfi
 
 def merge_try_partials(partials: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Merge partial aggregates of the same (OrderID, _group)."""
-    fns = {"max": F.max, "min": F.min}
     return partials.groupBy("OrderID", "_group").agg(
-        *[fns[kind](F.col(name)).alias(name) for name, (kind, _) in _partial_aggs(cfg).items()])
+        *[_combine(kind, name).alias(name) for name, (kind, _) in _partial_aggs(cfg).items()])
 
 
 def finalize_try_flags(per_group: DataFrame, keys: tuple = ("OrderID",)) -> DataFrame:
@@ -160,7 +170,7 @@ def finalize_try_flags(per_group: DataFrame, keys: tuple = ("OrderID",)) -> Data
     # already aggregated rows, so no second pass over the attempts.
     order = Window.partitionBy(*keys)
     j = per_group.select(
-        "*", *[_PROFILE_COMBINE[name](F.col(f"_p_{name}")).over(order).alias(name) for name in _PROFILE_COMBINE]
+        "*", *[_combine(kind, f"_p_{name}", "_p_").over(order).alias(name) for name, kind in _PROFILE_KIND.items()]
     ).filter(F.col("is_try") == 1).withColumnRenamed("_group", "pmt_method")
 
     # A PayPal original authorization stays original unless an earlier
@@ -169,12 +179,12 @@ def finalize_try_flags(per_group: DataFrame, keys: tuple = ("OrderID",)) -> Data
     pp_stays_original = F.col("ao_pp_min_key").isNotNull() & (
         F.col("first_fail_key").isNull()
         | (F.col("ao_pp_min_key") <= F.col("first_fail_key"))
-        | (F.col("ao_pp_max_amt") >= F.col("first_auth")["amt"])
+        | (F.col("ao_pp_max_amt") >= F.col("first_auth_amt"))
     )
     ao_attempt = flag((F.col("ao_fixed") == 1) | pp_stays_original)
     followup = (F.col("big_receipt_last").isNotNull()
-                & (F.col("big_receipt_last")["t"] == F.col("last_big_receipt_t")))
-    followup_ok = followup & (F.col("big_receipt_last")["ok"] == 1)
+                & (F.floor(F.col("big_receipt_last") / 2) == micros("last_big_receipt_t")))
+    followup_ok = followup & (F.pmod(F.col("big_receipt_last"), F.lit(2)) == 1)
     is_spl_group = F.col("pmt_method") != PAYPAL
     extra = [k for k in keys if k != "OrderID"]
     return j.select(
