@@ -151,7 +151,8 @@ def report_restatements(reports: DataFrame) -> DataFrame:
         "report_date", "Period", "deliveries",
         F.inline(F.array(*[F.struct(F.lit(f).alias("funnel"), F.col("_first")[f"{f}_Overall"].alias("first_overall"),
                                      F.col("_last")[f"{f}_Overall"].alias("last_overall")) for f in FUNNELS])))
-    return stacked.withColumn("change", F.round(F.col("last_overall") - F.col("first_overall"), 2))
+    return stacked.select("report_date", "Period", "funnel", "deliveries", "first_overall", "last_overall",
+                          F.round(F.col("last_overall") - F.col("first_overall"), 2).alias("change"))
 
 
 def compare_reports(published: DataFrame, recomputed: DataFrame, tolerance: float = 0.005) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Report history, deltas and alerts against straightforward DuckDB SQL."""
+"""Report history, deltas and alerts against the DuckDB SQL beside them."""
 
 from paywatch.plans import monitoring as mon
 from paywatch.sources.tables import read_table
-from tests.helpers import duck, rows_of, rows_of_duck
+from tests.helpers import duck, rows_of, rows_of_duck, sql_file
 
 
 def _published(spark, root):
@@ -11,24 +11,13 @@ def _published(spark, root):
 
 def test_history_keeps_latest_standard_rows(spark, root):
     got = sorted(rows_of(mon.report_history_load(_published(spark, root))), key=lambda r: (r[0], r[1]))
-    want = rows_of_duck(duck(f"{root}/sf0.01").sql("""
-        SELECT * FROM published_reports
-        WHERE Period IN ('P1. Previous month', 'P2. MTD (excl yesterday)', 'P3. Last 7d', 'P4. Yesterday')
-        QUALIFY row_number() OVER (PARTITION BY report_date, Period ORDER BY loaded_at DESC) = 1
-        ORDER BY report_date, Period"""))
+    want = sorted(rows_of_duck(duck(f"{root}/sf0.01").sql(sql_file("report_history_load"))), key=lambda r: (r[0], r[1]))
     assert got == want
 
 
 def test_missing_periods(spark, root):
     got = sorted(rows_of(mon.missing_periods(_published(spark, root))))
-    want = sorted(rows_of_duck(duck(f"{root}/sf0.01").sql("""
-        WITH names AS (SELECT DISTINCT report_date,
-            CASE Period WHEN 'P4. Yesterday' THEN 'Yesterday' WHEN 'P3. Last 7d' THEN 'Last 7d'
-                        WHEN 'P2. MTD (excl yesterday)' THEN 'MTD' WHEN 'P1. Previous month' THEN 'Prev month'
-                        ELSE Period END AS period_name FROM published_reports),
-        req AS (SELECT * FROM (SELECT DISTINCT report_date FROM published_reports),
-                (VALUES ('Yesterday'), ('Last 7d'), ('MTD'), ('Prev month')) v(period_name))
-        SELECT * FROM req EXCEPT SELECT * FROM names""")))
+    want = sorted(rows_of_duck(duck(f"{root}/sf0.01").sql(sql_file("missing_periods"))))
     assert got == want and len(got) > 0
 
 
@@ -58,17 +47,6 @@ def test_board_only_complete_dates(spark, root):
 
 
 def test_restatements_match_sql(spark, root):
-    got = sorted(rows_of(mon.report_restatements(_published(spark, root)).select(
-        "report_date", "Period", "funnel", "deliveries", "first_overall", "last_overall", "change")))
-    want = sorted(rows_of_duck(duck(f"{root}/sf0.01").sql("""
-        WITH k AS (SELECT report_date, Period, count(*) AS deliveries,
-                     arg_min(TryAuth_Overall, loaded_at) fa, arg_max(TryAuth_Overall, loaded_at) la,
-                     arg_min(TryShip_Overall, loaded_at) fs, arg_max(TryShip_Overall, loaded_at) ls,
-                     arg_min(Buy_Overall, loaded_at) fb, arg_max(Buy_Overall, loaded_at) lb,
-                     arg_min(Sub_Overall, loaded_at) fu, arg_max(Sub_Overall, loaded_at) lu
-                   FROM published_reports GROUP BY 1, 2 HAVING count(*) >= 2)
-        SELECT report_date, Period, 'TryAuth', deliveries, fa, la, round(la - fa, 2) FROM k
-        UNION ALL SELECT report_date, Period, 'TryShip', deliveries, fs, ls, round(ls - fs, 2) FROM k
-        UNION ALL SELECT report_date, Period, 'Buy', deliveries, fb, lb, round(lb - fb, 2) FROM k
-        UNION ALL SELECT report_date, Period, 'Sub', deliveries, fu, lu, round(lu - fu, 2) FROM k""")))
+    got = sorted(rows_of(mon.report_restatements(_published(spark, root))))
+    want = sorted(rows_of_duck(duck(f"{root}/sf0.01").sql(sql_file("report_restatements"))))
     assert got == want

@@ -1,18 +1,16 @@
-"""Row-level operators against brute-force DuckDB SQL on the odd tables
-(nulls, repeated rows and repeated keys)."""
+"""Row-level operators against their brute-force DuckDB SQL (beside the
+query code) on the odd tables: nulls, repeated rows and repeated keys."""
 
 import pytest
 
 from paywatch.plans import diagnostics as diag
 from paywatch.plans import inspection as ins
 from paywatch.sources.tables import PaymentSources
-from tests.helpers import duck, rows_of, rows_of_duck
+from tests.helpers import duck, rows_of, rows_of_duck, sql_file
 
 ODD = "odd"
 METHOD = """CASE WHEN lower(EcType) LIKE '%paypal%' THEN 'PayPal'
                  WHEN lower(EcType) LIKE '%applepay%' THEN 'Apple Pay' ELSE 'Credit Card' END"""
-OUTCOME = """CASE WHEN g.Succeeded = 'True' THEN true WHEN g.Succeeded = 'False' THEN false
-                  ELSE l.IsSuccessful END"""
 
 
 @pytest.fixture(scope="module")
@@ -24,10 +22,6 @@ def src(spark, root):
 def con(root):
     c = duck(f"{root}/{ODD}")
     c.execute("CREATE VIEW ledger AS SELECT DISTINCT * FROM payment_transactions")
-    c.execute("""CREATE VIEW pairs AS SELECT l.*, g.CreatedAt AS report_created_at, g.Message, g.GatewayType,
-                   g.Metadata_sub_transaction_type AS gw_sub, g.Metadata_order_type AS gw_order,
-                   g.Succeeded AS gw_succeeded, """ + OUTCOME + """ AS succeeded, """ + METHOD + """ AS pmt_method
-                 FROM ledger l LEFT JOIN gateway_reports g ON l.OrchestratorToken = g.token""")
     return c
 
 
@@ -35,105 +29,28 @@ def _sorted(rows):
     return sorted(rows, key=repr)
 
 
-def test_reconcile_outcome(src, con):
-    got = _sorted(rows_of(ins.reconcile_outcome(src)))
-    want = _sorted(rows_of_duck(con.sql("SELECT txn_id, OrderID, report_created_at, succeeded FROM pairs")))
-    assert got == want
-
-
-def test_classify_method(src, con):
-    got = _sorted(rows_of(ins.classify_method(src)))
-    want = _sorted(rows_of_duck(con.sql(f"""SELECT txn_id, {METHOD},
-        CASE WHEN lower(EcType) LIKE '%paypal%' THEN 'PayPal' ELSE 'Spreedly' END FROM ledger""")))
-    assert got == want
-
-
-def test_identify_try_orders(src, con):
-    got = _sorted(rows_of(ins.identify_try_orders(src)))
-    want = _sorted(rows_of_duck(con.sql("""SELECT OrderID, count(*), count(*) FILTER (TransactionType = 7)
-        FROM ledger WHERE TransactionType IN (0, 7) AND Sum > 0 GROUP BY 1
-        HAVING count(*) FILTER (TransactionType = 7) > 0""")))
-    assert got == want
+CASES = {
+    "reconcile_outcome": lambda src: ins.reconcile_outcome(src),
+    "classify_method": lambda src: ins.classify_method(src),
+    "identify_try_orders": lambda src: ins.identify_try_orders(src),
+    "first_attempt_subscriptions": lambda src: ins.first_attempt_subscription_orders(src),
+    "detect_modified_auth": lambda src: ins.detect_modified_auth(src),
+    "detect_followup_capture": lambda src: ins.detect_followup_capture(src),
+    "decline_reasons": lambda src: diag.decline_reasons(src),
+    "unmatched_tokens": lambda src: diag.unmatched_tokens(src),
+    "late_arrival_report": lambda src: diag.late_arrival_report(src.ledger),
+}
 
 
-def test_first_attempt_subscriptions(src, con):
-    got = _sorted(rows_of(ins.first_attempt_subscription_orders(src)))
-    want = _sorted(rows_of_duck(con.sql(
-        "SELECT DISTINCT RecurringOrderId FROM recurring_orders WHERE AttemptsAmount = 1")))
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_operator_matches_sql(src, con, name):
+    got = _sorted(rows_of(CASES[name](src)))
+    want = _sorted(rows_of_duck(con.sql(sql_file(name))))
     assert got == want
 
 
-def test_detect_modified_auth_and_followup(src, con):
-    con.execute("""CREATE OR REPLACE VIEW try_rows AS
-        SELECT * FROM pairs WHERE TransactionType IN (0, 7) AND Sum > 0
-        QUALIFY max(TransactionType) OVER (PARTITION BY OrderID) = 7""")
-    want_mod = _sorted(rows_of_duck(con.sql("""
-        SELECT r.txn_id, r.report_created_at,
-          CASE WHEN lower(r.EcType) LIKE '%paypal%' AND r.TransactionType = 7
-                    AND coalesce(r.gw_sub, 'AUTH_ORIGINAL') = 'AUTH_ORIGINAL'
-                    AND EXISTS (SELECT 1 FROM try_rows e WHERE e.OrderID = r.OrderID AND e.TransactionType = 7
-                                AND e.succeeded = false
-                                AND (e.TransactionTime < r.TransactionTime
-                                     OR (e.TransactionTime = r.TransactionTime AND e.txn_id < r.txn_id)))
-                    AND r.Sum < (SELECT first(f.Sum ORDER BY f.TransactionTime, f.txn_id) FROM try_rows f
-                                 WHERE f.OrderID = r.OrderID AND f.TransactionType = 7)
-               THEN 'AUTH_MODIFIED'
-               ELSE coalesce(r.gw_sub, CASE WHEN r.TransactionType = 7 THEN 'AUTH_ORIGINAL'
-                    WHEN r.Sum < 10 THEN 'CAPTURE_SHIPPING' ELSE 'CAPTURE_FOLLOW_UP' END) END
-        FROM try_rows r""")))
-    assert _sorted(rows_of(ins.detect_modified_auth(src))) == want_mod
-    want_fu = _sorted(rows_of_duck(con.sql("""
-        SELECT r.txn_id, r.report_created_at,
-          coalesce(lower(r.EcType) LIKE '%paypal%' AND r.TransactionType = 0 AND r.Sum > 10
-                   AND r.TransactionTime = (SELECT max(x.TransactionTime) FROM try_rows x WHERE x.OrderID = r.OrderID
-                                            AND x.TransactionType = 0 AND x.Sum > 10), false)
-        FROM try_rows r""")))
-    assert _sorted(rows_of(ins.detect_followup_capture(src))) == want_fu
-
-
 def test_busiest_orders(src, con):
-    got = rows_of(diag.busiest_orders(src.ledger, 20))
-    want = rows_of_duck(con.sql("""
-        SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, OrderID) AS INT), OrderID, count(*),
-               count(*) FILTER (TransactionType = 7), min(TransactionTime), max(TransactionTime),
-               round(100.0 * count(*) / (SELECT count(*) FROM ledger), 4)
-        FROM ledger GROUP BY OrderID ORDER BY count(*) DESC, OrderID LIMIT 20"""))
-    assert got == want
-
-
-def test_decline_reasons(src, con):
-    got = _sorted(rows_of(diag.decline_reasons(src)))
-    want = _sorted(rows_of_duck(con.sql("""
-        WITH p AS (SELECT *, coalesce(left(lower(trim(Message, ' \t\n\r')), 100), '(none)') AS reason
-                   FROM pairs WHERE TransactionType IN (0, 7) AND Sum > 0
-                   AND report_created_at IS NOT NULL AND succeeded = false)
-        SELECT reason, TransactionType, pmt_method, count(*), count(DISTINCT OrderID), reason LIKE '%fraud%'
-        FROM p GROUP BY 1, 2, 3""")))
-    assert got == want
-
-
-def test_unmatched_tokens(src, con):
-    got = _sorted(rows_of(diag.unmatched_tokens(src)))
-    want = _sorted(rows_of_duck(con.sql("""
-        SELECT OrchestratorToken, 'ledger_only', min(CAST(TransactionTime AS DATE)) FROM payment_transactions
-        WHERE OrchestratorToken IS NOT NULL AND OrchestratorToken <> ''
-          AND OrchestratorToken NOT IN (SELECT token FROM gateway_reports) GROUP BY 1
-        UNION ALL
-        SELECT token, 'gateway_only', min(CAST(CreatedAt AS DATE)) FROM gateway_reports
-        WHERE token NOT IN (SELECT OrchestratorToken FROM payment_transactions WHERE OrchestratorToken IS NOT NULL)
-        GROUP BY 1""")))
-    assert got == want
-
-
-def test_late_arrival_report(src, con):
-    got = _sorted(rows_of(diag.late_arrival_report(src.ledger)))
-    want = _sorted(rows_of_duck(con.sql("""
-        SELECT CAST(TransactionTime AS DATE), count(*),
-               count(*) FILTER (LoadedAt > TransactionTime + INTERVAL 24 HOUR),
-               max(epoch_us(LoadedAt) - epoch_us(TransactionTime)) / 3.6e9,
-               count(*) FILTER (CAST(LoadedAt AS DATE) > CAST(TransactionTime AS DATE) + 1)
-        FROM ledger GROUP BY 1""")))
-    assert got == want
+    assert rows_of(diag.busiest_orders(src.ledger, 20)) == rows_of_duck(con.sql(sql_file("busiest_orders")))
 
 
 def test_approx_orders_exact_for_small_groups(src, con):
