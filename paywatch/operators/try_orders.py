@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywatch.config import (
-    AUTH_MODIFIED, AUTH_ORIGINAL, CAPTURE_FOLLOW_UP, CAPTURE_SHIPPING, DEFAULT_CONFIG, GATEWAY, PAYPAL,
+    AUTH_MODIFIED, AUTH_ORIGINAL, CAPTURE_FOLLOW_UP, CAPTURE_SHIPPING, DEFAULT_CONFIG, PAYPAL,
     FunnelConfig,
 )
 from paywatch.functions.columns import attempt_key, countable, flag, micros, try_stage
@@ -240,6 +240,3 @@ def try_orders(ledger: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFra
                  F.count_distinct(F.when(is_auth, F.col("txn_id"))).alias("n_auth"))
             .filter(F.col("n_auth") > 0))
 
-
-__all__ = ["try_attempts", "try_order_profile", "try_order_method_flags", "try_stage_rows", "try_orders",
-           "local_date", "GATEWAY"]

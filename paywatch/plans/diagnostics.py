@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywatch.config import AUTH_MODIFIED, AUTH_ORIGINAL, CAPTURE_POST_PURCHASE, DEFAULT_CONFIG, FunnelConfig
-from paywatch.functions.columns import attempt_key, payment_method, rate
-from paywatch.operators.attempts import distinct_attempts, eligible, reconciled_attempts, with_reports
+from paywatch.functions.columns import payment_method, rate
+from paywatch.operators.attempts import distinct_attempts, eligible, reconciled_attempts
 from paywatch.operators.periods import as_date, report_dates, reporting_periods, tag_periods
 from paywatch.operators.purchases import capture_rows, purchase_milestones, range_starts, starts_frame
 from paywatch.operators.sequence import running_before, sessions

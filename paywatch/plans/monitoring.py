@@ -8,6 +8,7 @@ the last seven days per funnel and rate and colours the difference.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -181,7 +182,7 @@ def upsert_delivered_reports(reports: DataFrame, history_path: str) -> DataFrame
         existing = spark.read.schema(REPORT_SCHEMA).parquet(history_path).join(
             fresh.select("report_date").distinct(), "report_date", "left_semi")
         merged = report_history_load(existing.unionByName(fresh))
-    except Exception:
+    except AnalysisException:
         merged = fresh
     overwrite_partitions(merged.checkpoint(eager=True), history_path, "report_date")
     return quarantined_rows(reports)

@@ -12,8 +12,8 @@ import datetime as _dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paywatch.sources.tables import REPORT_SCHEMA
@@ -79,6 +79,6 @@ def finished_dates(spark: SparkSession, path: str) -> set[_dt.date]:
     """Report dates already present in a history table (empty if none)."""
     try:
         df = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return set()
     return {r[0] for r in df.select("report_date").distinct().collect()}

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
@@ -27,7 +28,7 @@ def read_progress(spark: SparkSession, path: str):
     """Upper bound of the last committed batch, or None before the first."""
     try:
         row = spark.read.schema(PROGRESS_SCHEMA).parquet(path).agg(F.max("committed_until")).first()
-    except Exception:
+    except AnalysisException:
         return None
     return row[0] if row else None
 
@@ -39,7 +40,7 @@ def write_progress(spark: SparkSession, path: str, until) -> None:
 def _read_or_none(spark: SparkSession, path: str, schema: StructType):
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException:
         return None
 
 

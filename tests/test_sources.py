@@ -1,7 +1,6 @@
 """Readers, JSON exchange and restartable incremental loads."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from paywatch.sources.history import read_report_json, scratch_path, write_report_json
 from paywatch.sources.incremental import (
@@ -9,7 +8,7 @@ from paywatch.sources.incremental import (
 )
 from paywatch.sources.tables import LEDGER_SCHEMA, conform, read_table
 from paywatch.plans.diagnostics import scan_sources, SOURCE_TABLES
-from tests.helpers import duck, rows_of_duck
+from tests.helpers import duck
 
 
 def _multiset(df):
