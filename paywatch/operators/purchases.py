@@ -70,20 +70,28 @@ def starts_frame(spark: SparkSession, first, last) -> DataFrame:
 
 def classified_receipts(ledger: DataFrame, gateway: DataFrame, order_sites: DataFrame,
                         starts: DataFrame | None, dedupe: bool = False,
-                        cfg: FunnelConfig = DEFAULT_CONFIG, bounds=None) -> DataFrame:
+                        cfg: FunnelConfig = DEFAULT_CONFIG, bounds=None,
+                        reconciled: DataFrame | None = None) -> DataFrame:
     """Eligible receipts labelled BUY or SUB, copied into each range start
     whose [lo, hi] holds their date (no copy and no cut when ``starts`` is
     None; range_start is then the ALWAYS date).  ``bounds`` = (lo, hi) literal dates prunes the
-    scan before the copy."""
-    rec = eligible(ledger, "buy_sub", cfg)
+    scan before the copy.  ``reconciled`` may pass attempts already joined
+    to their reports and classified (a superset of the receipts), so a job
+    computing several funnels joins the gateway once."""
+    if reconciled is not None:
+        rec = reconciled.filter(F.col("TransactionType") == cfg.receipt_type)
+    else:
+        rec = eligible(ledger, "buy_sub", cfg)
     if bounds is not None:
         lo, hi = bounds
         rec = rec.filter((F.col("TransactionTime") >= F.lit(_dt.datetime.combine(lo, _dt.time())))
                          & (F.col("TransactionTime") < F.lit(_dt.datetime.combine(hi + _dt.timedelta(days=1),
                                                                                   _dt.time()))))
-    if dedupe:
-        rec = distinct_attempts(rec)
-    rows = label_receipts(classify(with_reports(rec, gateway)), order_sites, cfg)
+    if reconciled is None:
+        if dedupe:
+            rec = distinct_attempts(rec)
+        rec = classify(with_reports(rec, gateway))
+    rows = label_receipts(rec, order_sites, cfg)
     if starts is None:
         return rows.withColumn("range_start", F.lit(ALWAYS))
     s = starts.select("range_start", "lo", "hi")
@@ -155,7 +163,8 @@ def capture_rows(ledger: DataFrame, gateway: DataFrame, order_sites: DataFrame,
 
 
 def purchase_milestones(ledger: DataFrame, gateway: DataFrame, order_sites: DataFrame,
-                        starts: DataFrame | None, cfg: FunnelConfig = DEFAULT_CONFIG, bounds=None) -> DataFrame:
+                        starts: DataFrame | None, cfg: FunnelConfig = DEFAULT_CONFIG, bounds=None,
+                        reconciled: DataFrame | None = None) -> DataFrame:
     """Per (range_start, OrderID, pmt_method, order_type): first_date of the
     order and the first dates row_d / att_d / ok_d on which a full capture,
     a countable full capture and a successful full capture happened.
@@ -163,7 +172,7 @@ def purchase_milestones(ledger: DataFrame, gateway: DataFrame, order_sites: Data
     For a report date D with this range start, the order has a flag row iff
     row_d <= D, attempt = 1 iff att_d <= D and success = 1 iff ok_d <= D.
     """
-    rows = classified_receipts(ledger, gateway, order_sites, starts, cfg=cfg, bounds=bounds)
+    rows = classified_receipts(ledger, gateway, order_sites, starts, cfg=cfg, bounds=bounds, reconciled=reconciled)
     return milestones_from_receipts(rows, cfg)
 
 

@@ -36,14 +36,15 @@ from paywatch.operators.attempts import eligible, reconciled_attempts
 
 
 def try_attempts(ledger: DataFrame, gateway: DataFrame, dedupe: bool = False,
-                 cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+                 cfg: FunnelConfig = DEFAULT_CONFIG, reconciled: DataFrame | None = None) -> DataFrame:
     """Eligible TRY-funnel attempts with reports, classified, with sub_type.
 
     Not yet restricted to TRY orders.  ``dedupe=False`` leaves replayed copies
     in: every order-level flag is a maximum and every history rule is strict,
     so copies cannot change a flag, and the report skips a shuffle.
     """
-    rows = reconciled_attempts(ledger, gateway, funnel="try", dedupe=dedupe, cfg=cfg)
+    rows = reconciled if reconciled is not None else reconciled_attempts(
+        ledger, gateway, funnel="try", dedupe=dedupe, cfg=cfg)
     return rows.withColumn("sub_type", try_stage(cfg=cfg))
 
 
@@ -91,7 +92,7 @@ def try_order_profile(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> Da
 
 
 def try_order_method_flags(ledger: DataFrame, gateway: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG,
-                           by: str = "pmt_method") -> DataFrame:
+                           by: str = "pmt_method", reconciled: DataFrame | None = None) -> DataFrame:
     """One row per TRY order and group (payment method by default, or any
     other attempt column such as the gateway route) with the flags of both
     reports.
@@ -102,7 +103,7 @@ def try_order_method_flags(ledger: DataFrame, gateway: DataFrame, cfg: FunnelCon
     am_label_success, spl_ship_fraud_blocked, pp_auth_row, pp_ship_row,
     pp_ship_attempt, pp_ship_success.  Cohorts: followup_success.
     """
-    rows = try_attempts(ledger, gateway, cfg=cfg)
+    rows = try_attempts(ledger, gateway, cfg=cfg, reconciled=reconciled)
     return finalize_try_flags(try_group_partials(rows, by, cfg))
 
 

@@ -15,11 +15,11 @@ FLAG_COLUMNS = ["range_start", "funnel", "OrderID", "pmt_method", "day", "row_d"
 
 
 def try_funnel_flags(src: PaymentSources, day_col: str = "first_date",
-                     cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+                     cfg: FunnelConfig = DEFAULT_CONFIG, reconciled: DataFrame | None = None) -> DataFrame:
     """TryAuth and TryShip flags per TRY order and method.  TRY has no date
     cut: attempts after the report date still count for orders first dated
     within a period, so every milestone is ALWAYS or never."""
-    return try_flags_long(try_order_method_flags(src.ledger, src.gateway, cfg), day_col)
+    return try_flags_long(try_order_method_flags(src.ledger, src.gateway, cfg, reconciled=reconciled), day_col)
 
 
 def try_flags_long(f: DataFrame, day_col: str = "first_date", key_col: str | None = None) -> DataFrame:
@@ -40,10 +40,11 @@ def try_flags_long(f: DataFrame, day_col: str = "first_date", key_col: str | Non
 
 
 def purchase_funnel_flags(src: PaymentSources, starts: DataFrame | None, bounds=None,
-                          cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+                          cfg: FunnelConfig = DEFAULT_CONFIG, reconciled: DataFrame | None = None) -> DataFrame:
     """Buy and Sub flags per (range start, order, method) with milestone
     dates.  Sub keeps only orders that are first billing attempts."""
-    m = purchase_milestones(src.ledger, src.gateway, src.order_sites, starts, cfg=cfg, bounds=bounds)
+    m = purchase_milestones(src.ledger, src.gateway, src.order_sites, starts, cfg=cfg, bounds=bounds,
+                            reconciled=reconciled)
     return purchase_flags_long(m, src.recurring)
 
 
