@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from paywatch.config import (
     CAPTURE_FULL, CAPTURE_POST_PURCHASE, DEFAULT_CONFIG, PAYPAL, FunnelConfig,
 )
-from paywatch.functions.columns import countable
+from paywatch.functions.columns import attempt_key, countable
 from paywatch.operators.attempts import classify, eligible, distinct_attempts, with_reports
 from paywatch.operators.periods import ALWAYS, as_date
 
@@ -118,19 +118,22 @@ def with_prior_success_max(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG)
     earlier successful rows (same range start), NULL if there are none."""
     keys = ["range_start", "OrderID", "_chunk"]
     succ_amt = F.when(F.col("succeeded").eqNullSafe(True), F.col("Sum"))
-    r = rows.withColumn("_chunk", F.date_trunc(cfg.scan_chunk, "TransactionTime")).repartition(*keys)
-    # Rank attempt keys inside the chunk so a RANGE frame can exclude rows
-    # with the same key (replayed copies, repeated reports).
-    r = r.withColumn("_k", F.dense_rank().over(Window.partitionBy(*keys).orderBy("TransactionTime", "txn_id")))
-    within = Window.partitionBy(*keys).orderBy("_k").rangeBetween(Window.unboundedPreceding, -1)
-    r = r.withColumn("_within", F.max(succ_amt).over(within))
+    r = (rows.withColumns({"_chunk": F.date_trunc(cfg.scan_chunk, "TransactionTime"), "_key": attempt_key()})
+         .repartition(*keys))
+    # Per-chunk maxima come from the partitioned rows before any window, so
+    # the windows run once.
     chunks = r.groupBy(*keys).agg(F.max(succ_amt).alias("_chunk_max"))
     before = Window.partitionBy("range_start", "OrderID").orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     chunks = chunks.select(*keys, F.max("_chunk_max").over(before).alias("_before"))
+    # The attempt key is an integer, so a RANGE frame ending at key - 1
+    # covers exactly the strictly earlier attempts (replayed copies and
+    # repeated reports share a key and never see each other).
+    within = Window.partitionBy(*keys).orderBy("_key").rangeBetween(Window.unboundedPreceding, -1)
+    r = r.withColumn("_within", F.max(succ_amt).over(within))
     r = r.join(chunks, keys, "left")
     return (r.withColumn("prior_success_max", F.greatest("_within", "_before"))
-            .drop("_chunk", "_k", "_within", "_before"))
+            .drop("_chunk", "_key", "_within", "_before"))
 
 
 def receipt_profile(rows: DataFrame) -> DataFrame:
