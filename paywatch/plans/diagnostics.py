@@ -153,7 +153,8 @@ def repeated_gateway_reports(gateway: DataFrame) -> DataFrame:
     return (gateway.groupBy("token").agg(
         F.count(F.lit(1)).alias("reports"),
         (F.count_distinct(s) + F.max(s.isNull().cast("int"))).cast("long").alias("outcomes"),
-        (F.max((s == "True").cast("int")) + F.max((s == "False").cast("int")) == 2).alias("conflicting"),
+        (F.coalesce(F.max((s == "True").cast("int")), F.lit(0))
+         + F.coalesce(F.max((s == "False").cast("int")), F.lit(0)) == 2).alias("conflicting"),
         F.min("CreatedAt").alias("first_created"), F.max("CreatedAt").alias("last_created"))
         .filter(F.col("reports") >= 2))
 
