@@ -61,11 +61,11 @@ def busiest_orders(ledger: DataFrame, k: int = 20, cfg: FunnelConfig = DEFAULT_C
         F.count(F.when(F.col("TransactionType") == cfg.auth_type, 1)).alias("auths"),
         F.min("TransactionTime").alias("first_time"), F.max("TransactionTime").alias("last_time"))
     top = per_order.orderBy(F.col("attempts").desc(), F.col("OrderID").asc()).limit(k)
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))
-    ranked = top.crossJoin(F.broadcast(total)).withColumn(
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("attempts").desc(), F.col("OrderID").asc())))
     return ranked.select("rank", "OrderID", "attempts", "auths", "first_time", "last_time",
-                         F.round(F.col("attempts") * 100.0 / F.col("_total"), 4).alias("share"))
+                         F.round(F.col("attempts") * 100.0 / total, 4).alias("share"))
 
 
 def _in_range(col, first=None, last=None):
