@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paywatch.config import (
@@ -71,13 +71,15 @@ def starts_frame(spark: SparkSession, first, last) -> DataFrame:
 def classified_receipts(ledger: DataFrame, gateway: DataFrame, order_sites: DataFrame,
                         starts: DataFrame | None, dedupe: bool = False,
                         cfg: FunnelConfig = DEFAULT_CONFIG, bounds=None,
-                        reconciled: DataFrame | None = None) -> DataFrame:
+                        reconciled: DataFrame | None = None, labelled: bool = True) -> DataFrame:
     """Eligible receipts labelled BUY or SUB, copied into each range start
     whose [lo, hi] holds their date (no copy and no cut when ``starts`` is
     None; range_start is then the ALWAYS date).  ``bounds`` = (lo, hi) literal dates prunes the
     scan before the copy.  ``reconciled`` may pass attempts already joined
     to their reports and classified (a superset of the receipts), so a job
-    computing several funnels joins the gateway once."""
+    computing several funnels joins the gateway once.  With
+    ``labelled=False`` the storefront lookup is left out: rows keep only the
+    gateway's order type (see ``unlabelled_receipts``)."""
     if reconciled is not None:
         rec = reconciled.filter(F.col("TransactionType") == cfg.receipt_type)
     else:
@@ -91,26 +93,44 @@ def classified_receipts(ledger: DataFrame, gateway: DataFrame, order_sites: Data
         if dedupe:
             rec = distinct_attempts(rec)
         rec = classify(with_reports(rec, gateway))
-    rows = label_receipts(rec, order_sites, cfg)
+    rows = label_receipts(rec, order_sites, cfg) if labelled else unlabelled_receipts(rec)
     if starts is None:
         return rows.withColumn("range_start", F.lit(ALWAYS))
     s = starts.select("range_start", "lo", "hi")
     return rows.join(F.broadcast(s), F.col("txn_date").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
 
 
+def unlabelled_receipts(rows: DataFrame) -> DataFrame:
+    """Reconciled receipts that can be BUY or SUB, with txn_date and sub_type.
+
+    Whether a receipt without a gateway order type is BUY or SUB depends on
+    its order's storefront, but it is one of the two either way, so the set
+    of receipts (and every per-order rule over them) is known without the
+    storefront; ``purchase_milestones`` applies the label after aggregating.
+    """
+    t = F.col("gw_order_type")
+    return (rows.filter(t.isNull() | t.isin("BUY", "SUB"))
+            .withColumns({"txn_date": F.to_date("TransactionTime"),
+                          "sub_type": F.coalesce(F.col("gw_sub_type"), F.lit(CAPTURE_FULL))}))
+
+
+def _subscription_orders(order_sites: DataFrame, cfg: FunnelConfig) -> DataFrame:
+    return (order_sites.filter(F.col("SitePart").isin(list(cfg.subscription_site_parts)))
+            .select(F.col("ID").alias("_sub_order")))
+
+
+def _order_type(gw_col: str = "gw_order_type") -> Column:
+    return F.coalesce(F.col(gw_col), F.when(F.col("_sub_order").isNotNull(), F.lit("SUB")), F.lit("BUY"))
+
+
 def label_receipts(rows: DataFrame, order_sites: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add txn_date, order_type (gateway label, else SUB for subscription
     storefronts, else BUY) and sub_type (gateway stage, else CAPTURE_FULL) to
     reconciled receipts, keeping BUY and SUB only."""
-    rows = rows.withColumn("txn_date", F.to_date("TransactionTime"))
-    subs = (order_sites.filter(F.col("SitePart").isin(list(cfg.subscription_site_parts)))
-            .select(F.col("ID").alias("_sub_order")))
+    rows = unlabelled_receipts(rows)
+    subs = _subscription_orders(order_sites, cfg)
     rows = rows.join(subs, rows["OrderID"] == subs["_sub_order"], "left")
-    return rows.withColumns({
-        "order_type": F.coalesce(F.col("gw_order_type"),
-                                 F.when(F.col("_sub_order").isNotNull(), F.lit("SUB")), F.lit("BUY")),
-        "sub_type": F.coalesce(F.col("gw_sub_type"), F.lit(CAPTURE_FULL)),
-    }).drop("_sub_order").filter(F.col("order_type").isin("BUY", "SUB"))
+    return rows.withColumn("order_type", _order_type()).drop("_sub_order")
 
 
 def with_prior_success_max(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -175,13 +195,18 @@ def purchase_milestones(ledger: DataFrame, gateway: DataFrame, order_sites: Data
     For a report date D with this range start, the order has a flag row iff
     row_d <= D, attempt = 1 iff att_d <= D and success = 1 iff ok_d <= D.
     """
-    rows = classified_receipts(ledger, gateway, order_sites, starts, cfg=cfg, bounds=bounds, reconciled=reconciled)
-    return milestones_from_receipts(rows, cfg)
-
-
-def milestones_from_receipts(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """``purchase_milestones`` from already classified receipts keyed by
-    range_start (see ``classified_receipts``)."""
+    rows = classified_receipts(ledger, gateway, order_sites, starts, cfg=cfg, bounds=bounds, reconciled=reconciled,
+                               labelled=False)
+    return milestones_from_receipts(rows, cfg, order_sites)
+
+
+def milestones_from_receipts(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG,
+                             order_sites: DataFrame | None = None) -> DataFrame:
+    """``purchase_milestones`` from classified receipts keyed by
+    range_start.  Given ``order_sites``, the rows are unlabelled
+    (``unlabelled_receipts``) and BUY/SUB is decided on the aggregated
+    (order, method, gateway order type) rows, so the storefront lookup joins
+    a few rows per order instead of every receipt."""
     rows = with_prior_success_max(rows, cfg)
     is_pp = F.col("provider") == PAYPAL
     full = F.col("sub_type") == CAPTURE_FULL
@@ -195,7 +220,8 @@ def milestones_from_receipts(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG
     cnt = countable()
     ok = F.col("succeeded").eqNullSafe(True)
     d, t = F.col("txn_date"), F.col("TransactionTime")
-    groups = rows.groupBy("range_start", "OrderID", "pmt_method", "order_type").agg(
+    type_col = "order_type" if order_sites is None else "gw_order_type"
+    groups = rows.groupBy("range_start", "OrderID", "pmt_method", type_col).agg(
         F.min(F.when(card_full, d)).alias("_c_row"),
         F.min(F.when(card_full & cnt, d)).alias("_c_att"),
         F.min(F.when(card_full & ok, d)).alias("_c_ok"),
@@ -204,6 +230,13 @@ def milestones_from_receipts(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG
         F.min(F.when(pp_full & ok, t)).alias("_p_ok"),
         F.min(d).alias("_first_date"), F.min(t).alias("_first_time"),
     )
+    if order_sites is not None:
+        subs = _subscription_orders(order_sites, cfg)
+        labelled = groups.join(subs, groups["OrderID"] == subs["_sub_order"], "left").withColumn(
+            "order_type", _order_type()).drop("_sub_order", "gw_order_type")
+        cols = [c for c in labelled.columns if c.startswith("_")]
+        groups = labelled.groupBy("range_start", "OrderID", "pmt_method", "order_type").agg(
+            *[F.min(c).alias(c) for c in cols])
     # The order's first receipt over all its groups: a window over the few
     # group rows of each order, not a second pass over the receipts.
     order = Window.partitionBy("range_start", "OrderID")
