@@ -43,17 +43,31 @@ def distinct_attempts(ledger: DataFrame) -> DataFrame:
     return ledger.dropDuplicates(["txn_id"])
 
 
-def with_reports(ledger: DataFrame, gateway: DataFrame, columns=tuple(REPORT_COLUMNS)) -> DataFrame:
+EMPTY_TOKEN_SALTS = 32
+
+
+def with_reports(ledger: DataFrame, gateway: DataFrame, columns=tuple(REPORT_COLUMNS),
+                 salts: int = EMPTY_TOKEN_SALTS) -> DataFrame:
     """Left-join every attempt to each gateway report of its token.
 
     A token reported twice yields two rows; an attempt without a matching
     report keeps NULL report columns.  Matching is exact and case-sensitive.
+    NULL tokens skip the join.  The empty token, which many attempts carry,
+    is salted: those attempts spread over ``salts`` join keys and any gateway
+    rows with an empty token are repeated once per salt, so every match is
+    still made exactly once.
     """
-    g = gateway.select(F.col("token").alias("_report_token"),
-                       *[F.col(c).alias(REPORT_COLUMNS[c][0]) for c in columns])
     token = F.col("OrchestratorToken")
-    keyed = ledger.filter(token.isNotNull())
-    joined = keyed.join(g, keyed["OrchestratorToken"] == g["_report_token"], "left").drop("_report_token")
+    g = gateway.select(
+        F.col("token").alias("_report_token"),
+        F.explode(F.when(F.col("token") == "", F.sequence(F.lit(0), F.lit(salts - 1)))
+                  .otherwise(F.array(F.lit(0)))).alias("_report_salt"),
+        *[F.col(c).alias(REPORT_COLUMNS[c][0]) for c in columns])
+    keyed = ledger.filter(token.isNotNull()).withColumn(
+        "_salt", F.when(token == "", F.pmod(F.xxhash64("txn_id"), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+    joined = keyed.join(
+        g, (keyed["OrchestratorToken"] == g["_report_token"]) & (keyed["_salt"] == g["_report_salt"]), "left"
+    ).drop("_report_token", "_report_salt", "_salt")
     bare = ledger.filter(token.isNull()).select(
         "*", *[F.lit(None).cast(REPORT_COLUMNS[c][1]).alias(REPORT_COLUMNS[c][0]) for c in columns])
     return joined.unionByName(bare)

@@ -174,3 +174,15 @@ def test_levels_and_trend_thresholds(spark):
     got = [(r[0], r[1]) for r in df.select(level(df["d"]), trend(df["d"], F.lit("Overall"))).collect()]
     assert [g[0] for g in got] == ["red", "yellow", "yellow", "green", None, "green", "green"]
     assert [g[1] for g in got] == ["red", "red", "red", "red", None, "green", "red"]
+
+
+def test_empty_token_matches_every_empty_gateway_row_once(spark):
+    from paywatch.operators.attempts import with_reports
+
+    # Made-up ledger rows with an empty token and two made-up gateway rows
+    # carrying the empty token: each attempt pairs with both, once.
+    src = sources(spark, [txn(1, 7, 100, True, token=""), txn(2, 7, 100, True, token=""),
+                          txn(3, 7, 100, True, token="x")],
+                  [report_row("", "False"), report_row("", "True"), report_row("x", "False")])
+    pairs = with_reports(src.ledger, src.gateway).groupBy("OrderID").count().collect()
+    assert sorted((r[0], r[1]) for r in pairs) == [(1, 2), (2, 2), (3, 1)]
