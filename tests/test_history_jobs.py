@@ -47,3 +47,16 @@ def test_backfill_resumes_without_duplicates(spark, root):
         (dt.date(2024, 3, 1), dt.date(2024, 3, 2))]
     assert run_history_backfill(src, "2024-02-27", "2024-03-02", path) == []
     assert spark.read.parquet(path).count() == 20
+
+
+def test_exported_json_array_reads_back(spark, root):
+    from paywatch.sources.history import read_report_json_array
+    from paywatch.sources.tables import DAILY_REPORT_SCHEMA
+
+    src = PaymentSources.from_parquet(spark, f"{root}/sf0.001")
+    report = daily_funnel_report(src, "2024-03-14")
+    path = scratch_path(spark, "t_export") + ".json"
+    text = publish_daily_report(src, "2024-03-14", scratch_path(spark, "t_export_hist"))
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+    back = read_report_json_array(spark, path, DAILY_REPORT_SCHEMA)
+    assert sorted(rows_of(back), key=repr) == sorted(rows_of(report), key=repr)
