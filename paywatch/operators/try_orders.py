@@ -33,6 +33,7 @@ from paywatch.config import (
 )
 from paywatch.functions.columns import attempt_key, countable, flag, micros, try_stage
 from paywatch.operators.attempts import eligible, reconciled_attempts
+from paywatch.operators.joins import skew_safe_join
 
 
 def try_attempts(ledger: DataFrame, gateway: DataFrame, dedupe: bool = False,
@@ -208,12 +209,12 @@ def try_stage_rows(ledger: DataFrame, gateway: DataFrame, dedupe: bool = True,
     """Row-level TRY attempts of TRY orders with first_date,
     first_date_local, sub_type_final and is_followup.
 
-    Joins every attempt to its order's profile; the join is on OrderID, where
-    adaptive execution splits a skewed order across tasks.
+    Joins every attempt to its order's profile by OrderID; the rows of a very
+    busy order are salted across tasks (``operators.joins``).
     """
     rows = try_attempts(ledger, gateway, dedupe=dedupe, cfg=cfg)
     orders = try_order_profile(rows, cfg)
-    j = rows.join(orders, "OrderID")
+    j = skew_safe_join(rows, orders, "OrderID")
     key = attempt_key()
     modified = (
         (F.col("provider") == PAYPAL) & (F.col("TransactionType") == cfg.auth_type)

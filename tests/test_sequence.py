@@ -46,3 +46,13 @@ def test_sessions_match_pandas(spark):
     gap = p.groupby("OrderID")["TransactionTime"].diff()
     p["s"] = (gap.isna() | (gap > pd.Timedelta(minutes=30))).astype(int).groupby(p["OrderID"]).cumsum()
     assert list(got["session_no"]) == list(p["s"])
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from paywatch.operators.joins import skew_safe_join
+
+    df = _frame(spark)  # order 1 holds most rows, so it is salted
+    per_key = df.groupBy("OrderID").agg(F.max("v").alias("mx"))
+    got = sorted(tuple(r) for r in skew_safe_join(df, per_key, "OrderID").collect())
+    want = sorted(tuple(r) for r in df.join(per_key, "OrderID").collect())
+    assert got == want
