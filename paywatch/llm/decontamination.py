@@ -31,6 +31,8 @@ _BLOCK_BITS = 64 // _BLOCKS
 #: Bits of the bitmap for each shingle of the benchmark, and bits in all at most.
 _BITS_PER_SHINGLE = 64
 _MOST_BITS = 1 << 26
+#: A shingle h is marked if both of its bits are.
+_TWO_HASHES = ("h", "shiftright(h, 32)")
 #: A SimHash's counts: four fields of 15 bits in each of 16 integers, so items may have some 8,000 words.
 _PACKS = 16
 _FIELD = 15
@@ -95,7 +97,8 @@ def _bitmap(items: DataFrame) -> tuple[DataFrame, int]:
     """One row with an array of integers whose bits mark the benchmark's shingles, and its number of bits."""
     shingles = items.select(F.explode("item_shingles").alias("h"))
     bits = min(_MOST_BITS, 1 << max(6, (_BITS_PER_SHINGLE * shingles.count()).bit_length()))
-    marked = shingles.select(F.pmod("h", F.lit(bits)).alias("bit")).groupBy(F.shiftright("bit", 6).alias("id")).agg(
+    places = F.array(*(F.expr(f"pmod({h}, {bits}L)") for h in _TWO_HASHES))
+    marked = shingles.select(F.explode(places).alias("bit")).groupBy(F.shiftright("bit", 6).alias("id")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("marks")
     )
     all_words = items.sparkSession.range(bits // 64).join(marked, "id", "left").select("id", F.coalesce("marks", F.lit(0)).alias("marks"))
@@ -105,13 +108,20 @@ def _bitmap(items: DataFrame) -> tuple[DataFrame, int]:
 def _tiles(docs: DataFrame, items: DataFrame, longest: int, shortest: int) -> DataFrame:
     """Stretches of documents with enough shingles of the benchmark for its shortest item: `start`, and 2 * longest `shingles`."""
     bitmap, bits = _bitmap(items)
-    rows = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    rows = rows.select("doc_id", shingle_hashes("words").alias("all_shingles"), bitmap.scalar().alias("bitmap"))
-    is_marked = f"shiftright(get(b, cast(shiftright(pmod(h, {bits}L), 6) as int)), cast(pmod(h, 64L) as int)) & 1L"
+    is_marked = " AND ".join(
+        f"(shiftright(get(b, cast(shiftright(pmod({h}, {bits}L), 6) as int)), cast(pmod({h}, 64L) as int)) & 1L) = 1" for h in _TWO_HASHES
+    )
+    # Of a window with THRESHOLD of its shingles marked, every few ones have a marked one too: most texts end here.
+    step = max(k for k in range(1, shortest + 1) if shortest // k > (1 - THRESHOLD) * shortest or k == 1)
+    run = ", ".join(f"get(w, i + {k})" for k in range(SHINGLE_WORDS))
+    some = f"transform(sequence(0, greatest(size(w) - {SHINGLE_WORDS}, 0), {step}), i -> xxhash64({run}))"
+    rows = docs.select("doc_id", words_of(F.col("text")).alias("words"), bitmap.scalar().alias("bitmap"))
+    rows = rows.where(F.expr(bound("w", "words", bound("b", "bitmap", f"exists({some}, h -> {is_marked})"))))
+    rows = rows.select("doc_id", "bitmap", shingle_hashes("words").alias("all_shingles"))
     # The generated id also keeps the optimizer from working out the columns below it twice, once for a filter.
     rows = rows.select(
         F.monotonically_increasing_id().alias("document"), "doc_id", "all_shingles",
-        F.expr(bound("b", "bitmap", f"transform(all_shingles, h -> cast({is_marked} as int))")).alias("all_marked"),
+        F.expr(bound("b", "bitmap", f"transform(all_shingles, h -> if({is_marked}, 1, 0))")).alias("all_marked"),
     )
     # A window starts in the tile of its first marked shingle or, if it starts before that, in the tile before.
     places = "filter(transform(all_marked, (m, i) -> if(m = 1, i, -1)), i -> i >= 0)"

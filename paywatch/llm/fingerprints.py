@@ -29,7 +29,7 @@ RANGES_WITHOUT_ID = 1_000
 
 def words_of(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def bound(name: str, value: str, body: str) -> str:
