@@ -74,20 +74,24 @@ def flag(cond: Column) -> Column:
 
 
 def rate(n, d) -> Column:
-    """Percentage n / d * 100 rounded half up to two decimals; NULL when d is 0
-    or NULL.  The quotient is taken before the multiplication, in floating
-    point, as the published reports compute it."""
-    return F.round(F.try_divide(_col(n).cast("double"), _col(d).cast("double")) * F.lit(100.0), 2)
+    """Percentage 100 * n / d rounded half up to two decimals; NULL when d is 0
+    or NULL.  Multiplying first keeps exact ties exact: 23 of 160 is 14.38."""
+    return F.round(F.try_divide(F.lit(100.0) * _col(n).cast("double"), _col(d).cast("double")), 2)
+
+
+def wall_clock(value) -> Column:
+    """A zone-less timestamp from a date, datetime or text.  A plain datetime
+    literal would carry the session's time zone into comparisons."""
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
-_EPOCH = _dt.datetime(1970, 1, 1)
 _ID_OFFSET = Decimal(2 ** 63)
 _ID_SPAN = Decimal(10 ** 20)
 
 
 def micros(time="TransactionTime") -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), _col(time))
+    return F.timestamp_diff("MICROSECOND", wall_clock("1970-01-01 00:00:00"), _col(time))
 
 
 def attempt_key(time="TransactionTime", txn_id="txn_id") -> Column:

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paywatch.functions.columns import report_yesterday
 from paywatch.plans import diagnostics as diag
 from paywatch.plans import inspection as ins
 from paywatch.plans import monitoring as mon
 from paywatch.plans import reports as rep
+from paywatch.sources.history import scratch_path
 from paywatch.sources.tables import PaymentSources, read_table
 
 REPORT_DATE = "2024-03-14"
@@ -41,11 +43,25 @@ def try_deep_dive_report(spark: SparkSession, base: str, report_date=REPORT_DATE
 
 
 def report_backfill(spark: SparkSession, base: str, first=FIRST_DATE, last=LAST_DATE) -> DataFrame:
-    return rep.report_backfill(_src(spark, base), first, last).drop("sort_order")
+    return _history(spark, base, first, last, deep=False)
 
 
 def deep_dive_backfill(spark: SparkSession, base: str, first=FIRST_DATE, last=LAST_DATE) -> DataFrame:
-    return rep.deep_dive_backfill(_src(spark, base), first, last).drop("sort_order")
+    return _history(spark, base, first, last, deep=True)
+
+
+def _history(spark: SparkSession, base: str, first, last, deep: bool) -> DataFrame:
+    """Write the reports of first..last into a history table and read it back."""
+    path = scratch_path(spark, "report_history")
+    rep.run_history_backfill(_src(spark, base), first, last, path, deep=deep)
+    history = spark.read.parquet(path)
+    return history.select("report_date", *[c for c in history.columns if c != "report_date"])
+
+
+def scheduled_daily_report(spark: SparkSession, base: str, history_path: str) -> str:
+    """The scheduled run: publish the report of yesterday in the report zone
+    into the history at ``history_path`` and return it as a JSON array."""
+    return rep.publish_daily_report(_src(spark, base), report_yesterday(), history_path)
 
 
 def daily_funnel_timeline(spark: SparkSession, base: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from paywatch.config import (
     CAPTURE_FULL, CAPTURE_POST_PURCHASE, DEFAULT_CONFIG, PAYPAL, FunnelConfig,
 )
-from paywatch.functions.columns import attempt_key, countable
+from paywatch.functions.columns import attempt_key, countable, wall_clock
 from paywatch.operators.attempts import classify, eligible, distinct_attempts, with_reports
 from paywatch.operators.periods import ALWAYS, as_date
 
@@ -86,9 +86,8 @@ def classified_receipts(ledger: DataFrame, gateway: DataFrame, order_sites: Data
         rec = eligible(ledger, "buy_sub", cfg)
     if bounds is not None:
         lo, hi = bounds
-        rec = rec.filter((F.col("TransactionTime") >= F.lit(_dt.datetime.combine(lo, _dt.time())))
-                         & (F.col("TransactionTime") < F.lit(_dt.datetime.combine(hi + _dt.timedelta(days=1),
-                                                                                  _dt.time()))))
+        rec = rec.filter((F.col("TransactionTime") >= wall_clock(lo))
+                         & (F.col("TransactionTime") < wall_clock(hi + _dt.timedelta(days=1))))
     if reconciled is None:
         if dedupe:
             rec = distinct_attempts(rec)

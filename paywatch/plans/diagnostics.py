@@ -249,7 +249,7 @@ def amount_quantiles(ledger: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> D
     q = F.percentile_approx(F.col("Sum").cast("double"), [0.1, 0.5, 0.9], 10000)
     return (rows.groupBy(F.trunc(F.to_date("TransactionTime"), "month").alias("month"), "TransactionType",
                          payment_method().alias("pmt_method"))
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"), F.avg("Sum").cast("double").alias("mean"))
+            .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"), (F.sum("Sum").cast("double") / F.count("Sum")).alias("mean"))
             .select("month", "TransactionType", "pmt_method", "n", F.col("_q")[0].alias("p10"),
                     F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"), "mean"))
 
@@ -393,31 +393,32 @@ def audit_order_sample(src: PaymentSources, seed: int = 1, n: int = 50, cfg: Fun
             .select("kind", "pmt_method", "position", "OrderID"))
 
 
-def fraud_message_topics(gateway: DataFrame, top_terms: int = 5) -> DataFrame:
+def fraud_message_topics(gateway: DataFrame, least_share: float = 0.01, least_lift: float = 2.0) -> DataFrame:
     """Recurring themes of fraud and risk decline messages.
 
-    A message's theme is its head (the text before the first ';'),
-    lower-cased with numbers masked, so 'Declined by risk review; fraud score
-    93; detail: ...' and its variants fall together.  Per theme: reports,
-    distinct messages and tokens, first and last report time, and the most
-    frequent words of the message tails (the rule details).
+    A message's theme is the set of its telling words, from anywhere in its
+    text: words that at least ``least_share`` of the fraud and risk reports
+    use, and that are ``least_lift`` times as frequent there as in other
+    messages.  So wordings that differ in case, order or filler fall together.
+    Per theme: reports, distinct messages and tokens, first and last report.
     """
-    msg = F.lower(F.trim(F.col("Message")))
-    risky = gateway.filter(msg.rlike("fraud|risk"))
-    masked = F.regexp_replace(msg, r"[0-9]+", "#")
-    head = F.trim(F.regexp_extract(masked, r"^([^;]*)", 1))
-    tail = F.regexp_replace(masked, r"^[^;]*", "")
-    themed = risky.select(head.alias("theme"), tail.alias("_tail"), "Message", "token", "CreatedAt")
-    stats = themed.groupBy("theme").agg(
+    message = F.lower(F.col("Message"))
+    texts = gateway.filter(F.col("Message").isNotNull()).groupBy("Message").agg(
+        F.count(F.lit(1)).alias("n"), F.first(message.rlike("fraud|risk")).alias("risky"))
+    terms = texts.select("Message", "n", "risky", F.explode(F.array_distinct(F.split(F.lower("Message"), r"[^\p{L}]+"))).alias("term"))
+    all_risky, all_other = texts.agg(F.sum(F.when(F.col("risky"), F.col("n"))),
+                                     F.sum(F.when(~F.col("risky"), F.col("n")))).first()
+    use = terms.filter(F.length("term") > 2).groupBy("term").agg(
+        F.sum(F.when(F.col("risky"), F.col("n")).otherwise(0)).alias("in_risky"),
+        F.sum(F.when(~F.col("risky"), F.col("n")).otherwise(0)).alias("in_other"))
+    risky_share = F.col("in_risky") / (all_risky or 1)
+    other_share = F.col("in_other") / (all_other or 1)
+    telling = use.filter(
+        (risky_share >= least_share) & (risky_share >= least_lift * other_share)).select("term")
+    themes = terms.filter("risky").join(telling, "term").groupBy("Message").agg(
+        F.array_join(F.array_sort(F.collect_set("term")), " ").alias("theme"))
+    reports = gateway.join(texts.filter("risky").select("Message"), "Message").join(themes, "Message", "left")
+    return reports.groupBy(F.coalesce("theme", F.lit("other")).alias("theme")).agg(
         F.count(F.lit(1)).alias("reports"), F.count_distinct("Message").alias("distinct_messages"),
         F.count_distinct("token").alias("tokens"), F.min("CreatedAt").alias("first_seen"),
         F.max("CreatedAt").alias("last_seen"))
-    words = (themed.select("theme", F.explode(F.split("_tail", r"[^a-z#]+")).alias("term"))
-             .filter((F.length("term") > 2) & ~F.col("term").isin("detail", "score"))
-             .groupBy("theme", "term").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("theme").orderBy(F.col("n").desc(), F.col("term"))
-    top = (words.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_terms)
-           .groupBy("theme").agg(F.array_sort(F.collect_list(F.struct("_r", "term"))).alias("_t"))
-           .select("theme", F.col("_t.term").alias("top_terms")))
-    return stats.join(top, "theme", "left").withColumn(
-        "top_terms", F.coalesce("top_terms", F.array().cast("array<string>")))

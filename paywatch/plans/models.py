@@ -26,7 +26,7 @@ from paywatch.config import AUTH_MODIFIED, DEFAULT_CONFIG, FunnelConfig
 from paywatch.operators.attempts import eligible, with_reports
 from paywatch.operators.sequence import running_before
 from paywatch.operators.try_orders import try_order_method_flags, try_stage_rows
-from paywatch.functions.columns import payment_method
+from paywatch.functions.columns import payment_method, wall_clock
 from paywatch.sources.tables import PaymentSources
 
 SCORE_FROM = _dt.date(2024, 3, 1)
@@ -52,7 +52,7 @@ def first_report_outcome(src: PaymentSources, cfg: FunnelConfig = DEFAULT_CONFIG
     r = with_reports(auths, src.gateway, ("Succeeded", "CreatedAt"))
     first = r.groupBy("txn_id", "OrderID", "TransactionTime", "Sum", "EcType", "IsSuccessful").agg(
         F.min_by("gw_succeeded", F.coalesce(F.col("report_created_at"),
-                                            F.lit(_dt.datetime(9999, 1, 1)))).alias("gw"))
+                                            wall_clock("9999-01-01"))).alias("gw"))
     outcome = (F.when(F.col("gw") == "True", F.lit(True)).when(F.col("gw") == "False", F.lit(False))
                .otherwise(F.col("IsSuccessful")))
     return first.withColumn("outcome", outcome).drop("gw", "IsSuccessful")
@@ -66,19 +66,19 @@ def auth_success_model(src: PaymentSources, score_from=SCORE_FROM, cfg: FunnelCo
     t = F.col("TransactionTime")
     position = F.col("position") + 1
     earlier_failed = F.coalesce("earlier_failed", F.lit(0))
-    # Retries behave differently after a failure than after a success, so
-    # the retry position and the earlier failure enter as one category.
-    stage = F.concat(F.least(position, F.lit(4)).cast("string"), F.lit("_"), earlier_failed.cast("string"))
     feats = seq.filter(F.col("outcome").isNotNull()).select(
-        "txn_id", payment_method().alias("method"), stage.alias("stage"),
+        "txn_id", payment_method().alias("method"),
         F.log1p(F.col("Sum").cast("double")).alias("log_amount"),
         F.log(position.cast("double")).alias("log_position"),
         earlier_failed.cast("double").alias("earlier_failed"),
+        # Retries behave differently after a failure than after a success.
+        (F.log(position.cast("double")) * earlier_failed).alias("log_position_after_failure"),
         F.hour(t).cast("string").alias("hour"), F.dayofweek(t).cast("string").alias("weekday"),
         F.col("outcome").cast("double").alias("label"), F.to_date(t).alias("txn_date"))
     cut = F.lit(score_from).cast("date")
     return _fit_and_score(feats.filter(F.col("txn_date") < cut), feats.filter(F.col("txn_date") >= cut),
-                          ["method", "stage", "hour", "weekday"], ["log_amount", "log_position", "earlier_failed"],
+                          ["method", "hour", "weekday"],
+                          ["log_amount", "log_position", "earlier_failed", "log_position_after_failure"],
                           "label", "p_success", "txn_id")
 
 
@@ -97,7 +97,7 @@ def order_outcome_model(src: PaymentSources, score_from=SCORE_FROM, score_until=
     feats = per_order.join(labels, "OrderID").select(
         "OrderID", "first_date", "label", F.col("_first.pmt_method").alias("method"),
         F.coalesce(F.log1p(F.col("_first.Sum").cast("double")), F.lit(0.0)).alias("log_amount"),
-        F.least(F.col("n_auth"), F.lit(10)).cast("double").alias("n_auth"),
+        F.log("n_auth").alias("n_auth"),
         F.coalesce("any_failed", F.lit(0)).cast("double").alias("any_failed"),
         F.coalesce("any_modified", F.lit(0)).cast("double").alias("any_modified"),
         F.hour(t).cast("string").alias("hour"), F.dayofweek(t).cast("string").alias("weekday"))

@@ -8,7 +8,6 @@ the last seven days per funnel and rate and colours the difference.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,15 +173,14 @@ def upsert_delivered_reports(reports: DataFrame, history_path: str) -> DataFrame
     ``history_path`` (partitioned by report_date): per (report_date, Period)
     the latest delivery, old or new, wins; dates not delivered now are left
     alone.  Returns the rows quarantined for unknown labels."""
-    from paywatch.sources.history import overwrite_partitions
+    from paywatch.sources.history import overwrite_partitions, read_if_exists
 
     spark = reports.sparkSession
     fresh = report_history_load(reports)
-    try:
-        existing = spark.read.schema(REPORT_SCHEMA).parquet(history_path).join(
-            fresh.select("report_date").distinct(), "report_date", "left_semi")
-        merged = report_history_load(existing.unionByName(fresh))
-    except AnalysisException:
-        merged = fresh
+    merged = fresh
+    existing = read_if_exists(spark, history_path, REPORT_SCHEMA)
+    if existing is not None:
+        touched = existing.join(fresh.select("report_date").distinct(), "report_date", "left_semi")
+        merged = report_history_load(touched.unionByName(fresh))
     overwrite_partitions(merged.checkpoint(eager=True), history_path, "report_date")
     return quarantined_rows(reports)

@@ -199,4 +199,5 @@ def publish_daily_report(src: PaymentSources, report_date, history_path: str,
     report = daily_funnel_report(src, report_date, cfg)
     dated = report.select(F.lit(as_date(report_date)).alias("report_date"), "*")
     write_report_history(dated, history_path)
-    return export_report_rows(report)
+    written = dated.sparkSession.read.parquet(history_path).filter(F.col("report_date") == F.lit(as_date(report_date)))
+    return export_report_rows(written.select(*report.columns))

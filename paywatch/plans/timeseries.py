@@ -117,8 +117,8 @@ def daily_rate_forecast(timeline: DataFrame, horizon_days: int = 7, lookback_day
                                                        F.date_add("last_day", horizon_days))).alias("day"))
     out = (future.join(level, SERIES).join(resid, SERIES, "left").withColumn("_wd", F.dayofweek("day"))
            .join(dev, SERIES + ["_wd"], "left"))
-    forecast = F.least(F.greatest(F.col("level") + F.coalesce("weekday_effect", F.lit(0.0)), F.lit(0.0)),
-                       F.lit(100.0))
+    # Rates are never negative, but a method's rate may exceed 100.
+    forecast = F.greatest(F.col("level") + F.coalesce("weekday_effect", F.lit(0.0)), F.lit(0.0))
     spread = 2 * F.coalesce(F.col("resid_sd"), F.lit(0.0))
     return out.select("day", *SERIES, F.round(forecast, 2).alias("forecast"),
                       F.round(F.greatest(forecast - spread, F.lit(0.0)), 2).alias("lower"),

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paywatch.config import STANDARD_PERIODS
 from paywatch.sources.tables import REPORT_SCHEMA
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -32,6 +33,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write.  Any
+    other failure to read it is raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the
     partitions present in ``df``."""
@@ -65,7 +78,9 @@ def export_report_rows(report: DataFrame) -> str:
     """The four rows of one daily report as a JSON array of objects keyed by
     column name (the exchange format of the delivery step).  The report is
     four rows, so collecting it is bounded."""
-    rows = report.limit(100).collect()
+    rows = report.take(len(STANDARD_PERIODS) + 1)
+    if len(rows) > len(STANDARD_PERIODS):
+        raise ValueError("not one daily report: it has more rows than periods")
     return json.dumps([r.asDict() for r in rows], default=str)
 
 
@@ -77,8 +92,7 @@ def write_report_history(history: DataFrame, path: str) -> None:
 
 def finished_dates(spark: SparkSession, path: str) -> set[_dt.date]:
     """Report dates already present in a history table (empty if none)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    df = read_if_exists(spark, path)
+    if df is None:
         return set()
     return {r[0] for r in df.select("report_date").distinct().collect()}

@@ -1,8 +1,9 @@
 """Restartable incremental loads into Parquet tables.
 
 Both loads consume their source in time-ordered batches, merge each batch
-into a target table by key, and record progress (the upper bound of the last
-committed batch) in a small progress table.  A batch is merged by rewriting
+into a target table by key, and record progress (the start of the last
+committed batch) in a small progress table.  The next run reads that batch again, since
+rows may have reached its hour, day or month after it was read.  A batch is merged by rewriting
 only the target partitions it touches; the merged rows are checkpointed to
 the shared checkpoint folder first, so the rewrite never reads files it is
 replacing.  Re-running a batch after a stop yields the same rows, so a
@@ -13,42 +14,32 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
-from paywatch.sources.history import overwrite_partitions
+from paywatch.functions.columns import wall_clock
+from paywatch.sources.history import overwrite_partitions, read_if_exists
 from paywatch.sources.tables import GATEWAY_SCHEMA, LEDGER_SCHEMA
 
 PROGRESS_SCHEMA = StructType([StructField("committed_until", TimestampNTZType())])
 
 
 def read_progress(spark: SparkSession, path: str):
-    """Upper bound of the last committed batch, or None before the first."""
-    try:
-        row = spark.read.schema(PROGRESS_SCHEMA).parquet(path).agg(F.max("committed_until")).first()
-    except AnalysisException:
-        return None
-    return row[0] if row else None
+    """Start of the last committed batch, or None before the first."""
+    progress = read_if_exists(spark, path, PROGRESS_SCHEMA)
+    return None if progress is None else progress.agg(F.max("committed_until")).first()[0]
 
 
 def write_progress(spark: SparkSession, path: str, until) -> None:
     spark.createDataFrame([(until,)], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType):
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def batch_bounds(df: DataFrame, ts: str, unit: str, after) -> list:
     """Start of each ``unit`` bucket of ``ts`` holding rows at or after
     ``after``; one value per bucket, so the list is bounded by the time span."""
-    rows = df if after is None else df.filter(F.col(ts) >= F.lit(after))
-    buckets = rows.select(F.date_trunc(unit, F.col(ts)).alias("b")).distinct().orderBy("b").collect()
+    rows = df if after is None else df.filter(F.col(ts) >= wall_clock(after))
+    buckets = rows.select(F.date_trunc(unit, F.col(ts)).cast("timestamp_ntz").alias("b")).distinct().orderBy("b").collect()
     return [r[0] for r in buckets]
 
 
@@ -71,27 +62,24 @@ def ledger_incremental_load(ledger: DataFrame, target: str, progress: str, unit:
                             max_batches: int | None = None) -> int:
     """Merge ledger rows into ``target`` (one row per txn_id, partitioned by
     transaction date) batch by batch in LoadedAt order.  Returns the number
-    of batches committed in this call."""
+    of new batches committed in this call."""
     spark = ledger.sparkSession
     done = 0
     after = read_progress(spark, progress)
     for b in batch_bounds(ledger, "LoadedAt", unit, after):
         if max_batches is not None and done >= max_batches:
             break
-        end = _next_bound(b, unit)
-        lo = b if after is None else max(b, after)
-        batch = (ledger.filter((F.col("LoadedAt") >= F.lit(lo)) & (F.col("LoadedAt") < F.lit(end)))
+        batch = (ledger.filter((F.col("LoadedAt") >= wall_clock(b)) & (F.col("LoadedAt") < wall_clock(_next_bound(b, unit))))
                  .withColumn("txn_date", F.to_date("TransactionTime")))
         dates = [r[0] for r in batch.select("txn_date").distinct().collect()]
-        existing = _read_or_none(spark, target, LEDGER_TARGET_SCHEMA)
+        existing = read_if_exists(spark, target, LEDGER_TARGET_SCHEMA)
         merged = batch
         if existing is not None and dates:
             merged = existing.filter(F.col("txn_date").isin(dates)).unionByName(batch)
         merged = merged.dropDuplicates(["txn_id"]).checkpoint(eager=True)
         overwrite_partitions(merged, target, "txn_date")
-        write_progress(spark, progress, end)
-        after = end
-        done += 1
+        write_progress(spark, progress, b)
+        done += b != after  # reading the last batch again is no new one
     return done
 
 
@@ -115,40 +103,25 @@ def current_reports(reports: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_rank") == 1).select(*cols, F.col("_count").cast("long").alias("report_count"))
 
 
-TOKEN_BUCKETS = 64
-
-
 def gateway_current_load(gateway: DataFrame, target: str, progress: str, unit: str = "day",
-                         buckets: int = TOKEN_BUCKETS, max_batches: int | None = None) -> int:
-    """Upsert gateway reports into the current-report table at ``target``,
-    batch by batch in CreatedAt order.  The table is partitioned by a token
-    hash bucket so a batch rewrites only the buckets its tokens fall in."""
-    from pyspark.sql.types import IntegerType, LongType
-
+                         max_batches: int | None = None) -> int:
+    """Add gateway reports to the table at ``target``, batch by batch in
+    CreatedAt order.  Each batch is its own partition with one row per token,
+    so a batch writes only itself, and writing it again replaces it.  Readers
+    take the latest row per token (``read_gateway_current``)."""
     spark = gateway.sparkSession
     done = 0
     after = read_progress(spark, progress)
-    schema = StructType(GATEWAY_SCHEMA.fields + [StructField("report_count", LongType()),
-                                                 StructField("token_bucket", IntegerType())])
-    bucket = F.pmod(F.xxhash64("token"), F.lit(buckets)).cast("int")
     for b in batch_bounds(gateway, "CreatedAt", unit, after):
         if max_batches is not None and done >= max_batches:
             break
-        end = _next_bound(b, unit)
-        lo = b if after is None else max(b, after)
-        batch = (gateway.filter((F.col("CreatedAt") >= F.lit(lo)) & (F.col("CreatedAt") < F.lit(end))).withColumn("report_count", F.lit(1).cast("long")))
-        touched = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
-        existing = _read_or_none(spark, target, schema)
-        candidates = batch.withColumn("token_bucket", bucket)
-        if existing is not None and touched:
-            candidates = existing.filter(F.col("token_bucket").isin(touched)).unionByName(candidates)
-        merged = current_reports(candidates).withColumn("token_bucket", bucket).checkpoint(eager=True)
-        overwrite_partitions(merged, target, "token_bucket")
-        write_progress(spark, progress, end)
-        after = end
-        done += 1
+        batch = gateway.filter((F.col("CreatedAt") >= wall_clock(b)) & (F.col("CreatedAt") < wall_clock(_next_bound(b, unit))))
+        overwrite_partitions(current_reports(batch).withColumn("batch", F.lit(f"{b:%Y-%m-%dT%H}")), target, "batch")
+        write_progress(spark, progress, b)
+        done += b != after  # reading the last batch again is no new one
     return done
 
 
 def read_gateway_current(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*[f.name for f in GATEWAY_SCHEMA.fields], "report_count")
+    """One row per token: its latest report and the number of its reports."""
+    return current_reports(spark.read.parquet(target).drop("batch"))

@@ -135,7 +135,7 @@ class PaymentSources:
     def as_loaded(self, cutoff) -> "PaymentSources":
         """The sources as they stood at ``cutoff``: ledger rows loaded and
         gateway reports created by then; the order tables whole."""
-        ts = F.lit(cutoff).cast(TimestampNTZType())
+        ts = F.lit(str(cutoff)).cast("timestamp_ntz")
         return PaymentSources(
             ledger=self.ledger.filter(F.col("LoadedAt") <= ts),
             gateway=self.gateway.filter(F.col("CreatedAt") <= ts),
