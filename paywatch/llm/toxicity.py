@@ -43,6 +43,8 @@ REPEATS = 3
 REMEMBERED = 400_000
 
 _WORD = re.compile(r"\w+")
+#: zstandard finds no match that starts in a dictionary's last bytes, so these must not be a word's.
+_END = b"\n" * 32
 
 
 def _window(word: str) -> str:
@@ -65,7 +67,7 @@ def _telling_words(own: Counter[str], n_own: int, other: Counter[str], n_other:
         if n >= max(FEWEST_CONTEXTS, LEAST_CONTEXTS * n_own) and ratio >= LEAST_RATIO:
             weight[word] = n * math.log(ratio)
     chosen = sorted(weight, key=lambda word: (weight[word], word))[-DICTIONARY_WORDS:]
-    return " ".join(map(_window, chosen)).encode()
+    return " ".join(map(_window, chosen)).encode() + _END
 
 
 class CompressionJudge:
