@@ -29,6 +29,8 @@ _CHOICES = PASSAGE - _GRAM + 1
 _BASE = 0x9E3779B97F4A7C15
 #: Stretches whose suffixes are sorted together, at least (whole anchors).
 _TOGETHER = 500
+#: Suffixes of a common anchor that a task holds at once, about.
+SORTED_TOGETHER = 200_000
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -60,15 +62,28 @@ def anchored_stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return anchors.view(np.int64), first, np.diff(np.append(first, windows))
 
 
-def repeated_windows(stretches: list[bytes]) -> list[np.ndarray]:
-    """For each stretch, which of its windows also start elsewhere in the stretches."""
-    marks = [np.zeros(len(s) - PASSAGE + 1, dtype=bool) for s in stretches]
-    suffixes = [(s[at : at + PASSAGE], i, at) for i, s in enumerate(stretches) for at in range(len(s) - PASSAGE + 1)]
-    suffixes.sort(key=lambda suffix: suffix[0])
-    for (one, i, at), (other, j, then) in zip(suffixes, suffixes[1:]):
-        if one == other:
-            marks[i][at] = marks[j][then] = True
-    return marks
+def repeated_windows(stretches: list[bytes], occurrences: list[int], most: int = SORTED_TOGETHER) -> list[np.ndarray]:
+    """For each distinct stretch, which of its windows also start elsewhere, the stretch's other occurrences included.
+
+    Suffixes are sorted in parts by a hash of their first PASSAGE bytes, so that equal ones are in the same part and at
+    most about `most` are held at once.
+    """
+    sizes = np.array([len(stretch) - PASSAGE + 1 for stretch in stretches])
+    owner, ends = np.repeat(np.arange(len(stretches)), sizes), np.cumsum(sizes)
+    start = np.arange(len(owner)) - np.repeat(ends - sizes, sizes)
+    repeated = np.repeat(np.array(occurrences) > 1, sizes)
+    parts = len(owner) // most + 1
+
+    def window(k: int) -> bytes:
+        return stretches[owner[k]][start[k] : start[k] + PASSAGE]
+
+    part = np.fromiter((hash(window(k)) % parts for k in range(len(owner))), np.int64, len(owner)) if parts > 1 else np.zeros(len(owner))
+    for chosen in range(parts):
+        suffixes = sorted((window(k), k) for k in np.flatnonzero(part == chosen).tolist())
+        for (one, i), (other, j) in zip(suffixes, suffixes[1:]):
+            if one == other:
+                repeated[i] = repeated[j] = True
+    return np.split(repeated, ends[:-1])
 
 
 def _text_key(text: Column) -> Column:
@@ -105,24 +120,28 @@ def _covered(stretches: DataFrame) -> DataFrame:
     """start and end of covered bytes, from stretches that come sorted by anchor."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: list[tuple] = []
+        waiting: dict[bytes, list[tuple[bytes, int]]] = {}
+        last = None
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                if len(waiting) >= _TOGETHER and waiting[-1][1] != row.anchor:
+            for key, anchor, first, stretch in batch.itertuples(index=False):
+                if len(waiting) >= _TOGETHER and anchor != last:
                     yield _runs(waiting)
-                    waiting = []
-                waiting.append(tuple(row))
+                    waiting = {}
+                waiting.setdefault(stretch, []).append((key, first))
+                last = anchor
         if waiting:
             yield _runs(waiting)
 
     return stretches.mapInPandas(scan, "text_key binary, start long, end long")
 
 
-def _runs(rows: list[tuple]) -> pd.DataFrame:
+def _runs(places: dict[bytes, list[tuple[bytes, int]]]) -> pd.DataFrame:
+    """Covered bytes at every place of every distinct stretch."""
     found = []
-    for (key, _, first, _), marks in zip(rows, repeated_windows([row[3] for row in rows])):
+    for at, marks in zip(places.values(), repeated_windows(list(places), [len(at) for at in places.values()])):
         edges = np.flatnonzero(np.diff(np.concatenate([[0], marks.view(np.int8), [0]])))
-        found += [(key, first + a, first + b - 1 + PASSAGE) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
+        runs = list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+        found += [(key, first + a, first + b - 1 + PASSAGE) for key, first in at for a, b in runs]
     return pd.DataFrame(found, columns=["text_key", "start", "end"])
 
 

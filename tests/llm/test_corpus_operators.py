@@ -94,6 +94,15 @@ def test_repeated_passages_equal_brute_force(spark):
         assert rows[i].n_spans == sum(k - 1 not in gone for k in gone)
 
 
+def test_suffixes_sorted_in_parts_give_the_same_repeats():
+    shared = prose(5, 90).encode()
+    stretches = [b"a" + shared, b"b" + shared + b"c", prose(6, 99).encode(), b"z" * 450]
+    whole = repeated_passages.repeated_windows(stretches, [1, 1, 2, 1])
+    parts = repeated_passages.repeated_windows(stretches, [1, 1, 2, 1], most=20)
+    assert [x.tolist() for x in whole] == [x.tolist() for x in parts]
+    assert whole[2].all() and whole[3].all() and not whole[0][0] and whole[0][1:].all()
+
+
 def test_toxicity_on_held_out_documents(spark):
     rude = ["zounds", "knave", "blackguard"]
     texts = [prose(i, 60) + (f" {rude[i % 3]} {prose(-i, 5)} {rude[i % 2]}" if i % 4 == 0 else "") for i in range(400)]
