@@ -6,9 +6,9 @@ cut into RADIUS + 1 blocks, one of which must be equal. Candidates are verified
 shingles, weighted by how often each occurs.
 
 Only built-in SQL expressions run. Two things keep the work in proportion to the leaks. First, a window of similarity
-THRESHOLD shares at least that part of its shingles with an item, so windows with fewer shingles of the benchmark are
-passed over without loss; a bitmap of bounded size answers that (a false hit costs time, never a result). Second, the
-64 bit counts of a SimHash are packed into 16 integers whose running sums give any window's counts by subtraction.
+THRESHOLD shares at least LEAST_SHARED of its shingles with an item of its length, so windows with fewer shingles of
+such items are passed over without loss; a bitmap of bounded size answers that (a false hit costs time, never a
+result). Second, the 64 bit counts of a SimHash are packed into 16 integers whose running sums give any window's counts by subtraction.
 
 Defined results: NULL and empty texts match nothing, nor do items of fewer than five words; a repeated document gives
 repeated matches; of several windows matching one item, the most similar (then first) is reported. Only doc_id and
@@ -24,6 +24,8 @@ from paywatch.llm.fingerprints import bound, words_of
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
+#: Two lists of n shingles have similarity THRESHOLD if they share this part of n (less a margin for rounding).
+LEAST_SHARED = 2 * THRESHOLD / (1 + THRESHOLD) - 1e-9
 #: Fingerprints of similarity 0.8 differ in 10 of 64 bits on average; a window and its neighbours rarely all exceed 15.
 RADIUS = 15
 _BLOCKS = RADIUS + 1
@@ -31,8 +33,6 @@ _BLOCK_BITS = 64 // _BLOCKS
 #: Bits of the bitmap for each shingle of the benchmark, and bits in all at most.
 _BITS_PER_SHINGLE = 64
 _MOST_BITS = 1 << 26
-#: A shingle h is marked if both of its bits are.
-_TWO_HASHES = ("h", "shiftright(h, 32)")
 #: A SimHash's counts: four fields of 15 bits in each of 16 integers, so items may have some 8,000 words.
 _PACKS = 16
 _FIELD = 15
@@ -93,26 +93,37 @@ def _items(benchmark: DataFrame) -> DataFrame:
     )
 
 
+def _places(h: str, bits: int) -> list[str]:
+    """SQL for the two bits that mark h."""
+    return [f"pmod({h}, {bits}L)", f"pmod(shiftright({h}, 32), {bits}L)"]
+
+
+def _is_marked(h: str, bits: int) -> str:
+    """SQL for whether both bits of h are set in the bitmap b."""
+    return " AND ".join(f"(shiftright(get(b, cast({bit} div 64 as int)), cast({bit} & 63 as int)) & 1L) = 1" for bit in _places(h, bits))
+
+
 def _bitmap(items: DataFrame) -> tuple[DataFrame, int]:
-    """One row with an array of integers whose bits mark the benchmark's shingles, and its number of bits."""
-    shingles = items.select(F.explode("item_shingles").alias("h"))
-    bits = min(_MOST_BITS, 1 << max(6, (_BITS_PER_SHINGLE * shingles.count()).bit_length()))
-    places = F.array(*(F.expr(f"pmod({h}, {bits}L)") for h in _TWO_HASHES))
-    marked = shingles.select(F.explode(places).alias("bit")).groupBy(F.shiftright("bit", 6).alias("id")).agg(
+    """One row with an array of integers whose bits mark the benchmark's shingles, and its number of bits.
+
+    Each shingle is marked by itself and together with the size of its item.
+    """
+    shingles = items.select("size", F.explode("item_shingles").alias("shingle"))
+    bits = min(_MOST_BITS, 1 << max(6, (2 * _BITS_PER_SHINGLE * shingles.count()).bit_length()))
+    marks = shingles.select(F.explode(F.array("shingle", F.xxhash64("shingle", "size"))).alias("h"))
+    places = F.array(*map(F.expr, _places("h", bits)))
+    marked = marks.select(F.explode(places).alias("bit")).groupBy(F.shiftright("bit", 6).alias("id")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("marks")
     )
     all_words = items.sparkSession.range(bits // 64).join(marked, "id", "left").select("id", F.coalesce("marks", F.lit(0)).alias("marks"))
     return all_words.agg(F.sort_array(F.collect_list(F.struct("id", "marks"))).getField("marks").alias("bitmap")), bits
 
 
-def _tiles(docs: DataFrame, items: DataFrame, longest: int, shortest: int) -> DataFrame:
+def _tiles(docs: DataFrame, bitmap: DataFrame, bits: int, longest: int, shortest: int) -> DataFrame:
     """Stretches of documents with enough shingles of the benchmark for its shortest item: `start`, and 2 * longest `shingles`."""
-    bitmap, bits = _bitmap(items)
-    is_marked = " AND ".join(
-        f"(shiftright(get(b, cast(shiftright(pmod({h}, {bits}L), 6) as int)), cast(pmod({h}, 64L) as int)) & 1L) = 1" for h in _TWO_HASHES
-    )
-    # Of a window with THRESHOLD of its shingles marked, every few ones have a marked one too: most texts end here.
-    step = max(k for k in range(1, shortest + 1) if shortest // k > (1 - THRESHOLD) * shortest or k == 1)
+    is_marked = _is_marked("h", bits)
+    # Of a window with LEAST_SHARED of its shingles marked, every few ones have a marked one too: most texts end here.
+    step = max(k for k in range(1, shortest + 1) if shortest // k > (1 - LEAST_SHARED) * shortest or k == 1)
     run = ", ".join(f"get(w, i + {k})" for k in range(SHINGLE_WORDS))
     some = f"transform(sequence(0, greatest(size(w) - {SHINGLE_WORDS}, 0), {step}), i -> xxhash64({run}))"
     rows = docs.select("doc_id", words_of(F.col("text")).alias("words"), bitmap.scalar().alias("bitmap"))
@@ -129,7 +140,7 @@ def _tiles(docs: DataFrame, items: DataFrame, longest: int, shortest: int) -> Da
     stretch = [F.expr(f"slice({name}, cast(tile * {longest} + 1 as int), {2 * longest})") for name in ("all_shingles", "all_marked")]
     return rows.withColumn("tile", F.explode(F.expr(tiles))).select(
         "document", "doc_id", (F.col("tile") * longest).alias("start"), stretch[0].alias("shingles"), stretch[1].alias("marked")
-    ).where(F.expr(f"aggregate(marked, 0, (n, m) -> n + m) >= {THRESHOLD * shortest}"))
+    ).where(F.expr(f"aggregate(marked, 0, (n, m) -> n + m) >= {LEAST_SHARED * shortest}"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -137,15 +148,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = _items(benchmark)
     sizes = [row["size"] for row in items.select("size").distinct().collect()]
     longest, shortest = max(sizes, default=1), min(sizes, default=1)
-    tiles = _tiles(docs, items, longest, shortest).select(
-        "*", _running_counts("shingles").alias("counts"),
-        F.expr("aggregate(marked, array(0), (sums, m) -> array_append(sums, element_at(sums, -1) + m))").alias("hits"),
-    )
+    bitmap, bits = _bitmap(items)
+    tiles = _tiles(docs, bitmap, bits, longest, shortest).withColumn("counts", _running_counts("shingles"))
     sized = F.explode(F.lit(sorted(sizes)) if sizes else F.array().cast("array<int>"))
-    enough = f"i + size <= size(marked) AND get(n, i + size) - get(n, i) >= {THRESHOLD}D * size"
+    of_size = f"transform(shingles, (h, i) -> if(get(marked, i) = 1 AND {_is_marked('xxhash64(h, size)', bits)}, 1, 0))"
+    tiles = tiles.select("*", sized.alias("size"), bitmap.scalar().alias("bitmap")).select(
+        "document", "doc_id", "start", "size", "shingles", "counts", F.expr(bound("b", "bitmap", of_size)).alias("marked")
+    ).where(F.expr(f"aggregate(marked, 0, (n, m) -> n + m) >= {LEAST_SHARED}D * size"))
+    tiles = tiles.withColumn("hits", F.expr("aggregate(marked, array(0), (sums, m) -> array_append(sums, element_at(sums, -1) + m))"))
+    enough = f"i + size <= size(marked) AND get(n, i + size) - get(n, i) >= {LEAST_SHARED}D * size"
     starts = bound("n", "hits", f"filter(sequence(0, {longest - 1}), i -> {enough})")
     placed = f"transform({starts}, at -> struct(at, {_fingerprint('at', 'at + size', 'size')} AS fingerprint))"
-    windows = tiles.withColumn("size", sized).select("document", "doc_id", "start", "size", "shingles", F.expr(f"inline_outer({placed})"))
+    windows = tiles.select("document", "doc_id", "start", "size", "shingles", F.expr(f"inline({placed})"))
     windows = windows.withColumn("window", F.expr("slice(shingles, at + 1, size)")).drop("shingles")
     keys = ["size", "block", "value"]
     indexed = items.select("item_id", "size", "item_counted", "item_fingerprint", F.inline(_blocks(F.col("item_fingerprint"))))
