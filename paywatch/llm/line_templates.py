@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paywatch.llm.written import written
+
 LEAST_TOKENS = 3
 LEADING_TOKENS = 3
 VARIABLE = "<*>"
@@ -74,9 +76,11 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     """content (key of a text) and dropped: the numbers of its lines that follow a recurring template."""
     contents = docs.where(F.col("text").isNotNull()).select(_content_key(F.col("text")).alias("content"), "text")
     lines = _lines(contents)
-    candidates = lines.join(_origins(lines.select("content", "leaf")), "leaf", "left_semi")
+    # Both tables are small beside the lines, as a rule; Spark then broadcasts them and no line is shuffled with its text.
+    recurring = written(_origins(lines.select("content", "leaf")).select("leaf"), "recurring-leaves")
+    templates = written(_templates(lines.join(recurring, "leaf", "left_semi")), "line-templates")
     same = F.expr("size(filter(zip_with(tokens, template, (own, common) -> own = common), x -> x))")
-    followed = candidates.join(_templates(candidates), "leaf").where(same >= SIMILARITY * F.size("tokens"))
+    followed = lines.join(templates, "leaf").where(same >= SIMILARITY * F.size("tokens"))
     return followed.groupBy("content").agg(F.collect_set("at").alias("dropped"))
 
 
