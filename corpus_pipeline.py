@@ -7,11 +7,10 @@ that a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from paywatch.llm import byte_bpe, decontamination, language_id, line_templates, near_duplicates
+from paywatch.llm.written import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,12 +49,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """The last stage's result over the folder's documents. Results of stages go to the session's checkpoint folder."""
-    shared = spark.sparkContext.getCheckpointDir()
-    if shared is None:
-        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    at = f"{shared}/corpus-{uuid4().hex}"
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{at}/{name}")
-        docs = spark.read.parquet(f"{at}/{name}")
+        docs = written(stage(spark, docs, folder), name)
     return docs
