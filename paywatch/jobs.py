@@ -10,6 +10,7 @@ checkpoint folder (``spark.checkpoint.dir``) and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paywatch.functions.columns import report_yesterday
 from paywatch.plans import diagnostics as diag
@@ -35,7 +36,11 @@ def _published(spark: SparkSession, base: str) -> DataFrame:
 # Reports -------------------------------------------------------------------
 
 def daily_funnel_report(spark: SparkSession, base: str, report_date=REPORT_DATE) -> DataFrame:
-    return rep.daily_funnel_report(_src(spark, base), report_date)
+    """Publish the report into a history table and as JSON; returns its four
+    rows as read back from the history, P4 first."""
+    root = scratch_path(spark, "daily_report")
+    rep.publish_daily_report(_src(spark, base), report_date, f"{root}/history", export_path=f"{root}/export")
+    return spark.read.parquet(f"{root}/history").drop("report_date").orderBy(F.col("Period").desc())
 
 
 def try_deep_dive_report(spark: SparkSession, base: str, report_date=REPORT_DATE) -> DataFrame:
@@ -243,8 +248,6 @@ def report_json_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 
 def published_vs_recomputed(spark: SparkSession, base: str, first="2024-01-01", last="2024-03-31") -> DataFrame:
-    from pyspark.sql import functions as F
-
     delivered = mon.report_history_load(_published(spark, base)).filter(
         F.col("report_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     recomputed = rep.report_backfill(_src(spark, base), first, last)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
 from paywatch.config import DEFAULT_CONFIG, FunnelConfig
-from paywatch.functions.columns import fraud_flag, payment_method, provider, reconciled_outcome
+from paywatch.functions.columns import fraud_flag, payment_method, provider, reconciled_outcome, wall_clock
 
 # Gateway report columns carried onto attempts, under names that cannot
 # collide with ledger columns (Spark resolves names case-insensitively).
@@ -38,6 +38,12 @@ def eligible(ledger: DataFrame, funnel: str = "try", cfg: FunnelConfig = DEFAULT
     return ledger.filter(F.col("TransactionType").isin(types) & (F.col("Sum") > 0))
 
 
+def attempts_since(ledger: DataFrame, day) -> DataFrame:
+    """Attempts from ``day`` on; those without a time are kept."""
+    t = F.col("TransactionTime")
+    return ledger.filter((t >= wall_clock(day)) | t.isNull())
+
+
 def distinct_attempts(ledger: DataFrame) -> DataFrame:
     """One row per ledger id: change-data replays repeat whole rows."""
     return ledger.dropDuplicates(["txn_id"])
@@ -47,7 +53,7 @@ EMPTY_TOKEN_SALTS = 32
 
 
 def with_reports(ledger: DataFrame, gateway: DataFrame, columns=tuple(REPORT_COLUMNS),
-                 salts: int = EMPTY_TOKEN_SALTS) -> DataFrame:
+                 salts: int = EMPTY_TOKEN_SALTS, matched_only: bool = False) -> DataFrame:
     """Left-join every attempt to each gateway report of its token.
 
     A token reported twice yields two rows; an attempt without a matching
@@ -55,7 +61,8 @@ def with_reports(ledger: DataFrame, gateway: DataFrame, columns=tuple(REPORT_COL
     NULL tokens skip the join.  The empty token, which many attempts carry,
     is salted: those attempts spread over ``salts`` join keys and any gateway
     rows with an empty token are repeated once per salt, so every match is
-    still made exactly once.
+    still made exactly once.  With ``matched_only`` attempts without a report
+    are left out.
     """
     token = F.col("OrchestratorToken")
     g = gateway.select(
@@ -66,8 +73,11 @@ def with_reports(ledger: DataFrame, gateway: DataFrame, columns=tuple(REPORT_COL
     keyed = ledger.filter(token.isNotNull()).withColumn(
         "_salt", F.when(token == "", F.pmod(F.xxhash64("txn_id"), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
     joined = keyed.join(
-        g, (keyed["OrchestratorToken"] == g["_report_token"]) & (keyed["_salt"] == g["_report_salt"]), "left"
+        g, (keyed["OrchestratorToken"] == g["_report_token"]) & (keyed["_salt"] == g["_report_salt"]),
+        "inner" if matched_only else "left"
     ).drop("_report_token", "_report_salt", "_salt")
+    if matched_only:
+        return joined
     bare = ledger.filter(token.isNull()).select(
         "*", *[F.lit(None).cast(REPORT_COLUMNS[c][1]).alias(REPORT_COLUMNS[c][0]) for c in columns])
     return joined.unionByName(bare)

@@ -36,6 +36,7 @@ from paywatch.config import (
 )
 from paywatch.functions.columns import attempt_key, countable, wall_clock
 from paywatch.operators.attempts import classify, eligible, distinct_attempts, with_reports
+from paywatch.operators.joins import skew_safe_join
 from paywatch.operators.periods import ALWAYS, as_date
 
 
@@ -92,7 +93,7 @@ def classified_receipts(ledger: DataFrame, gateway: DataFrame, order_sites: Data
         if dedupe:
             rec = distinct_attempts(rec)
         rec = classify(with_reports(rec, gateway))
-    rows = label_receipts(rec, order_sites, cfg) if labelled else unlabelled_receipts(rec)
+    rows = label_receipts(rec, order_sites, eligible(ledger, "buy_sub", cfg), cfg) if labelled else unlabelled_receipts(rec)
     if starts is None:
         return rows.withColumn("range_start", F.lit(ALWAYS))
     s = starts.select("range_start", "lo", "hi")
@@ -122,13 +123,14 @@ def _order_type(gw_col: str = "gw_order_type") -> Column:
     return F.coalesce(F.col(gw_col), F.when(F.col("_sub_order").isNotNull(), F.lit("SUB")), F.lit("BUY"))
 
 
-def label_receipts(rows: DataFrame, order_sites: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+def label_receipts(rows: DataFrame, order_sites: DataFrame, ledger: DataFrame,
+                   cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add txn_date, order_type (gateway label, else SUB for subscription
     storefronts, else BUY) and sub_type (gateway stage, else CAPTURE_FULL) to
-    reconciled receipts, keeping BUY and SUB only."""
-    rows = unlabelled_receipts(rows)
-    subs = _subscription_orders(order_sites, cfg)
-    rows = rows.join(subs, rows["OrderID"] == subs["_sub_order"], "left")
+    reconciled receipts, keeping BUY and SUB only.  ``ledger`` tells the busy
+    orders, whose receipts are spread over several tasks."""
+    subs = _subscription_orders(order_sites, cfg).withColumn("OrderID", F.col("_sub_order"))
+    rows = skew_safe_join(unlabelled_receipts(rows), subs, "OrderID", "left", counted=ledger)
     return rows.withColumn("order_type", _order_type()).drop("_sub_order")
 
 
@@ -169,7 +171,7 @@ def capture_rows(ledger: DataFrame, gateway: DataFrame, order_sites: DataFrame,
     rows = with_prior_success_max(
         classified_receipts(ledger, gateway, order_sites, starts, dedupe=dedupe, cfg=cfg, bounds=bounds), cfg)
     prof = receipt_profile(rows)
-    j = rows.join(prof, ["range_start", "OrderID"])
+    j = skew_safe_join(rows, prof, "OrderID", counted=eligible(ledger, "buy_sub", cfg), also=("range_start",))
     is_pp = F.col("provider") == PAYPAL
     full = F.col("sub_type") == CAPTURE_FULL
     by_amount = (~is_pp & full & F.col("prior_success_max").isNotNull()

@@ -31,8 +31,8 @@ from paywatch.config import (
     AUTH_MODIFIED, AUTH_ORIGINAL, CAPTURE_FOLLOW_UP, CAPTURE_SHIPPING, DEFAULT_CONFIG, PAYPAL,
     FunnelConfig,
 )
-from paywatch.functions.columns import attempt_key, countable, flag, micros, try_stage
-from paywatch.operators.attempts import eligible, reconciled_attempts
+from paywatch.functions.columns import attempt_key, countable, flag, micros, try_stage, wall_clock
+from paywatch.operators.attempts import attempts_since, eligible, reconciled_attempts
 from paywatch.operators.joins import skew_safe_join
 
 
@@ -93,7 +93,7 @@ def try_order_profile(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> Da
 
 
 def try_order_method_flags(ledger: DataFrame, gateway: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG,
-                           by: str = "pmt_method", reconciled: DataFrame | None = None) -> DataFrame:
+                           by: str = "pmt_method", reconciled: DataFrame | None = None, since=None) -> DataFrame:
     """One row per TRY order and group (payment method by default, or any
     other attempt column such as the gateway route) with the flags of both
     reports.
@@ -103,9 +103,20 @@ def try_order_method_flags(ledger: DataFrame, gateway: DataFrame, cfg: FunnelCon
     shipping captures.  Deep dive (per provider): spl_auth_row, ao_success,
     am_label_success, spl_ship_fraud_blocked, pp_auth_row, pp_ship_row,
     pp_ship_attempt, pp_ship_success.  Cohorts: followup_success.
+
+    With ``since`` only orders that began on that day or later are returned.
+    No older attempt can matter to them, so only attempts from then on meet
+    the gateway; orders that began earlier are told from the ledger alone and
+    taken out of the aggregated flags.
     """
-    rows = try_attempts(ledger, gateway, cfg=cfg, reconciled=reconciled)
-    return finalize_try_flags(try_group_partials(rows, by, cfg))
+    recent = ledger if since is None else attempts_since(ledger, since)
+    rows = try_attempts(recent, gateway, cfg=cfg, reconciled=reconciled)
+    flags = finalize_try_flags(try_group_partials(rows, by, cfg))
+    if since is None:
+        return flags
+    begun = (eligible(ledger, "try", cfg).filter(F.col("TransactionTime") < wall_clock(since))
+             .select(F.col("OrderID").alias("_begun")).distinct())
+    return flags.join(begun, flags["OrderID"].eqNullSafe(begun["_begun"]), "left_anti")
 
 
 def _partial_aggs(cfg: FunnelConfig) -> dict:
@@ -214,7 +225,7 @@ def try_stage_rows(ledger: DataFrame, gateway: DataFrame, dedupe: bool = True,
     """
     rows = try_attempts(ledger, gateway, dedupe=dedupe, cfg=cfg)
     orders = try_order_profile(rows, cfg)
-    j = skew_safe_join(rows, orders, "OrderID")
+    j = skew_safe_join(rows, orders, "OrderID", counted=eligible(ledger, "try", cfg))
     key = attempt_key()
     modified = (
         (F.col("provider") == PAYPAL) & (F.col("TransactionType") == cfg.auth_type)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from paywatch.config import AUTH_MODIFIED, AUTH_ORIGINAL, CAPTURE_POST_PURCHASE, DEFAULT_CONFIG, FunnelConfig
 from paywatch.functions.columns import payment_method, rate
-from paywatch.operators.attempts import distinct_attempts, eligible, reconciled_attempts
+from paywatch.operators.attempts import distinct_attempts, eligible, reconciled_attempts, with_reports
+from paywatch.operators.joins import skew_safe_join
 from paywatch.operators.periods import as_date, report_dates, reporting_periods, tag_periods
 from paywatch.operators.purchases import capture_rows, purchase_milestones, range_starts, starts_frame
 from paywatch.operators.sequence import running_before, sessions
@@ -115,7 +116,8 @@ def fraud_block_daily(src: PaymentSources, cfg: FunnelConfig = DEFAULT_CONFIG) -
     from paywatch.functions.columns import try_stage
 
     rows = reconciled_attempts(src.ledger, src.gateway, funnel="try", cfg=cfg).withColumn("sub_type", try_stage(cfg=cfg))
-    rows = rows.join(_try_order_ids(src, cfg), "OrderID", "left_semi").filter(F.col("pmt_method") == "Credit Card")
+    rows = skew_safe_join(rows, _try_order_ids(src, cfg), "OrderID", "left_semi", counted=eligible(src.ledger, "try", cfg))
+    rows = rows.filter(F.col("pmt_method") == "Credit Card")
     blocked = F.col("fraud_flag") & ~_ok()
     return (rows.groupBy(F.to_date("TransactionTime").alias("txn_date"), "sub_type")
             .agg(F.count(F.lit(1)).alias("attempts"), F.count(F.when(blocked, 1)).alias("fraud_blocked"))
@@ -123,9 +125,7 @@ def fraud_block_daily(src: PaymentSources, cfg: FunnelConfig = DEFAULT_CONFIG) -
 
 
 def outcome_disagreements(src: PaymentSources) -> DataFrame:
-    led = distinct_attempts(src.ledger).filter(F.col("OrchestratorToken").isNotNull())
-    g = src.gateway.select(F.col("token"), F.col("Succeeded").alias("gw_succeeded"))
-    pairs = led.join(g, led["OrchestratorToken"] == g["token"])
+    pairs = with_reports(distinct_attempts(src.ledger), src.gateway, ("Succeeded",), matched_only=True)
     s, l = F.col("gw_succeeded"), F.col("IsSuccessful")
     kind = (F.when((s == "True") & (l == F.lit(False)), "gateway_true_ledger_false")
             .when((s == "False") & (l == F.lit(True)), "gateway_false_ledger_true")
@@ -143,7 +143,7 @@ def unmatched_tokens(src: PaymentSources) -> DataFrame:
            .groupBy(tok.alias("token")).agg(F.min(F.to_date("TransactionTime")).alias("event_date")))
     gw = src.gateway.groupBy("token").agg(F.min(F.to_date("CreatedAt")).alias("event_date"))
     ledger_only = led.join(gw.select("token"), "token", "left_anti").withColumn("side", F.lit("ledger_only"))
-    all_led = src.ledger.filter(tok.isNotNull()).select(tok.alias("token"))
+    all_led = src.ledger.filter(tok.isNotNull()).select(tok.alias("token")).distinct()
     gateway_only = gw.join(all_led, "token", "left_anti").withColumn("side", F.lit("gateway_only"))
     return ledger_only.unionByName(gateway_only).select("token", "side", "event_date")
 
@@ -203,7 +203,7 @@ def _auth_txns_of_try_orders(src, cfg):
     txns = _txn_outcomes(src, cfg=cfg).filter(F.col("TransactionType") == cfg.auth_type)
     firsts = (eligible(src.ledger, "try", cfg).groupBy("OrderID")
               .agg(F.min(F.to_date("TransactionTime")).alias("first_date")))
-    return txns.join(firsts, "OrderID")
+    return skew_safe_join(txns, firsts, "OrderID", counted=eligible(src.ledger, "try", cfg))
 
 
 def retry_depth(src: PaymentSources, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -362,7 +362,7 @@ def country_funnel_rates(src: PaymentSources, report_date, cfg: FunnelConfig = D
 
 def funnel_rates_by_route(src: PaymentSources, report_date, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     gw = src.gateway.withColumn("GatewayType", F.coalesce(F.col("GatewayType"), F.lit("(none)")))
-    f = try_order_method_flags(src.ledger, gw, cfg, by="gw_route")
+    f = try_order_method_flags(src.ledger, gw, cfg, by="gw_route", since=range_starts(report_date, report_date)[0][0])
     f = f.withColumn("route", F.coalesce(F.col("pmt_method"), F.lit("(none)")))
     tagged = tag_periods(f, _daily_periods(src.ledger.sparkSession, report_date), "first_date")
     auth = tagged.filter(F.col("auth_row") == 1).select(

@@ -15,11 +15,14 @@ FLAG_COLUMNS = ["range_start", "funnel", "OrderID", "pmt_method", "day", "row_d"
 
 
 def try_funnel_flags(src: PaymentSources, day_col: str = "first_date",
-                     cfg: FunnelConfig = DEFAULT_CONFIG, reconciled: DataFrame | None = None) -> DataFrame:
+                     cfg: FunnelConfig = DEFAULT_CONFIG, reconciled: DataFrame | None = None,
+                     since=None) -> DataFrame:
     """TryAuth and TryShip flags per TRY order and method.  TRY has no date
     cut: attempts after the report date still count for orders first dated
-    within a period, so every milestone is ALWAYS or never."""
-    return try_flags_long(try_order_method_flags(src.ledger, src.gateway, cfg, reconciled=reconciled), day_col)
+    within a period, so every milestone is ALWAYS or never.  ``since`` leaves
+    out orders that began before that day."""
+    flags = try_order_method_flags(src.ledger, src.gateway, cfg, reconciled=reconciled, since=since)
+    return try_flags_long(flags, day_col)
 
 
 def try_flags_long(f: DataFrame, day_col: str = "first_date", key_col: str | None = None) -> DataFrame:
@@ -61,9 +64,9 @@ def purchase_flags_long(m: DataFrame, recurring: DataFrame) -> DataFrame:
 
 
 def deep_dive_order_flags(src: PaymentSources, day_col: str = "first_date_local",
-                          cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+                          cfg: FunnelConfig = DEFAULT_CONFIG, since=None) -> DataFrame:
     """Per TRY order, the deep dive's provider-level flags."""
-    f = try_order_method_flags(src.ledger, src.gateway, cfg)
+    f = try_order_method_flags(src.ledger, src.gateway, cfg, since=since)
     spl = F.col("pmt_method") != "PayPal"
 
     def any_(cond):

@@ -123,7 +123,7 @@ def periods_of_published_runs(published: DataFrame, variant: str = "daily"):
 
 
 def _try_flags_tagged(src, report_date, cfg):
-    f = try_order_method_flags(src.ledger, src.gateway, cfg)
+    f = try_order_method_flags(src.ledger, src.gateway, cfg, since=range_starts(report_date, report_date)[0][0])
     return tag_periods(f, _daily_periods(src, report_date), "first_date")
 
 

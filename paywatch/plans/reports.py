@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paywatch.config import DEFAULT_CONFIG, FunnelConfig
 from paywatch.functions.columns import rate
+from paywatch.operators.attempts import attempts_since, reconciled_attempts
 from paywatch.operators.periods import report_dates, reporting_periods
 from paywatch.operators.purchases import range_starts, starts_frame
 from paywatch.operators.rollups import day_counts, milestone_histogram, period_counts, wide_report
@@ -26,16 +27,39 @@ DEEP_COLUMNS = [
 ]
 
 
-def funnel_period_counts(src: PaymentSources, first, last, cfg: FunnelConfig = DEFAULT_CONFIG):
+# What the funnels read of an attempt once it has met the gateway's reports.
+_ATTEMPT_COLUMNS = [
+    "txn_id", "OrderID", "TransactionTime", "TransactionType", "Sum", "succeeded", "fraud_flag", "pmt_method",
+    "provider", "gw_sub_type", "gw_order_type",
+]
+
+
+def _shared_attempts(src: PaymentSources, since, cfg: FunnelConfig) -> DataFrame:
+    """Attempts from ``since`` on with their gateway reports, written to the
+    session's checkpoint folder: all funnels of a report read them there, and
+    the gateway's history is joined once."""
+    rows = reconciled_attempts(attempts_since(src.ledger, since), src.gateway, funnel="try", dedupe=False, cfg=cfg)
+    return rows.select(*_ATTEMPT_COLUMNS).checkpoint()
+
+
+def funnel_period_counts(src: PaymentSources, first, last, cfg: FunnelConfig = DEFAULT_CONFIG, funnel: str | None = None):
     """(periods, counts): the reporting periods of every report date in
     first..last and the long rows/attempts/successes per report date,
-    period, funnel and method."""
+    period, funnel and method.  With ``funnel`` only what that funnel needs is
+    computed."""
     spark = src.ledger.sparkSession
     periods = reporting_periods(report_dates(spark, first, last))
     ranges = range_starts(first, last)
     bounds = (min(r[1] for r in ranges), max(r[2] for r in ranges))
-    flags = try_funnel_flags(src, cfg=cfg).unionByName(
-        purchase_funnel_flags(src, starts_frame(spark, first, last), bounds=bounds, cfg=cfg))
+    since, starts = bounds[0], starts_frame(spark, first, last)
+    if funnel in ("TryAuth", "TryShip"):
+        flags = try_funnel_flags(src, cfg=cfg, since=since)
+    elif funnel:
+        flags = purchase_funnel_flags(src, starts, bounds=bounds, cfg=cfg)
+    else:
+        shared = _shared_attempts(src, since, cfg)
+        flags = try_funnel_flags(src, cfg=cfg, reconciled=shared, since=since).unionByName(
+            purchase_funnel_flags(src, starts, bounds=bounds, cfg=cfg, reconciled=shared))
     return periods, period_counts(milestone_histogram(flags), periods)
 
 
@@ -60,7 +84,7 @@ def single_funnel_rates(src: PaymentSources, report_date, funnel: str,
     the periods where the funnel has order rows."""
     from paywatch.operators.rollups import funnel_rates
 
-    _, counts = funnel_period_counts(src, report_date, report_date, cfg)
+    _, counts = funnel_period_counts(src, report_date, report_date, cfg, funnel)
     return funnel_rates(counts, ["period", "sort_order"], funnel).orderBy(
         F.col("sort_order").desc()).drop("sort_order")
 
@@ -80,9 +104,9 @@ def _deep_sums():
 
 
 def deep_dive_day_sums(src: PaymentSources, day_col: str = "first_date_local",
-                       cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+                       cfg: FunnelConfig = DEFAULT_CONFIG, since=None) -> DataFrame:
     """Per order-start day, counts of orders for every deep-dive part."""
-    f = deep_dive_order_flags(src, day_col, cfg)
+    f = deep_dive_order_flags(src, day_col, cfg, since)
     return f.groupBy("day").agg(*[F.sum(c).cast("long").alias(n) for n, c in _deep_sums().items()])
 
 
@@ -114,7 +138,10 @@ def deep_dive_period_sums(src: PaymentSources, first, last, cfg: FunnelConfig =
     and the summed order counts of each part per report date and period."""
     spark = src.ledger.sparkSession
     periods = reporting_periods(report_dates(spark, first, last), variant="deep")
-    days = deep_dive_day_sums(src, cfg=cfg)
+    # Days are those of the report zone, so an order of the first day may have
+    # begun the day before by the ledger's clock.
+    since = range_starts(first, last)[0][0] - _dt.timedelta(days=1)
+    days = deep_dive_day_sums(src, cfg=cfg, since=since)
     j = days.join(F.broadcast(periods), days["day"].between(periods["d_start"], periods["d_end"]))
     names = list(_deep_sums())
     sums = j.groupBy("report_date", "period", "sort_order").agg(*[F.sum(n).alias(n) for n in names])
@@ -189,10 +216,11 @@ def run_history_backfill(src: PaymentSources, first, last, path: str, deep: bool
 
 
 def publish_daily_report(src: PaymentSources, report_date, history_path: str,
-                         cfg: FunnelConfig = DEFAULT_CONFIG) -> str:
+                         cfg: FunnelConfig = DEFAULT_CONFIG, export_path: str | None = None) -> str:
     """Run the daily report for ``report_date``, upsert it into the report
     history at ``history_path`` (replacing that date on rerun) and return the
-    four rows as a JSON array of objects keyed by column name."""
+    four rows, P4 first, as a JSON array of objects keyed by column name.  The
+    array is also written as text to the new folder ``export_path``, if given."""
     from paywatch.operators.periods import as_date
     from paywatch.sources.history import export_report_rows, write_report_history
 
@@ -200,4 +228,7 @@ def publish_daily_report(src: PaymentSources, report_date, history_path: str,
     dated = report.select(F.lit(as_date(report_date)).alias("report_date"), "*")
     write_report_history(dated, history_path)
     written = dated.sparkSession.read.parquet(history_path).filter(F.col("report_date") == F.lit(as_date(report_date)))
-    return export_report_rows(written.select(*report.columns))
+    exported = export_report_rows(written.select(*report.columns).orderBy(F.col("Period").desc()))
+    if export_path:
+        written.sparkSession.createDataFrame([(exported,)], "value string").write.text(export_path)
+    return exported
