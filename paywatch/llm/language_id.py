@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paywatch.llm.splits import bounded_sample, is_held_out, may_learn_from
+from paywatch.llm.splits import HASH_STEPS, bounded_sample, is_held_out, may_learn_from
+from paywatch.llm.written import written
 
 UNDETERMINED = "und"
 #: Labelled documents that a model is fitted on, at most (chosen by a hash of their ids).
@@ -90,7 +91,7 @@ def fit_language_model(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> Langu
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & may_learn_from(F.col("doc_id")))
     sample = bounded_sample(labelled.select("doc_id", "lang", "text"), "doc_id", most)
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_SQL_WORD), F.lit(0))).alias("item"))
-    words = words.groupBy("lang", "item").agg(F.count("*").alias("n"))
+    words = written(words.groupBy("lang", "item").agg(F.count("*").alias("n")), "language-words")
     padded = F.concat(F.lit(" "), "item", F.lit(" "))
     grams = words.select("lang", "n", padded.alias("w")).select(
         "lang", "n", F.explode(F.expr(
@@ -111,11 +112,25 @@ def fit_language_model(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> Langu
 
 
 def _most_common(counts: DataFrame, kind: str, kept: int) -> DataFrame:
+    """About `kept` items of each language, the most frequent ones; a hash chooses among those of the last frequency.
+
+    Only a row for each frequency is ranked, so a language's vocabulary never meets in one task.
+    """
     by_lang = Window.partitionBy("lang")
-    ranked = counts.withColumn("total", F.sum("n").over(by_lang)).withColumn(
-        "place", F.row_number().over(by_lang.orderBy(F.desc("n"), "item"))
+    frequencies = counts.groupBy("lang", "n").agg(F.count("*").alias("items")).select(
+        "lang", "n", "items", F.sum("items").over(by_lang.orderBy(F.desc("n"))).alias("place"),
+        F.sum(F.col("n") * F.col("items")).over(by_lang).alias("total"),
+    )
+    room = F.least(F.lit(1.0), (kept - F.col("place") + F.col("items")) / F.col("items"))
+    last = frequencies.where(F.col("place") - F.col("items") < kept).groupBy("lang", "total").agg(
+        F.min(F.struct("n", room.alias("room"))).alias("last")
+    )
+    # A row for each language of a bounded sample of documents.
+    joined = counts.join(F.broadcast(last), "lang")
+    chosen = F.pmod(F.xxhash64("item"), F.lit(HASH_STEPS)) < F.col("last.room") * HASH_STEPS
+    return joined.where((F.col("n") > F.col("last.n")) | ((F.col("n") == F.col("last.n")) & chosen)).select(
+        F.lit(kind).alias("kind"), "lang", "item", "n", "total"
     )
-    return ranked.where(F.col("place") <= kept).select(F.lit(kind).alias("kind"), "lang", "item", "n", "total")
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HASH_STEPS = 1 << 30
+HASH_STEPS = 1 << 30
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -21,4 +21,4 @@ def may_learn_from(doc_id: Column) -> Column:
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     """About `most` rows (all, if there are fewer), chosen by a hash of `key` so that reruns agree."""
     share = min(1.0, most / max(rows.count(), 1))
-    return rows.where(F.pmod(F.xxhash64(F.col(key)), F.lit(_HASH_STEPS)) < int(share * _HASH_STEPS))
+    return rows.where(F.pmod(F.xxhash64(F.col(key)), F.lit(HASH_STEPS)) < int(share * HASH_STEPS))
