@@ -6,8 +6,12 @@ earliest point whose weight lies below the shingle's count; two texts agree in i
 weighted Jaccard similarity. Later points are only drawn while they can still be the earliest.
 
 Signatures are cut into bands. Texts that share a band are compared with two members of its bucket, the ones with the
-smallest and the largest key, by the exact overlap of their multisets; links of THRESHOLD or more make classes. So
-work grows with the texts, not with the square of a group. Exact copies are one text from the start.
+smallest and the largest key, by the exact overlap of their multisets; links of THRESHOLD or more make classes. Buckets
+whose members are not all of one class then are compared with further members, first those that share most bands with
+others, such as an original among its edited copies. When that no longer settles half of what is open, an exact join
+on the texts' rarest shingles finds the links left. So two texts that share a band are compared unless they are
+linked already, and a group of near-duplicates takes work by its size, not its square. Exact copies are one text from
+the start.
 
 Defined results: NULL texts count as empty; texts without five words have one shingle of all their words, and those
 without words are alike only if they are equal; a class is named by its smallest doc_id (NULL if all are NULL).
@@ -115,12 +119,12 @@ def _signed(docs: DataFrame) -> DataFrame:
     return texts.mapInPandas(sign, "text_key binary, bands array<long>, shingles array<int>")
 
 
-def _links(signed: DataFrame) -> DataFrame:
-    """a and b (text keys, a < b) of verified near-duplicates."""
-    members = signed.select("text_key", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
-    ends = members.join(buckets, "band").select("text_key", F.explode(F.array("low", "high")).alias("end"))
-    pairs = ends.where("text_key <> end").select(F.least("text_key", "end").alias("a"), F.greatest("text_key", "end").alias("b")).distinct()
+def _ordered(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def _verified(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs a and b (text keys, a < b) that are near-duplicates."""
     paired = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
     sets = signed.select("text_key", "shingles").join(paired, "text_key", "left_semi").dropDuplicates(["text_key"])
     found = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
@@ -128,6 +132,65 @@ def _links(signed: DataFrame) -> DataFrame:
     return found.where(shared >= THRESHOLD * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def _open(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """text_key, band, root and n (bucket size) of members whose bucket has texts of more than one class."""
+    rooted = members.select("text_key", "band").join(roots.toDF("text_key", "root"), "text_key", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "text_key"))
+    mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    return rooted.join(mixed.where("low < high").select("band", "n"), "band").checkpoint()
+
+
+def _sharing_rare_shingles(texts: DataFrame) -> DataFrame:
+    """Pairs a and b that may be near-duplicates, none left out, from text_key, root and shingles; not those of one root.
+
+    With shingles in a common order, rarest first, two near-duplicates share one among the first fifth of each. From
+    the first one shared, as many must follow in both texts as their overlap needs.
+    """
+    items = texts.select("text_key", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("item"))
+    often = items.groupBy("item").agg(F.count("*").alias("n"))
+    in_order = items.join(often, "item").groupBy("text_key", "root", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "item"))).alias("items")
+    )
+    first = F.slice("items", F.lit(1), (F.col("size") - F.ceil(THRESHOLD * F.col("size") - 1e-6) + 1).cast("int"))
+    rare = in_order.select("text_key", "root", "size", F.posexplode(first).alias("at", "of")).where("of.n > 1").select(
+        F.col("of.item").alias("item"), "text_key", "root", F.col("size") - F.col("at"), "size"
+    )
+    one, other = rare.toDF("item", "a", "root_a", "left_a", "size_a"), rare.toDF("item", "b", "root_b", "left_b", "size_b")
+    needed = THRESHOLD / (1 + THRESHOLD) * (F.col("size_a") + F.col("size_b")) - 1e-6
+    may_be = (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & (F.least("left_a", "left_b") >= needed)
+    return one.join(other, (one["item"] == other["item"]) & may_be).select("a", "b").distinct()
+
+
+def _roots(signed: DataFrame) -> DataFrame:
+    """node and root of every text that has near-duplicates."""
+    members = signed.select("text_key", F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
+    placed = members.join(buckets, "band")
+    ends = placed.select("text_key", F.explode(F.array("low", "high")).alias("end")).where("text_key <> end")
+    links = _verified(ends.select(*_ordered("text_key", "end")).distinct(), signed).checkpoint()
+    roots = connected(links)
+    left = _open(placed.where("text_key <> low AND text_key <> high").select("text_key", "band").distinct(), roots)
+    n_left, n_before = left.count(), None
+    while n_left:
+        if n_before is None or n_left <= n_before / 2:
+            reach = left.groupBy("text_key").agg(F.sum("n").alias("reach"))
+            central = left.join(reach, "text_key").groupBy("band").agg(F.max(F.struct("reach", "text_key", "root")).alias("hub"))
+            compared = left.join(central.select("band", F.col("hub.text_key").alias("hub"), F.col("hub.root").alias("hub_root")), "band")
+            pairs = compared.where("root <> hub_root").select(*_ordered("text_key", "hub")).distinct()
+            left = compared.where("text_key <> hub")
+        else:
+            texts = signed.join(left.select("text_key", "root").distinct(), "text_key").select("text_key", "root", "shingles")
+            pairs = _sharing_rare_shingles(texts.dropDuplicates(["text_key"]))
+            left = left.limit(0)
+        found = _verified(pairs.checkpoint(), signed).checkpoint()
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            roots = connected(links)
+        left = _open(left, roots)
+        n_left, n_before = left.count(), n_left
+    return roots
+
+
 def connected(links: DataFrame) -> DataFrame:
     """node and root (the smallest node of its component), for links given as columns a and b.
 
@@ -151,7 +214,7 @@ def connected(links: DataFrame) -> DataFrame:
 def _classes(docs: DataFrame) -> DataFrame:
     """text_key, root (the text key that stands for its class) of every distinct text, and its smallest doc_id and copies."""
     texts = docs.groupBy(_text_key(F.col("text")).alias("text_key")).agg(F.min("doc_id").alias("doc_id"))
-    roots = connected(_links(_signed(docs).checkpoint()))
+    roots = _roots(_signed(docs).checkpoint())
     return texts.join(roots.toDF("text_key", "root"), "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
 
 

@@ -71,6 +71,27 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and kept.columns == docs.columns
 
 
+def test_separately_edited_copies_are_one_class_with_their_original(spark):
+    def edited(words, seed):
+        rng, out = random.Random(seed), list(words)
+        for at in (rng.randrange(5, 55), rng.randrange(62, 114)):
+            out[at] = f"edit{seed}at{at}"
+        return " ".join(out)
+
+    original, absent = prose(1).split(), prose(2).split()
+    texts = [" ".join(original), *(edited(original, i) for i in range(1000)), *(edited(absent, i) for i in range(60))]
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert set(group[:1001]) == {0} and len(set(group[1001:])) > 10
+    found = {r.doc_id: r.class_id for r in near_duplicates.find_near_duplicates(documents(spark, texts)).collect()}
+    assert found == dict(enumerate(group))
+
+
 def test_signatures_estimate_weighted_similarity():
     words = [prose(i, 1) + str(i) for i in range(400)]
     a, b = " ".join(words[:300] * 2), " ".join(words[100:400] * 3)
