@@ -19,12 +19,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paywatch.llm.splits import HASH_STEPS, bounded_sample, is_held_out, may_learn_from
+from paywatch.llm.splits import HASH_STEPS, is_held_out, may_learn_from
 from paywatch.llm.written import written
 
 UNDETERMINED = "und"
-#: Labelled documents that a model is fitted on, at most (chosen by a hash of their ids).
+#: Labelled documents that a model is fitted on, about (chosen by a hash of their ids).
 TRAINING_DOCUMENTS = 10_000
+#: Documents of each language among them, at least (all, if there are fewer), so that rare ones are learned from any input.
+LEAST_OF_LANGUAGE = 2_000
 #: Words and n-grams that a model keeps for each language.
 WORDS_KEPT = 30_000
 GRAMS_KEPT = 20_000
@@ -86,10 +88,19 @@ class LanguageGuesser:
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def fit_language_model(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
+def _sample(labelled: DataFrame, most: int, least: int) -> DataFrame:
+    """About `most` documents, and of each language about `least` or all it has."""
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n")).withColumn("all", F.sum("n").over(Window.partitionBy(F.lit(0))))
+    share = F.least(F.lit(1.0), F.greatest(most / F.col("all"), least / F.col("n")))
+    # A row for each language.
+    joined = labelled.join(F.broadcast(sizes.select("lang", share.alias("share"))), "lang")
+    return joined.where(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_STEPS)) < F.col("share") * HASH_STEPS).drop("share")
+
+
+def fit_language_model(docs: DataFrame, most: int = TRAINING_DOCUMENTS, least: int = LEAST_OF_LANGUAGE) -> LanguageModel:
     """Count words and n-grams of labelled documents on the cluster; the driver gets only the most common ones."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & may_learn_from(F.col("doc_id")))
-    sample = bounded_sample(labelled.select("doc_id", "lang", "text"), "doc_id", most)
+    sample = _sample(labelled.select("doc_id", "lang", "text"), most, least)
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_SQL_WORD), F.lit(0))).alias("item"))
     words = written(words.groupBy("lang", "item").agg(F.count("*").alias("n")), "language-words")
     padded = F.concat(F.lit(" "), "item", F.lit(" "))

@@ -147,6 +147,13 @@ def test_language_of_known_and_unseen_words(spark):
     assert max(r.doc_id for r in kept.collect()) == len(ODD) and None not in [r.text for r in kept.collect()]
 
 
+def test_a_rare_language_is_learned_from_a_large_input(spark):
+    rows = [(i, "haus und nicht der" if i % 1000 == 7 else "the house and not", "de" if i % 1000 == 7 else "en", "s", 0, "", "")
+            for i in range(20_000)]
+    model = language_id.fit_language_model(spark.createDataFrame(rows, SCHEMA), most=20, least=20)
+    assert model.languages == ["de", "en"] and language_id.LanguageGuesser(model).guess("und der")[0] == "de"
+
+
 def test_leaks_are_found_and_clean_documents_left_alone(spark):
     items = [prose(100 + i, 16 + 6 * i) for i in range(6)]
     benchmark = spark.createDataFrame([*enumerate(items), (7, None), (8, "too short")], "item_id long, text string")
