@@ -6,8 +6,7 @@ that is common at each position, and a variable field where none is. A line foll
 its tokens are the template's.
 
 A template recurs if it turns up in many documents of different origin. Copies of one document share all their lines
-without any of them being boilerplate, so documents are told apart by a companion line (the one with the smallest
-hash among their other lines), which copies share and unrelated documents do not.
+without any of them being boilerplate, so near-duplicates count as one origin, however many there are.
 
 Defined results: NULL texts stay NULL and empty ones empty; lines of fewer than LEAST_TOKENS tokens stay; a document
 that has only recurring lines keeps them all, so no document is emptied; all other columns and repeated rows stay.
@@ -18,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paywatch.llm import near_duplicates
 from paywatch.llm.written import written
 
 LEAST_TOKENS = 3
@@ -27,9 +27,8 @@ VARIABLE = "<*>"
 COMMON_SHARE = 0.3
 #: Share of a line's tokens that must be the template's.
 SIMILARITY = 0.6
-#: Origins that a recurring template has at least, in all and as a share of its documents.
+#: Origins that a recurring template has at least.
 LEAST_ORIGINS = 10
-LEAST_ORIGIN_SHARE = 0.5
 
 _LINE_BREAK = "\n"
 
@@ -48,17 +47,15 @@ def _lines(contents: DataFrame) -> DataFrame:
     return lines.withColumn("leaf", F.xxhash64(F.size("tokens"), *fields))
 
 
-def _origins(lines: DataFrame) -> DataFrame:
-    """leaf and origins: how many documents of different origin have a line there, if that is enough for a template."""
-    by_document = lines.groupBy("content").agg(F.collect_set("leaf").alias("leaves"))
-    smallest = by_document.withColumn("first", F.array_min("leaves"))
-    smallest = smallest.withColumn("second", F.array_min(F.array_remove("leaves", F.col("first"))))
-    seen = smallest.select(F.explode("leaves").alias("leaf"), "first", "second")
-    companion = F.when(F.col("leaf") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-    origins = seen.groupBy("leaf", companion.alias("companion")).agg(F.count("*").alias("documents"))
-    return origins.groupBy("leaf").agg(F.count("companion").alias("origins"), F.sum("documents").alias("documents")).where(
-        (F.col("origins") >= LEAST_ORIGINS) & (F.col("origins") >= LEAST_ORIGIN_SHARE * F.col("documents"))
-    )
+def _recurring(contents: DataFrame, leaves: DataFrame) -> DataFrame:
+    """leaf of the lines that documents of enough different origins have, from content, leaf and needed (origins) of each line."""
+    spread = leaves.groupBy("leaf", "needed").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
+    common = written(spread.where("n >= needed AND low < high").select("leaf"), "common-leaves")
+    held = written(leaves.join(common, "leaf", "left_semi").distinct(), "documents-of-leaves")
+    # Only documents with a common line are compared with each other.
+    origins = near_duplicates.origins(contents.join(held.select("content").distinct(), "content", "left_semi"))
+    found = held.join(origins, "content").select("leaf", "needed", "origin").distinct()
+    return found.groupBy("leaf", "needed").agg(F.count("*").alias("origins")).where("origins >= needed").select("leaf")
 
 
 def _templates(lines: DataFrame) -> DataFrame:
@@ -77,7 +74,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     contents = docs.where(F.col("text").isNotNull()).select(_content_key(F.col("text")).alias("content"), "text")
     lines = _lines(contents)
     # Both tables are small beside the lines, as a rule; Spark then broadcasts them and no line is shuffled with its text.
-    recurring = written(_origins(lines.select("content", "leaf")).select("leaf"), "recurring-leaves")
+    recurring = written(_recurring(contents, lines.select("content", "leaf", F.lit(LEAST_ORIGINS).alias("needed"))), "recurring-leaves")
     templates = written(_templates(lines.join(recurring, "leaf", "left_semi")), "line-templates")
     same = F.expr("size(filter(zip_with(tokens, template, (own, common) -> own = common), x -> x))")
     followed = lines.join(templates, "leaf").where(same >= SIMILARITY * F.size("tokens"))

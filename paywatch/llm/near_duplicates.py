@@ -218,6 +218,13 @@ def _classes(docs: DataFrame) -> DataFrame:
     return texts.join(roots.toDF("text_key", "root"), "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
 
 
+def origins(texts: DataFrame) -> DataFrame:
+    """content and origin (equal for near-duplicates) of every distinct content, from content (any key) and text."""
+    keyed = texts.select("content", _text_key(F.col("text")).alias("text_key")).distinct()
+    roots = _roots(_signed(texts).checkpoint()).toDF("text_key", "root")
+    return keyed.join(roots, "text_key", "left").select("content", F.coalesce("root", "text_key").alias("origin"))
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id and class_id (the smallest doc_id among its near-duplicates, its own included) of every document."""
     classes = _classes(docs.select("doc_id", "text"))

@@ -198,6 +198,18 @@ def test_recurring_lines_go_but_copies_keep_theirs(spark):
     assert [rows[i] for i in range(30, 60 + len(ODD) + 1)] == [*copies, *ODD, notice[0]]
 
 
+def test_notices_that_travel_together_go_and_copies_do_not_outvote_others(spark):
+    notices = [f"Notice {word} holds for all our readers" for word in WORDS[:5]]
+    own = ["\n".join(prose(3000 + 3 * i + k, 40) for k in range(3)) for i in range(40)]
+    line, base = "Subscribe to the weekly letter of this house", prose(4000, 120).split()
+    other = [prose(5000 + i, 60) for i in range(15)]
+    copies = [" ".join([*base[:k], "changed", *base[k + 1 :]]) + "\n" + prose(4001, 60) for k in range(60)]
+    wanted = own + other + copies
+    texts = ["\n".join([x, *notices]) for x in own] + [f"{x}\n{line}" for x in other + copies]
+    rows = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(wanted))] == wanted
+
+
 def test_page_text_is_the_article(spark):
     page = (
         "<html><head><title>t</title><script>var a='<p>no</p>'</script></head><body><nav><a href=/>Home</a></nav>"
