@@ -8,7 +8,11 @@ its tokens are the template's.
 A template recurs if it turns up in many documents of different origin. Copies of one document share all their lines
 without any of them being boilerplate, so near-duplicates count as one origin, however many there are.
 
-Defined results: NULL texts stay NULL and empty ones empty; lines of fewer than LEAST_TOKENS tokens stay; a document
+Lines also recur word for word. The longer a line, the less likely is it the same by chance, so the number of origins
+needed falls with its length: from many for a single word to two for a long passage. Where fewer than LEAST_ORIGINS
+have a line, two of them must share no other such line; else they are versions of one text, which keeps it.
+
+Defined results: NULL texts stay NULL and empty ones empty; blank lines stay; a document
 that has only recurring lines keeps them all, so no document is emptied; all other columns and repeated rows stay.
 """
 
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 from paywatch.llm import near_duplicates
 from paywatch.llm.written import written
 
+#: Tokens of a line that is parsed; shorter ones recur word for word only.
 LEAST_TOKENS = 3
 LEADING_TOKENS = 3
 VARIABLE = "<*>"
@@ -29,6 +34,8 @@ COMMON_SHARE = 0.3
 SIMILARITY = 0.6
 #: Origins that a recurring template has at least.
 LEAST_ORIGINS = 10
+#: Origins that a line repeated word for word has at least: this number divided by its tokens, but two.
+ORIGINS_OF_ONE_TOKEN = 40
 
 _LINE_BREAK = "\n"
 
@@ -39,12 +46,22 @@ def _content_key(text: Column) -> Column:
 
 
 def _lines(contents: DataFrame) -> DataFrame:
-    """content, at (line number), tokens and leaf of each line long enough for a template."""
+    """content, at (line number), tokens, leaf (NULL for short lines) and wording (a hash) of each line that is not blank."""
     lines = contents.select("content", F.posexplode(F.split("text", _LINE_BREAK)).alias("at", "line"))
-    lines = lines.select("content", "at", F.split(F.trim("line"), r"\s+").alias("tokens")).where(F.size("tokens") >= LEAST_TOKENS)
-    leading = (F.col("tokens")[i] for i in range(LEADING_TOKENS))
+    lines = lines.select("content", "at", F.split(F.trim("line"), r"\s+").alias("tokens")).where("array_join(tokens, '') <> ''")
+    leading = (F.get("tokens", F.lit(i)) for i in range(LEADING_TOKENS))
     fields = (F.when(token.rlike(r"\d"), VARIABLE).otherwise(token) for token in leading)
-    return lines.withColumn("leaf", F.xxhash64(F.size("tokens"), *fields))
+    leaf = F.when(F.size("tokens") >= LEAST_TOKENS, F.xxhash64(F.size("tokens"), *fields))
+    return lines.withColumn("leaf", leaf).withColumn("wording", F.xxhash64(F.lit("wording"), "tokens"))
+
+
+def _leaves(lines: DataFrame) -> DataFrame:
+    """content, leaf and needed (origins) of each line, once by its template's leaf and once by its wording."""
+    by_wording = F.greatest(F.lit(2), F.ceil(ORIGINS_OF_ONE_TOKEN / F.size("tokens")).cast("int"))
+    both = F.array(
+        F.struct("leaf", F.lit(LEAST_ORIGINS).alias("needed")), F.struct(F.col("wording").alias("leaf"), by_wording.alias("needed"))
+    )
+    return lines.select("content", F.explode(both).alias("x")).select("content", "x.leaf", "x.needed").where("leaf IS NOT NULL")
 
 
 def _recurring(contents: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -55,7 +72,14 @@ def _recurring(contents: DataFrame, leaves: DataFrame) -> DataFrame:
     # Only documents with a common line are compared with each other.
     origins = near_duplicates.origins(contents.join(held.select("content").distinct(), "content", "left_semi"))
     found = held.join(origins, "content").select("leaf", "needed", "origin").distinct()
-    return found.groupBy("leaf", "needed").agg(F.count("*").alias("origins")).where("origins >= needed").select("leaf")
+    counts = found.groupBy("leaf", "needed").agg(F.count("*").alias("origins")).where("origins >= needed").select("leaf", "origins")
+    counts = written(counts, "origins-of-leaves")
+    few = found.join(counts.where(F.col("origins") < LEAST_ORIGINS), "leaf").groupBy("leaf").agg(F.sort_array(F.collect_set("origin")).alias("of"))
+    pairs = few.select("leaf", F.posexplode("of").alias("at", "one"), "of").select(
+        "leaf", "one", F.explode(F.expr("slice(of, at + 2, size(of))")).alias("other")
+    )
+    unrelated = pairs.groupBy("one", "other").agg(F.count("*").alias("shared"), F.min("leaf").alias("leaf")).where("shared = 1")
+    return counts.where(F.col("origins") >= LEAST_ORIGINS).select("leaf").unionByName(unrelated.select("leaf").distinct())
 
 
 def _templates(lines: DataFrame) -> DataFrame:
@@ -74,11 +98,12 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     contents = docs.where(F.col("text").isNotNull()).select(_content_key(F.col("text")).alias("content"), "text")
     lines = _lines(contents)
     # Both tables are small beside the lines, as a rule; Spark then broadcasts them and no line is shuffled with its text.
-    recurring = written(_recurring(contents, lines.select("content", "leaf", F.lit(LEAST_ORIGINS).alias("needed"))), "recurring-leaves")
+    recurring = written(_recurring(contents, _leaves(lines)), "recurring-leaves")
     templates = written(_templates(lines.join(recurring, "leaf", "left_semi")), "line-templates")
     same = F.expr("size(filter(zip_with(tokens, template, (own, common) -> own = common), x -> x))")
     followed = lines.join(templates, "leaf").where(same >= SIMILARITY * F.size("tokens"))
-    return followed.groupBy("content").agg(F.collect_set("at").alias("dropped"))
+    repeated = lines.join(recurring.toDF("wording"), "wording", "left_semi")
+    return followed.select("content", "at").unionByName(repeated.select("content", "at")).groupBy("content").agg(F.collect_set("at").alias("dropped"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:

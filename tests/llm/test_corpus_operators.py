@@ -210,6 +210,15 @@ def test_notices_that_travel_together_go_and_copies_do_not_outvote_others(spark)
     assert [rows[i] for i in range(len(wanted))] == wanted
 
 
+def test_long_passages_need_few_origins_and_single_words_many(spark):
+    passage, chapters = prose(6000, 50), [prose(6100 + k, 40) for k in range(3)]
+    own = [prose(6200 + i, 60) + "\n\n" + prose(6300 + i, 30) for i in range(45)]
+    versions = ["\n".join([*chapters, prose(6400 + i, 90)]) for i in range(2)]
+    texts = [f"{x}\nContents" + (f"\n{passage}" if i < 2 else "\nSeldom" if i < 12 else "") for i, x in enumerate(own)] + versions
+    rows = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == [x + ("\nSeldom" if 2 <= i < 12 else "") for i, x in enumerate(own)] + versions
+
+
 def test_page_text_is_the_article(spark):
     page = (
         "<html><head><title>t</title><script>var a='<p>no</p>'</script></head><body><nav><a href=/>Home</a></nav>"
