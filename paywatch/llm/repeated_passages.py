@@ -9,6 +9,9 @@ left behind. The others meet by anchor, where their suffixes are sorted; a scan
 with a common prefix of PASSAGE bytes or more, that is each repeated string with all its occurrences. Repeated strings
 that start at adjacent bytes extend one another and are reported as one run.
 
+An anchor in very many places, such as a passage that a large part of all documents quote, is not sorted in one task:
+its distinct stretches are cut into windows, and equal windows are counted by their MD5 across the cluster.
+
 Defined results: a NULL text counts as empty; texts shorter than PASSAGE bytes stay whole; copies of a text of
 PASSAGE bytes or more are removed whole, all of them; repeated rows are copies. Only doc_id and text are read.
 """
@@ -23,13 +26,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paywatch.llm.written import written
+
 PASSAGE = 400
 _GRAM = PASSAGE // 2
 _CHOICES = PASSAGE - _GRAM + 1
 _BASE = 0x9E3779B97F4A7C15
 #: Stretches whose suffixes are sorted together, at least (whole anchors).
 _TOGETHER = 500
-#: Suffixes of a common anchor that a task holds at once, about.
+#: Suffixes of a common anchor that a task holds at once, about; anchors with more are counted across the cluster.
 SORTED_TOGETHER = 200_000
 
 
@@ -109,11 +114,11 @@ def _cut(rows: DataFrame) -> DataFrame:
             for key, text, listed in zip(batch["text_key"], batch["text"], batch["listed"]):
                 data = text.encode()
                 yield pd.DataFrame(
-                    [(key, x["anchor"], x["first"], data[x["first"] : x["first"] + x["windows"] + PASSAGE - 1]) for x in listed],
-                    columns=["text_key", "anchor", "first", "stretch"],
+                    [(key, x["anchor"], x["hot"], x["first"], data[x["first"] : x["first"] + x["windows"] + PASSAGE - 1]) for x in listed],
+                    columns=["text_key", "anchor", "hot", "first", "stretch"],
                 )
 
-    return rows.mapInPandas(cut, "text_key binary, anchor long, first long, stretch binary")
+    return rows.mapInPandas(cut, "text_key binary, anchor long, hot boolean, first long, stretch binary")
 
 
 def _covered(stretches: DataFrame) -> DataFrame:
@@ -145,6 +150,31 @@ def _runs(places: dict[bytes, list[tuple[bytes, int]]]) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["text_key", "start", "end"])
 
 
+def _covered_across(stretches: DataFrame) -> DataFrame:
+    """start and end of covered bytes, like _covered, for anchors with any number of stretches."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, stretch, places in batch.itertuples(index=False):
+                windows = [hashlib.md5(stretch[k : k + PASSAGE]).digest() for k in range(len(stretch) - PASSAGE + 1)]
+                yield pd.DataFrame({"stretch_key": key, "at": range(len(windows)), "window": windows, "places": places})
+
+    keyed = stretches.select("text_key", "first", F.unhex(F.md5("stretch")).alias("stretch_key"), "stretch")
+    distinct = keyed.groupBy("stretch_key").agg(F.first("stretch").alias("stretch"), F.count("*").alias("places"))
+    windows = written(distinct.select("stretch_key", "stretch", "places").mapInPandas(
+        cut, "stretch_key binary, at long, window binary, places long"
+    ), "windows")
+    repeated = windows.groupBy("window").agg(F.sum("places").alias("n")).where("n > 1").select("window")
+    # A stretch has no more windows than an anchor has places in one.
+    marks = windows.join(repeated, "window", "left_semi").groupBy("stretch_key").agg(F.array_sort(F.collect_set("at")).alias("marks"))
+    runs = marks.select("stretch_key", F.explode(F.expr(
+        "arrays_zip(filter(marks, x -> NOT array_contains(marks, x - 1)), filter(marks, x -> NOT array_contains(marks, x + 1)))"
+    )).alias("run")).select("stretch_key", F.col("run.0").alias("low"), F.col("run.1").alias("high"))
+    return keyed.select("text_key", "first", "stretch_key").join(runs, "stretch_key").select(
+        "text_key", (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + PASSAGE).alias("end")
+    )
+
+
 def _removal(data: bytes, copies: int, covered: list | None) -> tuple[bytes, int]:
     """The bytes kept and the number of runs removed."""
     if copies > 1 and len(data) >= PASSAGE:
@@ -158,19 +188,24 @@ def _removal(data: bytes, copies: int, covered: list | None) -> tuple[bytes, int
     return b"".join([*kept, data[max(end, 0) :]]), spans
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, most: int = SORTED_TOGETHER) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and kept (the bytes left) of every document."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", _text_key(F.col("text")))
     texts = rows.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     found = _stretches(rows).checkpoint()
     place = F.struct("text_key", "first")
-    repeated = found.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high").select("anchor")
-    listed = found.join(repeated, "anchor", "left_semi").groupBy("text_key").agg(
-        F.collect_set(F.struct("anchor", "first", "windows")).alias("listed")
+    repeated = found.groupBy("anchor").agg(
+        F.min(place).alias("low"), F.max(place).alias("high"), (F.sum("windows") > most).alias("hot")
+    ).where("low <> high").select("anchor", "hot")
+    listed = found.join(repeated, "anchor").groupBy("text_key").agg(
+        F.collect_set(F.struct("anchor", "hot", "first", "windows")).alias("listed")
     ).join(texts, "text_key")
     one_of_each = rows.join(listed, "text_key").where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("text_key", "text", "listed")
-    stretches = _cut(one_of_each).dropDuplicates(["text_key", "first"])
-    covered = _covered(stretches.repartition("anchor").sortWithinPartitions("anchor"))
+    stretches = written(_cut(one_of_each).dropDuplicates(["text_key", "first"]), "stretches")
+    sorted_together = stretches.where("NOT hot").select("text_key", "anchor", "first", "stretch")
+    covered = _covered(sorted_together.repartition("anchor").sortWithinPartitions("anchor")).unionByName(
+        _covered_across(stretches.where("hot"))
+    )
     by_text = covered.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

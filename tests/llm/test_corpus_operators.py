@@ -102,12 +102,13 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(agree - exact) < 0.15
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("most", [repeated_passages.SORTED_TOGETHER, 300, 0])
+def test_repeated_passages_equal_brute_force(spark, most):
     shared = prose(5, 90)
     texts = ODD + [prose(6) + shared, shared + prose(7), prose(8) + shared[:399], shared[1:401] + "é" + prose(9), prose(8)]
     data = [(t or "").encode() for t in texts]
     starts = Counter(b[i : i + 400] for b in data for i in range(len(b) - 399))
-    rows = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(documents(spark, texts)).collect()}
+    rows = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(documents(spark, texts), most).collect()}
     for i, b in enumerate(data):
         gone = {k for s in range(len(b) - 399) if starts[b[s : s + 400]] > 1 for k in range(s, s + 400)}
         kept = bytes(x for k, x in enumerate(b) if k not in gone)
