@@ -10,6 +10,7 @@ from paywatch.llm import (
     fingerprints,
     html_text,
     language_id,
+    license_scan,
     line_templates,
     near_duplicates,
     repeated_passages,
@@ -66,3 +67,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and its edited text, with their likeness."""
     return fingerprints.compare_with_edits(_table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in every document."""
+    return license_scan.find_notices(_table(spark, folder, "documents"))
