@@ -2,10 +2,10 @@
 
 from paywatch.functions.columns import (
     payment_method, provider, reconciled_outcome, fraud_flag, try_stage, rate, countable,
-    attempt_key, flag, report_yesterday,
+    attempt_key, flag,
 )
 
 __all__ = [
     "payment_method", "provider", "reconciled_outcome", "fraud_flag", "try_stage", "rate",
-    "countable", "attempt_key", "flag", "report_yesterday",
+    "countable", "attempt_key", "flag",
 ]

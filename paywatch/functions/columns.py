@@ -6,7 +6,6 @@ code generation with no Python on the executors.
 
 from __future__ import annotations
 
-import datetime as _dt
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -85,6 +84,26 @@ def wall_clock(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+_UNIT_MICROS = {"minute": 60_000_000, "hour": 3_600_000_000}
+
+
+def start_of(unit: str, time="TransactionTime") -> Column:
+    """Start of the minute, hour, day, week or month of a zone-less timestamp.
+    `date_trunc` would take it through the session's time zone, where an hour
+    may be missing or come twice."""
+    t = _col(time)
+    if unit in _UNIT_MICROS:
+        return F.timestamp_add("MICROSECOND", -F.pmod(micros(t), F.lit(_UNIT_MICROS[unit])), t)
+    day = F.to_date(t)
+    return (day if unit == "day" else F.trunc(day, unit)).cast("timestamp_ntz")
+
+
+def country(code="CountryCode") -> Column:
+    """Trimmed upper-case country code; '(unknown)' if there is none."""
+    c = F.upper(F.trim(_col(code)))
+    return F.when(c.isNull() | (c == ""), F.lit("(unknown)")).otherwise(c)
+
+
 _ID_OFFSET = Decimal(2 ** 63)
 _ID_SPAN = Decimal(10 ** 20)
 
@@ -101,10 +120,3 @@ def attempt_key(time="TransactionTime", txn_id="txn_id") -> Column:
     d = "decimal(38,0)"
     return (micros(time).cast(d) * F.lit(_ID_SPAN).cast(d)
             + (_col(txn_id).cast(d) + F.lit(_ID_OFFSET).cast(d))).cast(d)
-
-
-def report_yesterday(cfg: FunnelConfig = DEFAULT_CONFIG) -> _dt.date:
-    """Yesterday's date in the report zone, for scheduled runs."""
-    from zoneinfo import ZoneInfo
-
-    return _dt.datetime.now(ZoneInfo(cfg.report_zone)).date() - _dt.timedelta(days=1)

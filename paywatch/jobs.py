@@ -9,20 +9,27 @@ checkpoint folder (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paywatch.functions.columns import report_yesterday
+from paywatch.plans import attribution, outages, unsettled
 from paywatch.plans import diagnostics as diag
 from paywatch.plans import inspection as ins
 from paywatch.plans import monitoring as mon
 from paywatch.plans import reports as rep
 from paywatch.sources.history import scratch_path
+from paywatch.sources.order_starts import load_order_starts, read_order_starts
+from paywatch.sources.publication_log import log_publications
 from paywatch.sources.tables import PaymentSources, read_table
 
 REPORT_DATE = "2024-03-14"
 FIRST_DATE = "2024-02-01"
 LAST_DATE = "2024-03-31"
+# Half past midnight of 2024-03-15 in the report zone.
+RUN_TIME = dt.datetime(2024, 3, 14, 22, 30, tzinfo=dt.timezone.utc)
 
 
 def _src(spark: SparkSession, base: str) -> PaymentSources:
@@ -63,10 +70,15 @@ def _history(spark: SparkSession, base: str, first, last, deep: bool) -> DataFra
     return history.select("report_date", *[c for c in history.columns if c != "report_date"])
 
 
-def scheduled_daily_report(spark: SparkSession, base: str, history_path: str) -> str:
-    """The scheduled run: publish the report of yesterday in the report zone
-    into the history at ``history_path`` and return it as a JSON array."""
-    return rep.publish_daily_report(_src(spark, base), report_yesterday(), history_path)
+def daily_report_run(spark: SparkSession, base: str, run_time=RUN_TIME) -> DataFrame:
+    """The scheduled run at the instant ``run_time``: bring the order-start
+    table up to date, publish yesterday's report into the history and as JSON,
+    and return the board of rates and alerts."""
+    root = scratch_path(spark, "daily_run")
+    src = _src(spark, base)
+    load_order_starts(src.ledger, f"{root}/order_starts", f"{root}/progress", unit="month")
+    src = replace(src, order_starts=read_order_starts(spark, f"{root}/order_starts"))
+    return rep.run_daily_report(src, run_time, f"{root}/history", f"{root}/export")
 
 
 def daily_funnel_timeline(spark: SparkSession, base: str) -> DataFrame:
@@ -78,8 +90,6 @@ def try_deep_dive_timeline(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_as_loaded(spark: SparkSession, base: str, report_date=REPORT_DATE, cutoff=None) -> DataFrame:
-    import datetime as dt
-
     from paywatch.operators.periods import as_date
 
     if cutoff is None:
@@ -235,6 +245,15 @@ def daily_alert_board(spark: SparkSession, base: str) -> DataFrame:
     return mon.daily_alert_board(_published(spark, base))
 
 
+def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
+    return mon.alert_episodes(mon.daily_alert_board(_published(spark, base)))
+
+
+def report_publication_log(spark: SparkSession, base: str) -> DataFrame:
+    """The log of delivered report files, kept as a table."""
+    return log_publications(read_table(spark, base, "report_runs"), scratch_path(spark, "publication_log"))
+
+
 def report_restatements(spark: SparkSession, base: str) -> DataFrame:
     return mon.report_restatements(_published(spark, base))
 
@@ -254,6 +273,24 @@ def published_vs_recomputed(spark: SparkSession, base: str, first="2024-01-01",
     return mon.compare_reports(delivered, recomputed)
 
 
+# Drops and open charges ----------------------------------------------------------
+
+def rate_drop_attribution(spark: SparkSession, base: str, report_date=REPORT_DATE) -> DataFrame:
+    return attribution.rate_drop_attribution(_src(spark, base), report_date)
+
+
+def funnel_cube(spark: SparkSession, base: str, report_date=REPORT_DATE) -> DataFrame:
+    return attribution.funnel_cube(_src(spark, base), report_date)
+
+
+def route_outage_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return outages.route_outage_alerts(outages.route_hours(_src(spark, base)))
+
+
+def unpaid_try_orders(spark: SparkSession, base: str) -> DataFrame:
+    return unsettled.unpaid_try_orders(_src(spark, base))
+
+
 # Diagnostics -------------------------------------------------------------------
 
 def busiest_orders(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
@@ -359,6 +396,12 @@ def ledger_incremental_load(spark: SparkSession, base: str, unit: str = "month")
     return read_ledger_target(spark, f"{root}/attempts")
 
 
+def order_start_table(spark: SparkSession, base: str, unit: str = "month") -> DataFrame:
+    root = scratch_path(spark, "order_starts")
+    load_order_starts(_src(spark, base).ledger, f"{root}/table", f"{root}/progress", unit=unit)
+    return read_order_starts(spark, f"{root}/table")
+
+
 def gateway_report_current(spark: SparkSession, base: str, unit: str = "month") -> DataFrame:
     from paywatch.sources.history import scratch_path
     from paywatch.sources.incremental import gateway_current_load, read_gateway_current

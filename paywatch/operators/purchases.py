@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from paywatch.config import (
     CAPTURE_FULL, CAPTURE_POST_PURCHASE, DEFAULT_CONFIG, PAYPAL, FunnelConfig,
 )
-from paywatch.functions.columns import attempt_key, countable, wall_clock
+from paywatch.functions.columns import attempt_key, countable, start_of, wall_clock
 from paywatch.operators.attempts import classify, eligible, distinct_attempts, with_reports
 from paywatch.operators.joins import skew_safe_join
 from paywatch.operators.periods import ALWAYS, as_date
@@ -139,7 +139,7 @@ def with_prior_success_max(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG)
     earlier successful rows (same range start), NULL if there are none."""
     keys = ["range_start", "OrderID", "_chunk"]
     succ_amt = F.when(F.col("succeeded").eqNullSafe(True), F.col("Sum"))
-    r = (rows.withColumns({"_chunk": F.date_trunc(cfg.scan_chunk, "TransactionTime"), "_key": attempt_key()})
+    r = (rows.withColumns({"_chunk": start_of(cfg.scan_chunk), "_key": attempt_key()})
          .repartition(*keys))
     # Per-chunk maxima come from the partitioned rows before any window, so
     # the windows run once.
@@ -188,21 +188,22 @@ def capture_rows(ledger: DataFrame, gateway: DataFrame, order_sites: DataFrame,
 
 def purchase_milestones(ledger: DataFrame, gateway: DataFrame, order_sites: DataFrame,
                         starts: DataFrame | None, cfg: FunnelConfig = DEFAULT_CONFIG, bounds=None,
-                        reconciled: DataFrame | None = None) -> DataFrame:
+                        reconciled: DataFrame | None = None, by: str = "pmt_method") -> DataFrame:
     """Per (range_start, OrderID, pmt_method, order_type): first_date of the
     order and the first dates row_d / att_d / ok_d on which a full capture,
     a countable full capture and a successful full capture happened.
 
     For a report date D with this range start, the order has a flag row iff
     row_d <= D, attempt = 1 iff att_d <= D and success = 1 iff ok_d <= D.
+    ``by`` names another receipt column whose values take the method's place.
     """
     rows = classified_receipts(ledger, gateway, order_sites, starts, cfg=cfg, bounds=bounds, reconciled=reconciled,
                                labelled=False)
-    return milestones_from_receipts(rows, cfg, order_sites)
+    return milestones_from_receipts(rows, cfg, order_sites, by)
 
 
 def milestones_from_receipts(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG,
-                             order_sites: DataFrame | None = None) -> DataFrame:
+                             order_sites: DataFrame | None = None, by: str = "pmt_method") -> DataFrame:
     """``purchase_milestones`` from classified receipts keyed by
     range_start.  Given ``order_sites``, the rows are unlabelled
     (``unlabelled_receipts``) and BUY/SUB is decided on the aggregated
@@ -222,7 +223,7 @@ def milestones_from_receipts(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG
     ok = F.col("succeeded").eqNullSafe(True)
     d, t = F.col("txn_date"), F.col("TransactionTime")
     type_col = "order_type" if order_sites is None else "gw_order_type"
-    groups = rows.groupBy("range_start", "OrderID", "pmt_method", type_col).agg(
+    groups = rows.groupBy("range_start", "OrderID", F.col(by).alias("pmt_method"), type_col).agg(
         F.min(F.when(card_full, d)).alias("_c_row"),
         F.min(F.when(card_full & cnt, d)).alias("_c_att"),
         F.min(F.when(card_full & ok, d)).alias("_c_ok"),

@@ -93,7 +93,8 @@ def try_order_profile(rows: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> Da
 
 
 def try_order_method_flags(ledger: DataFrame, gateway: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG,
-                           by: str = "pmt_method", reconciled: DataFrame | None = None, since=None) -> DataFrame:
+                           by: str = "pmt_method", reconciled: DataFrame | None = None, since=None,
+                           order_starts: DataFrame | None = None) -> DataFrame:
     """One row per TRY order and group (payment method by default, or any
     other attempt column such as the gateway route) with the flags of both
     reports.
@@ -106,16 +107,20 @@ def try_order_method_flags(ledger: DataFrame, gateway: DataFrame, cfg: FunnelCon
 
     With ``since`` only orders that began on that day or later are returned.
     No older attempt can matter to them, so only attempts from then on meet
-    the gateway; orders that began earlier are told from the ledger alone and
-    taken out of the aggregated flags.
+    the gateway; orders that began earlier are taken out of the aggregated
+    flags.  They are told from ``order_starts`` (see ``sources.order_starts``)
+    if given, otherwise from the ledger's history.
     """
     recent = ledger if since is None else attempts_since(ledger, since)
     rows = try_attempts(recent, gateway, cfg=cfg, reconciled=reconciled)
     flags = finalize_try_flags(try_group_partials(rows, by, cfg))
     if since is None:
         return flags
-    begun = (eligible(ledger, "try", cfg).filter(F.col("TransactionTime") < wall_clock(since))
-             .select(F.col("OrderID").alias("_begun")).distinct())
+    if order_starts is None:
+        earlier = eligible(ledger, "try", cfg).filter(F.col("TransactionTime") < wall_clock(since))
+    else:
+        earlier = order_starts.filter(F.col("first_time") < wall_clock(since))
+    begun = earlier.select(F.col("OrderID").alias("_begun")).distinct()
     return flags.join(begun, flags["OrderID"].eqNullSafe(begun["_begun"]), "left_anti")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywatch.config import AUTH_MODIFIED, AUTH_ORIGINAL, CAPTURE_POST_PURCHASE, DEFAULT_CONFIG, FunnelConfig
-from paywatch.functions.columns import payment_method, rate
+from paywatch.functions.columns import country, payment_method, rate
 from paywatch.operators.attempts import distinct_attempts, eligible, reconciled_attempts, with_reports
 from paywatch.operators.joins import skew_safe_join
 from paywatch.operators.periods import as_date, report_dates, reporting_periods, tag_periods
@@ -352,9 +352,7 @@ def country_funnel_rates(src: PaymentSources, report_date, cfg: FunnelConfig = D
     d = dedup_across_methods(src, report_date, cfg)
     sites = src.order_sites.select(F.col("ID").alias("OrderID"), "CountryCode")
     j = d.join(sites, "OrderID", "left")
-    c = F.upper(F.trim(F.col("CountryCode")))
-    country = F.when(c.isNull() | (c == ""), F.lit("(unknown)")).otherwise(c)
-    return (j.groupBy("funnel", "period", country.alias("country"))
+    return (j.groupBy("funnel", "period", country().alias("country"))
             .agg(F.count(F.when(F.col("attempt") == 1, 1)).alias("orders"),
                  F.count(F.when((F.col("attempt") == 1) & (F.col("success") == 1), 1)).alias("successes"))
             .withColumn("rate", rate("successes", "orders")))

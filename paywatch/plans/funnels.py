@@ -16,12 +16,13 @@ FLAG_COLUMNS = ["range_start", "funnel", "OrderID", "pmt_method", "day", "row_d"
 
 def try_funnel_flags(src: PaymentSources, day_col: str = "first_date",
                      cfg: FunnelConfig = DEFAULT_CONFIG, reconciled: DataFrame | None = None,
-                     since=None) -> DataFrame:
+                     since=None, by: str = "pmt_method") -> DataFrame:
     """TryAuth and TryShip flags per TRY order and method.  TRY has no date
     cut: attempts after the report date still count for orders first dated
     within a period, so every milestone is ALWAYS or never.  ``since`` leaves
-    out orders that began before that day."""
-    flags = try_order_method_flags(src.ledger, src.gateway, cfg, reconciled=reconciled, since=since)
+    out orders that began before that day.  ``by`` names another attempt column
+    whose values take the method's place."""
+    flags = try_order_method_flags(src.ledger, src.gateway, cfg, by, reconciled, since, src.order_starts)
     return try_flags_long(flags, day_col)
 
 
@@ -43,11 +44,12 @@ def try_flags_long(f: DataFrame, day_col: str = "first_date", key_col: str | Non
 
 
 def purchase_funnel_flags(src: PaymentSources, starts: DataFrame | None, bounds=None,
-                          cfg: FunnelConfig = DEFAULT_CONFIG, reconciled: DataFrame | None = None) -> DataFrame:
+                          cfg: FunnelConfig = DEFAULT_CONFIG, reconciled: DataFrame | None = None,
+                          by: str = "pmt_method") -> DataFrame:
     """Buy and Sub flags per (range start, order, method) with milestone
     dates.  Sub keeps only orders that are first billing attempts."""
     m = purchase_milestones(src.ledger, src.gateway, src.order_sites, starts, cfg=cfg, bounds=bounds,
-                            reconciled=reconciled)
+                            reconciled=reconciled, by=by)
     return purchase_flags_long(m, src.recurring)
 
 
@@ -66,7 +68,7 @@ def purchase_flags_long(m: DataFrame, recurring: DataFrame) -> DataFrame:
 def deep_dive_order_flags(src: PaymentSources, day_col: str = "first_date_local",
                           cfg: FunnelConfig = DEFAULT_CONFIG, since=None) -> DataFrame:
     """Per TRY order, the deep dive's provider-level flags."""
-    f = try_order_method_flags(src.ledger, src.gateway, cfg, since=since)
+    f = try_order_method_flags(src.ledger, src.gateway, cfg, since=since, order_starts=src.order_starts)
     spl = F.col("pmt_method") != "PayPal"
 
     def any_(cond):

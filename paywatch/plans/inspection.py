@@ -22,7 +22,7 @@ from paywatch.operators.purchases import (
 from paywatch.operators.try_orders import (
     try_attempts, try_order_method_flags, try_order_profile, try_orders, try_stage_rows,
 )
-from paywatch.plans.reports import deep_dive_period_sums, single_funnel_rates
+from paywatch.plans.reports import deep_dive_period_sums, order_flags, single_funnel_rates
 from paywatch.sources.tables import PaymentSources
 
 
@@ -148,21 +148,12 @@ def purchase_order_flags(src: PaymentSources, report_date, cfg: FunnelConfig = D
 
 
 def dedup_across_methods(src: PaymentSources, report_date, cfg: FunnelConfig = DEFAULT_CONFIG):
-    auth = auth_order_flags(src, report_date, cfg).select(
-        F.lit("TryAuth").alias("funnel"), "period", "OrderID", F.col("ao_attempt").alias("attempt"),
-        F.col("auth_success").alias("success"))
-    ship = shipping_order_flags(src, report_date, cfg).select(
-        F.lit("TryShip").alias("funnel"), "period", "OrderID", "attempt", "success")
-    purchases = purchase_order_flags(src, report_date, cfg)
-    firsts = src.recurring.filter(F.col("AttemptsAmount") == 1).select("RecurringOrderId")
-    buy = purchases.filter(F.col("order_type") == "BUY").select(
-        F.lit("Buy").alias("funnel"), "period", "OrderID", "attempt", "success")
-    sub = (purchases.filter(F.col("order_type") == "SUB")
-           .join(firsts, purchases["OrderID"] == firsts["RecurringOrderId"], "left_semi")
-           .select(F.lit("Sub").alias("funnel"), "period", "OrderID", "attempt", "success"))
-    return (auth.unionByName(ship).unionByName(buy).unionByName(sub)
-            .groupBy("funnel", "period", "OrderID")
-            .agg(F.max("attempt").alias("attempt"), F.max("success").alias("success")))
+    flags = order_flags(src, report_date, report_date, cfg)
+    orders = flags.groupBy("funnel", "OrderID", "day").agg(
+        F.max(F.col("att_d").isNotNull().cast("int")).alias("attempt"),
+        F.max(F.col("ok_d").isNotNull().cast("int")).alias("success"))
+    return tag_periods(orders, _daily_periods(src, report_date), "day").select(
+        "funnel", "period", "OrderID", "attempt", "success")
 
 
 def funnel_rates_for(src: PaymentSources, report_date, funnel: str, cfg: FunnelConfig = DEFAULT_CONFIG):

@@ -8,12 +8,12 @@ the last seven days per funnel and rate and colours the difference.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywatch.config import (
-    DEFAULT_CONFIG, FUNNELS, METRIC_CODES, PERIOD_SHORT_NAMES, REQUIRED_SHORT_NAMES, STANDARD_PERIODS,
-    FunnelConfig,
+    DEFAULT_CONFIG, FUNNELS, METRIC_CODES, P1_PREVIOUS_MONTH, P2_MTD, P3_LAST_7D, P4_YESTERDAY, PERIOD_SHORT_NAMES,
+    REQUIRED_SHORT_NAMES, STANDARD_PERIODS, FunnelConfig,
 )
 from paywatch.sources.tables import REPORT_METRIC_COLUMNS, REPORT_SCHEMA
 
@@ -133,6 +133,43 @@ def daily_alert_board(reports: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) ->
         trend(F.col("delta_pp"), F.col("metric"), cfg).alias("trend"), "yesterday_total")
 
 
+def report_board(history: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The board of computed reports (report_date, Period and the metric
+    columns, one row per date and period): per date, funnel and rate the four
+    periods side by side, the funnel's yesterday total, and the alert that
+    yesterday against the last seven days gives.  NULL rates stay NULL."""
+    def cell(name, period):
+        return F.max(F.when(F.col("Period") == period, F.col(name)))
+
+    rows = history.groupBy("report_date").agg(F.array(*[
+        F.struct(F.lit(f).alias("funnel"), F.lit(m).alias("metric"),
+                 cell(f"{f}_{m}", P4_YESTERDAY).alias("yesterday"), cell(f"{f}_{m}", P3_LAST_7D).alias("last_7d"),
+                 cell(f"{f}_{m}", P2_MTD).alias("mtd"), cell(f"{f}_{m}", P1_PREVIOUS_MONTH).alias("prev_month"),
+                 cell(f"{f}_Total", P4_YESTERDAY).alias("yesterday_total"))
+        for f in FUNNELS for m in RATE_METRICS]).alias("_rows"))
+    board = rows.select("report_date", F.inline("_rows")).withColumn("delta_pp", delta_pp())
+    return board.withColumns({"level": level(F.col("delta_pp"), cfg), "trend": trend(F.col("delta_pp"), F.col("metric"), cfg)})
+
+
+def alert_episodes(board: DataFrame) -> DataFrame:
+    """Drops on the alert board (``daily_alert_board``) joined into episodes:
+    per funnel and metric the longest runs of yellow and red dates with no
+    green date between them.  Dates without a level neither end an episode
+    nor count in it."""
+    series = Window.partitionBy("funnel", "metric")
+    green = F.col("level") == "green"
+    # Alerts between the same two green dates have seen equally many of them.
+    marked = board.filter(F.col("level").isNotNull()).withColumns({
+        "_greens": F.count(F.when(green, 1)).over(series.orderBy("report_date")),
+        "_all_greens": F.count(F.when(green, 1)).over(series)})
+    worst = F.min(F.struct("delta_pp", "report_date"))
+    return marked.filter(~green).groupBy("funnel", "metric", "_greens", "_all_greens").agg(
+        F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"),
+        F.count(F.lit(1)).alias("alert_days"), F.count(F.when(F.col("level") == "red", 1)).alias("red_days"),
+        worst["delta_pp"].alias("worst_delta_pp"), worst["report_date"].alias("worst_date"),
+    ).withColumn("ended", F.col("_greens") < F.col("_all_greens")).drop("_greens", "_all_greens")
+
+
 def board_quarantine(reports: DataFrame) -> DataFrame:
     """Run dates the board leaves out, with the period names they lack."""
     return (missing_periods(reports).groupBy("report_date")

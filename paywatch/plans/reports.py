@@ -7,17 +7,22 @@ for one date equal that date's report" holds by construction.
 from __future__ import annotations
 
 import datetime as _dt
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paywatch.config import DEFAULT_CONFIG, FunnelConfig
+from paywatch.config import DEFAULT_CONFIG, STANDARD_PERIODS, FunnelConfig
 from paywatch.functions.columns import rate
 from paywatch.operators.attempts import attempts_since, reconciled_attempts
-from paywatch.operators.periods import report_dates, reporting_periods
+from paywatch.operators.periods import as_date, report_dates, reporting_periods
 from paywatch.operators.purchases import range_starts, starts_frame
 from paywatch.operators.rollups import day_counts, milestone_histogram, period_counts, wide_report
 from paywatch.plans.funnels import deep_dive_order_flags, purchase_funnel_flags, try_funnel_flags
+from paywatch.plans.monitoring import report_board
+from paywatch.sources.history import (
+    export_report_rows, finished_dates, overwrite_partitions, write_report_history, written,
+)
 from paywatch.sources.tables import REPORT_METRIC_COLUMNS, PaymentSources
 
 DEEP_COLUMNS = [
@@ -30,16 +35,32 @@ DEEP_COLUMNS = [
 # What the funnels read of an attempt once it has met the gateway's reports.
 _ATTEMPT_COLUMNS = [
     "txn_id", "OrderID", "TransactionTime", "TransactionType", "Sum", "succeeded", "fraud_flag", "pmt_method",
-    "provider", "gw_sub_type", "gw_order_type",
+    "provider", "gw_sub_type", "gw_order_type", "gw_route",
 ]
 
 
 def _shared_attempts(src: PaymentSources, since, cfg: FunnelConfig) -> DataFrame:
-    """Attempts from ``since`` on with their gateway reports, written to the
-    session's checkpoint folder: all funnels of a report read them there, and
+    """Attempts from ``since`` on with their gateway reports, written once:
+    all funnels of a report read them there, each only its own columns, and
     the gateway's history is joined once."""
     rows = reconciled_attempts(attempts_since(src.ledger, since), src.gateway, funnel="try", dedupe=False, cfg=cfg)
-    return rows.select(*_ATTEMPT_COLUMNS).checkpoint()
+    return written(rows.select(*_ATTEMPT_COLUMNS), "attempts")
+
+
+def order_flags(src: PaymentSources, first, last, cfg: FunnelConfig = DEFAULT_CONFIG,
+                by: Column | None = None) -> DataFrame:
+    """Flags of all four funnels in the long layout, for the report dates
+    first..last, from one join with the gateway's reports.  ``by`` is an
+    expression over attempts whose values take the method's place."""
+    ranges = range_starts(first, last)
+    bounds = (min(r[1] for r in ranges), max(r[2] for r in ranges))
+    shared = _shared_attempts(src, bounds[0], cfg)
+    if by is not None:
+        shared = shared.withColumn("_by", by)
+    group = "pmt_method" if by is None else "_by"
+    starts = starts_frame(src.ledger.sparkSession, first, last)
+    return try_funnel_flags(src, cfg=cfg, reconciled=shared, since=bounds[0], by=group).unionByName(
+        purchase_funnel_flags(src, starts, bounds=bounds, cfg=cfg, reconciled=shared, by=group))
 
 
 def funnel_period_counts(src: PaymentSources, first, last, cfg: FunnelConfig = DEFAULT_CONFIG, funnel: str | None = None):
@@ -57,9 +78,7 @@ def funnel_period_counts(src: PaymentSources, first, last, cfg: FunnelConfig = D
     elif funnel:
         flags = purchase_funnel_flags(src, starts, bounds=bounds, cfg=cfg)
     else:
-        shared = _shared_attempts(src, since, cfg)
-        flags = try_funnel_flags(src, cfg=cfg, reconciled=shared, since=since).unionByName(
-            purchase_funnel_flags(src, starts, bounds=bounds, cfg=cfg, reconciled=shared))
+        flags = order_flags(src, first, last, cfg)
     return periods, period_counts(milestone_histogram(flags), periods)
 
 
@@ -181,54 +200,70 @@ def daily_funnel_timeline(src: PaymentSources, cfg: FunnelConfig = DEFAULT_CONFI
                          rate("successes", "attempts").alias("rate"))
 
 
-def _month_chunks(first, last):
-    from paywatch.operators.periods import as_date
-
-    a, b = as_date(first), as_date(last)
-    while a <= b:
-        nxt = (a.replace(day=1) + _dt.timedelta(days=32)).replace(day=1)
-        yield a, min(b, nxt - _dt.timedelta(days=1))
-        a = nxt
-
-
 def run_history_backfill(src: PaymentSources, first, last, path: str, deep: bool = False, resume: bool = True,
-                         cfg: FunnelConfig = DEFAULT_CONFIG) -> list:
-    """Compute the daily report (or the deep dive) for first..last and upsert
-    it into the history table at ``path``, one calendar month per write.
+                         cfg: FunnelConfig = DEFAULT_CONFIG) -> list[_dt.date]:
+    """Compute the daily report (or the deep dive) for first..last in one job
+    and upsert it into the history table at ``path``.
 
-    Each month replaces exactly its own date partitions, so a rerun never
-    duplicates rows; with ``resume`` a restarted run skips months whose dates
-    are all present already.  Returns the (first, last) months written.
+    Each date replaces its own partition, so a rerun never duplicates rows;
+    with ``resume`` dates already in the table are left alone.  Returns the
+    dates written.
     """
-    from paywatch.sources.history import finished_dates, write_report_history
-
     spark = src.ledger.sparkSession
     done = finished_dates(spark, path) if resume else set()
-    written = []
-    for a, b in _month_chunks(first, last):
-        days = {a + _dt.timedelta(days=i) for i in range((b - a).days + 1)}
-        if days <= done:
-            continue
+    a, b = as_date(first), as_date(last)
+    days = [a + _dt.timedelta(days=i) for i in range((b - a).days + 1)]
+    open_days = [d for d in days if d not in done]
+    if open_days:
         job = deep_dive_backfill if deep else report_backfill
-        write_report_history(job(src, a, b, cfg).drop("sort_order"), path)
-        written.append((a, b))
-    return written
+        reports = job(src, open_days[0], open_days[-1], cfg).drop("sort_order")
+        write_report_history(reports.filter(F.col("report_date").isin(open_days)), path)
+    return open_days
+
+
+class IncompleteReport(ValueError):
+    """A report that lacks one of its four periods."""
+
+
+def publish_report(report: DataFrame, report_date, history_path: str, export_path: str | None = None) -> str:
+    """Publish one day's report rows: replace that date in the history table
+    at ``history_path`` and in the exports below ``export_path``, if given.
+    Returns the rows, P4 first, as a JSON array of objects keyed by column
+    name.  A report that lacks a period is not published at all."""
+    spark, day = report.sparkSession, as_date(report_date)
+    rows = report.orderBy(F.col("Period").desc()).take(len(STANDARD_PERIODS) + 1)
+    missing = set(STANDARD_PERIODS) - {r["Period"] for r in rows}
+    if missing:
+        raise IncompleteReport(f"report for {day} lacks {sorted(missing)}")
+    fixed = spark.createDataFrame(rows, report.schema)
+    exported = export_report_rows(fixed.orderBy(F.col("Period").desc()))
+    write_report_history(fixed.select(F.lit(day).alias("report_date"), "*"), history_path)
+    if export_path:
+        text = spark.createDataFrame([(exported, day)], "value string, report_date date")
+        overwrite_partitions(text, export_path, "report_date", "text")
+    return exported
 
 
 def publish_daily_report(src: PaymentSources, report_date, history_path: str,
                          cfg: FunnelConfig = DEFAULT_CONFIG, export_path: str | None = None) -> str:
-    """Run the daily report for ``report_date``, upsert it into the report
-    history at ``history_path`` (replacing that date on rerun) and return the
-    four rows, P4 first, as a JSON array of objects keyed by column name.  The
-    array is also written as text to the new folder ``export_path``, if given."""
-    from paywatch.operators.periods import as_date
-    from paywatch.sources.history import export_report_rows, write_report_history
-
-    report = daily_funnel_report(src, report_date, cfg)
-    dated = report.select(F.lit(as_date(report_date)).alias("report_date"), "*")
-    write_report_history(dated, history_path)
-    written = dated.sparkSession.read.parquet(history_path).filter(F.col("report_date") == F.lit(as_date(report_date)))
-    exported = export_report_rows(written.select(*report.columns).orderBy(F.col("Period").desc()))
-    if export_path:
-        written.sparkSession.createDataFrame([(exported,)], "value string").write.text(export_path)
-    return exported
+    """Compute the daily report for ``report_date`` and publish it (see
+    ``publish_report``)."""
+    return publish_report(daily_funnel_report(src, report_date, cfg), report_date, history_path, export_path)
+
+
+def report_date_at(run_time: _dt.datetime, cfg: FunnelConfig = DEFAULT_CONFIG) -> _dt.date:
+    """The report date of a run at the instant ``run_time``: the day before
+    its calendar day in the report zone.  A time without zone is UTC."""
+    instant = run_time if run_time.tzinfo else run_time.replace(tzinfo=_dt.timezone.utc)
+    return instant.astimezone(ZoneInfo(cfg.report_zone)).date() - _dt.timedelta(days=1)
+
+
+def run_daily_report(src: PaymentSources, run_time: _dt.datetime, history_path: str, export_path: str | None = None,
+                     cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The scheduled run: publish the report of the day before ``run_time``
+    and return its board of rates and alerts (``monitoring.report_board``),
+    read from the history.  A second run on the same day replaces the first."""
+    day = report_date_at(run_time, cfg)
+    publish_daily_report(src, day, history_path, cfg, export_path)
+    history = src.ledger.sparkSession.read.parquet(history_path)
+    return report_board(history.filter(F.col("report_date") == F.lit(day)), cfg)

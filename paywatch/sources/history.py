@@ -33,6 +33,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to a fresh scratch folder and read
+    again: later steps read only the columns they use, and a lost executor
+    costs no earlier work."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None before its first write.  Any
     other failure to read it is raised."""

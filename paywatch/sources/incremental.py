@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
-from paywatch.functions.columns import wall_clock
+from paywatch.functions.columns import start_of, wall_clock
 from paywatch.sources.history import overwrite_partitions, read_if_exists
 from paywatch.sources.tables import GATEWAY_SCHEMA, LEDGER_SCHEMA
 
@@ -39,11 +39,11 @@ def batch_bounds(df: DataFrame, ts: str, unit: str, after) -> list:
     """Start of each ``unit`` bucket of ``ts`` holding rows at or after
     ``after``; one value per bucket, so the list is bounded by the time span."""
     rows = df if after is None else df.filter(F.col(ts) >= wall_clock(after))
-    buckets = rows.select(F.date_trunc(unit, F.col(ts)).cast("timestamp_ntz").alias("b")).distinct().orderBy("b").collect()
+    buckets = rows.select(start_of(unit, ts).alias("b")).distinct().orderBy("b").collect()
     return [r[0] for r in buckets]
 
 
-def _next_bound(b, unit: str):
+def next_bound(b, unit: str):
     if unit == "hour":
         return b + _dt.timedelta(hours=1)
     if unit == "day":
@@ -69,7 +69,7 @@ def ledger_incremental_load(ledger: DataFrame, target: str, progress: str, unit:
     for b in batch_bounds(ledger, "LoadedAt", unit, after):
         if max_batches is not None and done >= max_batches:
             break
-        batch = (ledger.filter((F.col("LoadedAt") >= wall_clock(b)) & (F.col("LoadedAt") < wall_clock(_next_bound(b, unit))))
+        batch = (ledger.filter((F.col("LoadedAt") >= wall_clock(b)) & (F.col("LoadedAt") < wall_clock(next_bound(b, unit))))
                  .withColumn("txn_date", F.to_date("TransactionTime")))
         dates = [r[0] for r in batch.select("txn_date").distinct().collect()]
         existing = read_if_exists(spark, target, LEDGER_TARGET_SCHEMA)
@@ -115,7 +115,7 @@ def gateway_current_load(gateway: DataFrame, target: str, progress: str, unit: s
     for b in batch_bounds(gateway, "CreatedAt", unit, after):
         if max_batches is not None and done >= max_batches:
             break
-        batch = gateway.filter((F.col("CreatedAt") >= wall_clock(b)) & (F.col("CreatedAt") < wall_clock(_next_bound(b, unit))))
+        batch = gateway.filter((F.col("CreatedAt") >= wall_clock(b)) & (F.col("CreatedAt") < wall_clock(next_bound(b, unit))))
         overwrite_partitions(current_reports(batch).withColumn("batch", F.lit(f"{b:%Y-%m-%dT%H}")), target, "batch")
         write_progress(spark, progress, b)
         done += b != after  # reading the last batch again is no new one

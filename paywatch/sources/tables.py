@@ -84,12 +84,21 @@ REPORT_SCHEMA = StructType(
     + [StructField("loaded_at", TimestampNTZType())]
 )
 
+# The file each daily run sent, as text.
+REPORT_RUNS_SCHEMA = StructType([
+    StructField("run_id", LongType()),
+    StructField("report_date", DateType()),
+    StructField("delivered_at", TimestampNTZType()),
+    StructField("payload", StringType()),
+])
+
 TABLE_SCHEMAS = {
     "payment_transactions": LEDGER_SCHEMA,
     "gateway_reports": GATEWAY_SCHEMA,
     "order_sites": ORDER_SITES_SCHEMA,
     "recurring_orders": RECURRING_SCHEMA,
     "published_reports": REPORT_SCHEMA,
+    "report_runs": REPORT_RUNS_SCHEMA,
 }
 
 
@@ -122,6 +131,8 @@ class PaymentSources:
     gateway: DataFrame
     order_sites: DataFrame
     recurring: DataFrame
+    # When each order began, if such a table is kept (sources.order_starts).
+    order_starts: DataFrame | None = None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, base: str) -> "PaymentSources":

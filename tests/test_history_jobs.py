@@ -42,11 +42,16 @@ def test_delivered_rows_upsert_latest_wins(spark, root):
 def test_backfill_resumes_without_duplicates(spark, root):
     src = PaymentSources.from_parquet(spark, f"{root}/sf0.001")
     path = scratch_path(spark, "t_backfill")
-    assert run_history_backfill(src, "2024-02-27", "2024-03-02", path) == [
-        (dt.date(2024, 2, 27), dt.date(2024, 2, 29)),
-        (dt.date(2024, 3, 1), dt.date(2024, 3, 2))]
+    days = [dt.date(2024, 2, 27) + dt.timedelta(days=i) for i in range(5)]
+    assert run_history_backfill(src, "2024-02-28", "2024-02-29", path) == days[1:3]
+    assert run_history_backfill(src, "2024-02-27", "2024-03-02", path) == [days[0], *days[3:]]
     assert run_history_backfill(src, "2024-02-27", "2024-03-02", path) == []
-    assert spark.read.parquet(path).count() == 20
+    history = spark.read.parquet(path)
+    assert history.count() == 20
+    for day in (days[0], days[4]):
+        got = history.filter(F.col("report_date") == day).orderBy(F.col("Period").desc())
+        want = daily_funnel_report(src, day)
+        assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
 def test_exported_json_array_reads_back(spark, root):
