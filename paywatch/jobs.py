@@ -15,7 +15,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paywatch.plans import attribution, outages, unsettled
+from paywatch.operators.periods import as_date, report_dates
+from paywatch.plans import attribution, lost_reports, outages, reach, unsettled
 from paywatch.plans import diagnostics as diag
 from paywatch.plans import inspection as ins
 from paywatch.plans import monitoring as mon
@@ -90,8 +91,6 @@ def try_deep_dive_timeline(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_as_loaded(spark: SparkSession, base: str, report_date=REPORT_DATE, cutoff=None) -> DataFrame:
-    from paywatch.operators.periods import as_date
-
     if cutoff is None:
         cutoff = dt.datetime.combine(as_date(report_date) + dt.timedelta(days=1), dt.time(6, 0))
     return rep.daily_funnel_report(_src(spark, base).as_loaded(cutoff), report_date)
@@ -291,6 +290,16 @@ def unpaid_try_orders(spark: SparkSession, base: str) -> DataFrame:
     return unsettled.unpaid_try_orders(_src(spark, base))
 
 
+def recover_lost_reports(spark: SparkSession, base: str) -> DataFrame:
+    return lost_reports.recover_lost_reports(_src(spark, base))
+
+
+def period_reach(spark: SparkSession, base: str, first=FIRST_DATE, last=LAST_DATE) -> DataFrame:
+    path = scratch_path(spark, "day_summaries")
+    reach.update_day_summaries(_src(spark, base), path)
+    return reach.period_reach(spark.read.parquet(path), report_dates(spark, first, last))
+
+
 # Diagnostics -------------------------------------------------------------------
 
 def busiest_orders(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
