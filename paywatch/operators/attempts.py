@@ -101,3 +101,14 @@ def reconciled_attempts(ledger: DataFrame, gateway: DataFrame, funnel: str | Non
     if dedupe:
         rows = distinct_attempts(rows)
     return classify(with_reports(rows, gateway, columns))
+
+
+def attempt_outcomes(ledger: DataFrame, gateway: DataFrame, funnel: str = "try",
+                     cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per distinct eligible ledger row with ok_any / fail_any: its
+    reconciled outcome is true (false) in some matching report or, without
+    a report, in the ledger."""
+    r = reconciled_attempts(ledger, gateway, funnel=funnel, cfg=cfg)
+    return r.groupBy("txn_id", "OrderID", "TransactionTime", "TransactionType", "Sum", "pmt_method").agg(
+        F.max(F.col("succeeded").eqNullSafe(True).cast("int")).alias("ok_any"),
+        F.max((F.col("succeeded") == F.lit(False)).cast("int")).alias("fail_any"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paywatch.config import AUTH_MODIFIED, AUTH_ORIGINAL, CAPTURE_POST_PURCHASE, DEFAULT_CONFIG, FunnelConfig
 from paywatch.functions.columns import country, payment_method, rate
-from paywatch.operators.attempts import distinct_attempts, eligible, reconciled_attempts, with_reports
+from paywatch.operators.attempts import attempt_outcomes, distinct_attempts, eligible, reconciled_attempts, with_reports
 from paywatch.operators.joins import skew_safe_join
 from paywatch.operators.periods import as_date, report_dates, reporting_periods, tag_periods
 from paywatch.operators.purchases import capture_rows, purchase_milestones, range_starts, starts_frame
@@ -170,16 +170,6 @@ def late_arrival_report(ledger: DataFrame) -> DataFrame:
         F.count(F.when(F.to_date(l) > F.date_add(F.to_date(t), 1), 1)).alias("loaded_after_next_day"))
 
 
-def _txn_outcomes(src: PaymentSources, funnel: str = "try", cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per distinct eligible ledger row with ok_any / fail_any: its
-    reconciled outcome is true (false) in some matching report or, without
-    a report, in the ledger."""
-    r = reconciled_attempts(src.ledger, src.gateway, funnel=funnel, cfg=cfg)
-    return r.groupBy("txn_id", "OrderID", "TransactionTime", "TransactionType", "Sum", "pmt_method").agg(
-        F.max(_ok().cast("int")).alias("ok_any"),
-        F.max((F.col("succeeded") == F.lit(False)).cast("int")).alias("fail_any"))
-
-
 def method_switches(src: PaymentSources, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     r = reconciled_attempts(src.ledger, src.gateway, funnel="try", cfg=cfg)
     ends = r.groupBy("OrderID").agg(
@@ -192,7 +182,7 @@ def method_switches(src: PaymentSources, cfg: FunnelConfig = DEFAULT_CONFIG) ->
 
 
 def attempt_sessions(src: PaymentSources, gap_minutes: int = 30, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    txns = _txn_outcomes(src, cfg=cfg)
+    txns = attempt_outcomes(src.ledger, src.gateway, cfg=cfg)
     s = sessions(txns, ["OrderID"], ["TransactionTime", "txn_id"], gap_minutes)
     return s.groupBy("OrderID", "session_no").agg(
         F.min("TransactionTime").alias("session_start"), F.max("TransactionTime").alias("session_end"),
@@ -200,7 +190,7 @@ def attempt_sessions(src: PaymentSources, gap_minutes: int = 30, cfg: FunnelConf
 
 
 def _auth_txns_of_try_orders(src, cfg):
-    txns = _txn_outcomes(src, cfg=cfg).filter(F.col("TransactionType") == cfg.auth_type)
+    txns = attempt_outcomes(src.ledger, src.gateway, cfg=cfg).filter(F.col("TransactionType") == cfg.auth_type)
     firsts = (eligible(src.ledger, "try", cfg).groupBy("OrderID")
               .agg(F.min(F.to_date("TransactionTime")).alias("first_date")))
     return skew_safe_join(txns, firsts, "OrderID", counted=eligible(src.ledger, "try", cfg))
