@@ -6,7 +6,7 @@ fingerprint is the sorted sketch in hexadecimal, eight digits for each hash.
 
 Everything is built-in SQL expressions. Documents are put next to their successor in id order without a global sort:
 ids fall into ranges of about equal size, each range is ordered on its own, and the first document of every range is
-also handed to the range before.
+also handed to the range before. Texts are shuffled once, before they are sketched.
 
 Defined results: a NULL text counts as empty and has an empty fingerprint; two empty sketches are alike (1) if the
 texts' words are equal and else not (0); rows with equal ids follow each other in a fixed order; rows without id come
@@ -18,11 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paywatch.llm.written import written
+
 #: Share of the shingle hashes that a sketch retains, as 1 / SCALE.
 SCALE = 4
 _HASH_BITS = 32
 #: Documents in a range of ids, about.
 ROWS_PER_RANGE = 2_000
+#: Stretches of equally many documents; each is cut into ranges by its own density of ids.
+STRETCHES = 100
 #: Ranges that rows without id are spread over.
 RANGES_WITHOUT_ID = 1_000
 
@@ -54,6 +58,18 @@ def likeness(one: str, other: str) -> Column:
     return F.when(united > 0, shared / united).otherwise((F.col(f"{one}_hash") == F.col(f"{other}_hash")).cast("double"))
 
 
+def containment(one: Column | str, other: Column | str) -> Column:
+    """Estimated share of the first text's shingles that the second has too, from their sketches; NULL if the first
+    sketch is empty. It stays unbiased however much longer the second text is."""
+    return F.try_divide(F.size(F.array_intersect(one, other)), F.size(one))
+
+
+def united(sketches: DataFrame, *keys: str) -> DataFrame:
+    """One `sketch` for each value of ``keys``: that of all their texts' shingles together."""
+    hashes = sketches.select(*keys, F.explode("sketch").alias("_hash"))
+    return hashes.groupBy(*keys).agg(F.sort_array(F.collect_set("_hash")).alias("sketch"))
+
+
 def _sketched(rows: DataFrame, text: str, name: str) -> DataFrame:
     words = f"{name}_words"
     return (
@@ -64,13 +80,18 @@ def _sketched(rows: DataFrame, text: str, name: str) -> DataFrame:
 
 def _with_range(docs: DataFrame) -> DataFrame:
     """Add id_range: about ROWS_PER_RANGE documents of adjacent ids share one; far-off ids do not widen the others."""
-    quarter, three_quarters, rows = docs.select(
-        F.percentile_approx("doc_id", F.lit(0.25)), F.percentile_approx("doc_id", F.lit(0.75)), F.count("doc_id")
-    ).first()
-    width = max(1, round(2 * ((three_quarters or 0) - (quarter or 0)) * ROWS_PER_RANGE / max(rows, 1)))
+    shares = F.lit([i / STRETCHES for i in range(STRETCHES + 1)])
+    bounds, rows = docs.select(F.percentile_approx("doc_id", shares, STRETCHES * 100), F.count("doc_id")).first()
+    bounds = sorted(set(bounds or [0]))
+    ranges = max(1, round(rows / ROWS_PER_RANGE / STRETCHES))  # in each stretch
+    stretches = F.lit(bounds).cast("array<bigint>")
+    stretch = F.greatest(F.lit(1), F.size(F.filter(stretches, lambda low: low <= F.col("doc_id"))))
+    low, high = F.get(stretches, stretch - 1), F.coalesce(F.get(stretches, stretch), F.lit(bounds[-1]) + 1)
+    part = F.floor((F.col("doc_id") - low) / F.greatest(high - low, F.lit(1)) * ranges)
+    inside = F.least(F.greatest(part, F.lit(0)), F.lit(ranges - 1))
     spread = F.pmod(F.xxhash64("text"), F.lit(RANGES_WITHOUT_ID))
     return docs.withColumn("has_id", F.col("doc_id").isNotNull()).withColumn(
-        "id_range", F.when(F.col("has_id"), F.floor(F.col("doc_id") / width)).otherwise(spread)
+        "id_range", F.when(F.col("has_id"), stretch * ranges + inside).otherwise(spread)
     )
 
 
@@ -81,7 +102,8 @@ def with_range_heads(docs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(F.lit(0)).orderBy(*key)  # a row for each range, not for each document
     to_end = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     before = F.coalesce(F.lag(F.struct(*key)).over(in_order), F.last(F.struct(*key)).over(to_end))
-    heads = ranged.groupBy(*key).agg(F.min("doc_id").alias("first_id")).withColumn("before", before)
+    # Written, so that Spark knows its size: it is sent to all tasks if small, and no text is shuffled for it.
+    heads = written(ranged.groupBy(*key).agg(F.min("doc_id").alias("first_id")).withColumn("before", before), "range-heads")
     handed = ranged.join(heads, key).where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select(
         *docs.columns, F.col("before.has_id").alias("has_id"), F.col("before.id_range").alias("id_range"), F.lit(1).alias("handed")
     )
@@ -101,12 +123,13 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprints of each document and of its edited text, and how like they are.
 
     The edited text has the last quarter of the document's code points replaced by the first as many of the next
-    document. near_edited and near_next compare the document's fingerprint with the edited text's and the next one's.
+    document. near_edited and near_next compare the document's fingerprint with the edited text's and the next one's;
+    held_by_edited is the share of the document that the edited text still holds.
     """
     rows = with_range_heads(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     in_order = Window.partitionBy("has_id", "id_range").orderBy("handed", "doc_id", F.xxhash64("text"), "text")
     following = F.lead(F.struct("text", "own_sketch", "own_hash")).over(in_order)
-    rows = _sketched(rows, "text", "own").withColumn("next", following).where("handed = 0")
+    rows = _sketched(rows.repartition("has_id", "id_range"), "text", "own").withColumn("next", following).where("handed = 0")
     rows = rows.select("*", "next.text", "next.own_sketch", "next.own_hash").toDF(
         *rows.columns, "next_text", "next_sketch", "next_hash"
     )
@@ -118,4 +141,5 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint_of(F.col("own_sketch")).alias("fingerprint"), fingerprint_of(F.col("edited_sketch")).alias("edited_fingerprint"),
         likeness("own", "edited").alias("near_edited"), likeness("own", "next").alias("near_next"),
+        containment("own_sketch", "edited_sketch").alias("held_by_edited"),
     )

@@ -241,6 +241,31 @@ def test_fingerprints_of_edited_texts(spark):
     assert all(0.4 < row.near_edited < 0.8 and row.near_next < 0.1 for row in rows[len(ODD) : -1])
 
 
+def test_sketches_tell_containment_and_unite(spark):
+    parts = [prose(i, 1500) for i in range(4)]
+    found = fingerprints.fingerprint_documents(documents(spark, [*parts, " ".join(parts), prose(9, 1500)]))
+    sketches = {row.doc_id: row.sketch for row in found.collect()}
+    rows = spark.createDataFrame([(sketches[i], sketches[j]) for i, j in ((0, 4), (4, 0), (5, 4))], "one array<int>, other array<int>")
+    inside, back, foreign = (row[0] for row in rows.select(fingerprints.containment("one", "other")).collect())
+    assert inside == 1 and 0.2 < back < 0.3 and foreign < 0.05
+    united = fingerprints.united(found.filter("doc_id < 4").withColumn("part", F.lit(1)), "part").first().sketch
+    # They differ where parts meet: a pair of words in the long text, a last word alone in the parts.
+    assert len(set(united) ^ set(sketches[4])) <= 2 * 3
+
+
+def test_successors_among_dense_and_scattered_ids(spark):
+    rng = random.Random(8)
+    ids = [*range(3000), *(rng.getrandbits(62) for _ in range(4000))]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    ranges = fingerprints._with_range(docs).groupBy("has_id", "id_range").count()
+    assert ranges.agg(F.max("count")).first()[0] < fingerprints.ROWS_PER_RANGE
+    edited = {row.doc_id: row.edited_sha256 for row in fingerprints.compare_with_edits(docs).collect()}
+    in_order = sorted(ids)
+    for one, following in zip(in_order, [*in_order[1:], in_order[0]], strict=True):
+        own, other = f"text {one}", f"text {following}"
+        assert edited[one] == hashlib.sha256((own[: len(own) - len(own) // 4] + other[: len(own) // 4]).encode()).hexdigest()
+
+
 def test_empty_tables(spark, rank_file):
     none = documents(spark, ["x"]).limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
