@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywatch.operators.periods import as_date, report_dates
-from paywatch.plans import attribution, lost_reports, outages, reach, unsettled
+from paywatch.plans import attribution, drop_deep_dive, lost_reports, outages, reach, recovery, unsettled
 from paywatch.plans import diagnostics as diag
 from paywatch.plans import inspection as ins
 from paywatch.plans import monitoring as mon
@@ -300,6 +300,18 @@ def period_reach(spark: SparkSession, base: str, first=FIRST_DATE, last=LAST_DAT
     return reach.period_reach(spark.read.parquet(path), report_dates(spark, first, last))
 
 
+def renewal_recovery_curve(spark: SparkSession, base: str) -> DataFrame:
+    return recovery.renewal_recovery_curve(_src(spark, base))
+
+
+def good_customers_blocked(spark: SparkSession, base: str) -> DataFrame:
+    return recovery.good_customers_blocked(_src(spark, base))
+
+
+def try_drop_deep_dive(spark: SparkSession, base: str, first=FIRST_DATE, last=LAST_DATE) -> DataFrame:
+    return drop_deep_dive.try_drop_deep_dive(_src(spark, base), first, last)
+
+
 # Diagnostics -------------------------------------------------------------------
 
 def busiest_orders(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
