@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,18 +33,29 @@ PASSAGE = 400
 _GRAM = PASSAGE // 2
 _CHOICES = PASSAGE - _GRAM + 1
 _BASE = 0x9E3779B97F4A7C15
+#: Texts up to this many bytes share one table of powers.
+_KEPT_POWERS = 1 << 17
 #: Stretches whose suffixes are sorted together, at least (whole anchors).
 _TOGETHER = 500
 #: Suffixes of a common anchor that a task holds at once, about; anchors with more are counted across the cluster.
 SORTED_TOGETHER = 200_000
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+@lru_cache(maxsize=2)
+def _first_powers(base: int) -> np.ndarray:
+    return _all_powers(base, _KEPT_POWERS)
+
+
+def _all_powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n, base, dtype=np.uint64)
     powers[:1] = 1
     return np.multiply.accumulate(powers)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    return _first_powers(base)[:n] if n <= _KEPT_POWERS else _all_powers(base, n)
+
+
 def anchored_stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, first window and number of windows of each run of windows with a common anchor."""
     n = len(data)
@@ -192,7 +204,7 @@ def remove_repeated_passages(docs: DataFrame, most: int = SORTED_TOGETHER) -> Da
     """doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and kept (the bytes left) of every document."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", _text_key(F.col("text")))
     texts = rows.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-    found = _stretches(rows).checkpoint()
+    found = written(_stretches(rows), "anchored-stretches")
     place = F.struct("text_key", "first")
     repeated = found.groupBy("anchor").agg(
         F.min(place).alias("low"), F.max(place).alias("high"), (F.sum("windows") > most).alias("hot")
