@@ -30,6 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Distinct matches that a worker remembers; beyond that it starts anew.
 REMEMBERED = 400_000
+#: Characters whose ids and decoded text a worker hands over at once, about.
+OUTPUT_CHARS = 2_000_000
 _NO_PAIR = 1 << 62
 #: Matches of up to so many bytes are merged side by side in arrays; texts taken together for that.
 _SHORT = (8, 16, 32)
@@ -203,6 +205,13 @@ def read_rank_file(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def _parts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The batch in pieces of about OUTPUT_CHARS characters; a text stays whole."""
+    part = (batch["text"].str.len().cumsum() // OUTPUT_CHARS).astype("int64")
+    for _, rows in batch.groupby(part, sort=False):
+        yield rows
+
+
 def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """doc_id, n_tokens, token_ids, and the text that the ids decode to."""
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
@@ -210,13 +219,14 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = _codec(shared.value)
         for batch in batches:
-            ids = list(codec.encode_all(batch["text"]))
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "n_tokens": [len(x) for x in ids],
-                "token_ids": [x.astype("int32") for x in ids],
-                "decoded": [codec.decode(x).decode() for x in ids],
-            })
+            for part in _parts(batch):
+                ids = list(codec.encode_all(part["text"]))
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"],
+                    "n_tokens": [len(x) for x in ids],
+                    "token_ids": [x.astype("int32") for x in ids],
+                    "decoded": [codec.decode(x).decode() for x in ids],
+                })
 
     return _id_and_text(docs).mapInPandas(encode, "doc_id long, n_tokens long, token_ids array<int>, decoded string")
 
