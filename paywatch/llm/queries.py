@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paywatch.llm import (
     byte_bpe,
@@ -33,8 +34,10 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """What remains of every document without the passages that occur elsewhere too, as counts and a digest."""
-    return repeated_passages.remove_repeated_passages(_table(spark, folder, "documents")).drop("kept")
+    """What remains of every document without the passages that occur elsewhere too: counts, a digest and the text."""
+    found = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    # A cut may halve a character; what is left of it is shown as a replacement sign.
+    return found.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

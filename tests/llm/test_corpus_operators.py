@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paywatch.llm import (
     byte_bpe, decontamination, fingerprints, html_text, language_id, line_templates, near_duplicates,
-    repeated_passages, revisits, toxicity,
+    queries, repeated_passages, revisits, toxicity,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, text_key string"
@@ -277,3 +277,10 @@ def test_empty_tables(spark, rank_file):
         language_id.identify_languages(none, language_id.fit_language_model(none)),
     ):
         assert result.isEmpty()
+
+
+def test_text_left_of_passages_belongs_to_its_digest(spark):
+    rows = queries.repeated_passage_removal(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001").collect()
+    whole = [row for row in rows if "�" not in row.text]
+    assert len(whole) > 0.9 * len(rows) and any(row.n_removed for row in whole)
+    assert all(hashlib.sha256(row.text.encode()).hexdigest() == row.kept_sha256 for row in whole)
