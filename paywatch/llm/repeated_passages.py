@@ -213,7 +213,8 @@ def remove_repeated_passages(docs: DataFrame, most: int = SORTED_TOGETHER) -> Da
         F.collect_set(F.struct("anchor", "hot", "first", "windows")).alias("listed")
     ).join(texts, "text_key")
     one_of_each = rows.join(listed, "text_key").where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("text_key", "text", "listed")
-    stretches = written(_cut(one_of_each).dropDuplicates(["text_key", "first"]), "stretches")
+    # Repeated rows go while texts are together by key, so that no stretch is shuffled for it.
+    stretches = written(_cut(one_of_each.dropDuplicates(["text_key"])), "stretches")
     sorted_together = stretches.where("NOT hot").select("text_key", "anchor", "first", "stretch")
     covered = _covered(sorted_together.repartition("anchor").sortWithinPartitions("anchor")).unionByName(
         _covered_across(stretches.where("hot"))
