@@ -10,8 +10,8 @@ smallest and the largest key, by the exact overlap of their multisets; links of
 whose members are not all of one class then are compared with further members, first those that share most bands with
 others, such as an original among its edited copies. When that no longer settles half of what is open, an exact join
 on the texts' rarest shingles finds the links left. So two texts that share a band are compared unless they are
-linked already, and a group of near-duplicates takes work by its size, not its square. Exact copies are one text from
-the start.
+linked already, and a group of near-duplicates takes work by its size, not its square. Exact copies are one text, and
+only texts that share a band have their shingles stored.
 
 Defined results: NULL texts count as empty; texts without five words have one shingle of all their words, and those
 without words are alike only if they are equal; a class is named by its smallest doc_id (NULL if all are NULL).
@@ -28,12 +28,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paywatch.llm.written import written
+
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 #: Texts of similarity 0.8 share one of 25 bands of 5 components with probability 0.99995.
 BANDS = 25
 BAND_ROWS = 5
 _SIGNATURE = BANDS * BAND_ROWS
+#: Shingles of the texts whose signatures are drawn in common steps, about; it bounds a worker's memory.
+SIGNED_TOGETHER = 200_000
 _WORD = re.compile(r"\w+")
 
 
@@ -57,39 +61,56 @@ def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(total, return_counts=True)
 
 
-def signature(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Earliest time of each component over the elements' Poisson processes."""
-    earliest = np.full(_SIGNATURE, np.inf)
-    if not len(elements):
+def signatures(found: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """A row for each text, given its elements and weights: each component's earliest time over their Poisson processes.
+
+    The texts take their steps together; a text's row does not depend on the others.
+    """
+    earliest = np.full((len(found), _SIGNATURE), np.inf)
+    if not found:
         return earliest
-    seeds, low, size, limit = [], [], [], []
+    elements, weights = (np.concatenate(x) for x in zip(*found, strict=True))
+    owners = np.repeat(np.arange(len(found)), [len(x) for x, _ in found])
+    seeds, low, size, limit, owner = [], [], [], [], []
     start, width, level = 0, 1, 1
     while (heavy := weights > start).any():
         seeds.append(_mix(elements[heavy] + np.uint64(level)))
         low.append(np.full(heavy.sum(), start))
         size.append(np.full(heavy.sum(), width))
         limit.append(weights[heavy])
+        owner.append(owners[heavy])
         start, width, level = start + width, max(start + width, 1), level + 1
-    seed, first, length, weight = map(np.concatenate, (seeds, low, size, limit))
+    if not seeds:
+        return earliest
+    seed, first, length, weight, text = map(np.concatenate, (seeds, low, size, limit, owner))
     time = np.zeros(len(seed))
     while len(seed):
         seed = _mix(seed + np.uint64(0x9E3779B97F4A7C15))
         time = time - np.log(((seed >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / length
-        ahead = time < earliest.max()
-        seed, first, length, weight, time = seed[ahead], first[ahead], length[ahead], weight[ahead], time[ahead]
+        open_texts = np.unique(text)
+        latest = np.zeros(len(found))
+        latest[open_texts] = earliest[open_texts].max(axis=1)
+        ahead = time < latest[text]
+        seed, first, length, weight, text, time = (x[ahead] for x in (seed, first, length, weight, text, time))
         place = _mix(seed)
         at = first + ((place >> np.uint64(32)) % length.astype(np.uint64)).astype(np.int64)
         counts = at < weight
         component = ((place & np.uint64(0xFFFFFFFF)) % np.uint64(_SIGNATURE)).astype(np.int64)
-        np.minimum.at(earliest, component[counts], time[counts])
+        np.minimum.at(earliest.reshape(-1), (text * _SIGNATURE + component)[counts], time[counts])
     return earliest
 
 
+def signature(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The signature of one text."""
+    return signatures([(elements, weights)])[0]
+
+
 def _band_keys(earliest: np.ndarray) -> np.ndarray:
-    rows = earliest.view(np.uint64).reshape(BANDS, BAND_ROWS)
+    """The bands of each signature, a row for each text."""
+    rows = earliest.view(np.uint64).reshape(-1, BANDS, BAND_ROWS)
     keys = np.arange(BANDS, dtype=np.uint64)
     for k in range(BAND_ROWS):
-        keys = _mix(keys + rows[:, k])
+        keys = _mix(keys + rows[:, :, k])
     return keys.view(np.int64)
 
 
@@ -103,30 +124,55 @@ def _text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def _signed(docs: DataFrame) -> DataFrame:
-    """text_key, bands and shingles of every document with words."""
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(_text_key(F.col("text")).alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def _signed(texts: DataFrame) -> DataFrame:
+    """text_key and bands of every text with words. Copies that one task reads are signed once."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[bytes] = set()
+        keys: list[bytes] = []
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        n = 0
+        for batch in batches:
+            for key, text in zip(batch["text_key"], batch["text"], strict=True):
+                if key in seen:
+                    continue
+                seen.add(key)
+                multiset = shingles(text)
+                if len(multiset[0]):
+                    keys.append(key)
+                    found.append(multiset)
+                    n += len(multiset[0])
+                if n >= SIGNED_TOGETHER:
+                    yield pd.DataFrame({"text_key": keys, "bands": list(_band_keys(signatures(found)))})
+                    keys, found, n = [], [], 0
+        if keys:
+            yield pd.DataFrame({"text_key": keys, "bands": list(_band_keys(signatures(found)))})
+
+    return texts.mapInPandas(sign, "text_key binary, bands array<long>")
+
+
+def _shingle_sets(texts: DataFrame) -> DataFrame:
+    """text_key and shingles (a set that stands for the multiset) of every distinct text."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingles(text) for text in batch["text"]]
-            yield pd.DataFrame({
-                "text_key": batch["text_key"],
-                "bands": [_band_keys(signature(*x)) if len(x[0]) else None for x in found],
-                "shingles": [_numbered(*x) for x in found],
-            })
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at : at + 500]
+                yield pd.DataFrame({"text_key": part["text_key"], "shingles": [_numbered(*shingles(text)) for text in part["text"]]})
 
-    texts = docs.select(_text_key(F.col("text")).alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(sign, "text_key binary, bands array<long>, shingles array<int>")
+    return texts.dropDuplicates(["text_key"]).mapInPandas(cut, "text_key binary, shingles array<int>")
 
 
 def _ordered(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
-def _verified(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs a and b (text keys, a < b) that are near-duplicates."""
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    sets = signed.select("text_key", "shingles").join(paired, "text_key", "left_semi").dropDuplicates(["text_key"])
     found = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return found.where(shared >= THRESHOLD * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
@@ -161,15 +207,19 @@ def _sharing_rare_shingles(texts: DataFrame) -> DataFrame:
     return one.join(other, (one["item"] == other["item"]) & may_be).select("a", "b").distinct()
 
 
-def _roots(signed: DataFrame) -> DataFrame:
-    """node and root of every text that has near-duplicates."""
+def _roots(texts: DataFrame) -> DataFrame:
+    """node and root of every text that has near-duplicates, from text_key and text; repeated rows are one text."""
+    signed = written(_signed(texts), "signatures")
     members = signed.select("text_key", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
-    placed = members.join(buckets, "band")
+    placed = written(members.join(buckets, "band").distinct(), "shared-bands")
+    # Only texts that share a band are ever compared.
+    compared = written(placed.select("text_key").distinct(), "compared-texts")
+    sets = written(_shingle_sets(texts.join(compared, "text_key", "left_semi")), "shingle-sets")
     ends = placed.select("text_key", F.explode(F.array("low", "high")).alias("end")).where("text_key <> end")
-    links = _verified(ends.select(*_ordered("text_key", "end")).distinct(), signed).checkpoint()
+    links = written(_verified(written(ends.select(*_ordered("text_key", "end")).distinct(), "pairs"), sets), "links")
     roots = connected(links)
-    left = _open(placed.where("text_key <> low AND text_key <> high").select("text_key", "band").distinct(), roots)
+    left = _open(placed.where("text_key <> low AND text_key <> high").select("text_key", "band"), roots)
     n_left, n_before = left.count(), None
     while n_left:
         if n_before is None or n_left <= n_before / 2:
@@ -179,10 +229,10 @@ def _roots(signed: DataFrame) -> DataFrame:
             pairs = compared.where("root <> hub_root").select(*_ordered("text_key", "hub")).distinct()
             left = compared.where("text_key <> hub")
         else:
-            texts = signed.join(left.select("text_key", "root").distinct(), "text_key").select("text_key", "root", "shingles")
-            pairs = _sharing_rare_shingles(texts.dropDuplicates(["text_key"]))
+            open_texts = left.select("text_key", "root").distinct()
+            pairs = _sharing_rare_shingles(sets.join(open_texts, "text_key").select("text_key", "root", "shingles"))
             left = left.limit(0)
-        found = _verified(pairs.checkpoint(), signed).checkpoint()
+        found = written(_verified(written(pairs, "pairs"), sets), "links")
         if not found.isEmpty():
             links = links.unionByName(found)
             roots = connected(links)
@@ -214,14 +264,14 @@ def connected(links: DataFrame) -> DataFrame:
 def _classes(docs: DataFrame) -> DataFrame:
     """text_key, root (the text key that stands for its class) of every distinct text, and its smallest doc_id and copies."""
     texts = docs.groupBy(_text_key(F.col("text")).alias("text_key")).agg(F.min("doc_id").alias("doc_id"))
-    roots = _roots(_signed(docs).checkpoint())
+    roots = _roots(_keyed(docs))
     return texts.join(roots.toDF("text_key", "root"), "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
 
 
 def origins(texts: DataFrame) -> DataFrame:
     """content and origin (equal for near-duplicates) of every distinct content, from content (any key) and text."""
     keyed = texts.select("content", _text_key(F.col("text")).alias("text_key")).distinct()
-    roots = _roots(_signed(texts).checkpoint()).toDF("text_key", "root")
+    roots = _roots(_keyed(texts)).toDF("text_key", "root")
     return keyed.join(roots, "text_key", "left").select("content", F.coalesce("root", "text_key").alias("origin"))
 
 
