@@ -10,12 +10,12 @@ language; a model fitted on no rows answers `und` everywhere. Only the id, text
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +35,8 @@ STEP_DOWN = float(np.log(0.4))
 #: Distinct words that a worker remembers; beyond that it starts anew.
 REMEMBERED = 300_000
 
-_WORD = re.compile(r"[^\W\d_]+")
-_SQL_WORD = r"\p{L}+"
+_LETTERS = r"\p{L}+"
+_WORD = regex.compile(_LETTERS)
 
 
 @dataclass
@@ -101,7 +101,7 @@ def fit_language_model(docs: DataFrame, most: int = TRAINING_DOCUMENTS, least: i
     """Count words and n-grams of labelled documents on the cluster; the driver gets only the most common ones."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & may_learn_from(F.col("doc_id")))
     sample = _sample(labelled.select("doc_id", "lang", "text"), most, least)
-    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_SQL_WORD), F.lit(0))).alias("item"))
+    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_LETTERS), F.lit(0))).alias("item"))
     words = written(words.groupBy("lang", "item").agg(F.count("*").alias("n")), "language-words")
     padded = F.concat(F.lit(" "), "item", F.lit(" "))
     grams = words.select("lang", "n", padded.alias("w")).select(
