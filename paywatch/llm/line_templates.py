@@ -10,7 +10,8 @@ without any of them being boilerplate, so near-duplicates count as one origin, h
 
 Lines also recur word for word. The longer a line, the less likely is it the same by chance, so the number of origins
 needed falls with its length: from many for a single word to two for a long passage. Where fewer than LEAST_ORIGINS
-have a line, two of them must share no other such line; else they are versions of one text, which keeps it.
+have a line, two of them must be unrelated: all such lines that they share make up less than RELATED_SHARE of the shorter
+one. Else they are versions of one text, which keeps the line. A notice of several paragraphs thus goes as a whole.
 
 Defined results: NULL texts stay NULL and empty ones empty; blank lines stay; a document
 that has only recurring lines keeps them all, so no document is emptied; all other columns and repeated rows stay.
@@ -36,6 +37,8 @@ SIMILARITY = 0.6
 LEAST_ORIGINS = 10
 #: Origins that a line repeated word for word has at least: this number divided by its tokens, but two.
 ORIGINS_OF_ONE_TOKEN = 40
+#: Share of the shorter text's tokens that two versions of one text have in common, at least.
+RELATED_SHARE = 0.5
 
 _LINE_BREAK = "\n"
 
@@ -56,30 +59,40 @@ def _lines(contents: DataFrame) -> DataFrame:
 
 
 def _leaves(lines: DataFrame) -> DataFrame:
-    """content, leaf and needed (origins) of each line, once by its template's leaf and once by its wording."""
+    """content, leaf, needed (origins) and length (tokens) of each line, once by its template's leaf and once by its wording."""
     by_wording = F.greatest(F.lit(2), F.ceil(ORIGINS_OF_ONE_TOKEN / F.size("tokens")).cast("int"))
     both = F.array(
         F.struct("leaf", F.lit(LEAST_ORIGINS).alias("needed")), F.struct(F.col("wording").alias("leaf"), by_wording.alias("needed"))
     )
-    return lines.select("content", F.explode(both).alias("x")).select("content", "x.leaf", "x.needed").where("leaf IS NOT NULL")
+    each = lines.select("content", F.size("tokens").alias("length"), F.explode(both).alias("x"))
+    return each.select("content", "x.leaf", "x.needed", "length").where("leaf IS NOT NULL")
 
 
 def _recurring(contents: DataFrame, leaves: DataFrame) -> DataFrame:
-    """leaf of the lines that documents of enough different origins have, from content, leaf and needed (origins) of each line."""
+    """leaf of the lines that documents of enough different origins have, from `_leaves`."""
     spread = leaves.groupBy("leaf", "needed").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
     common = written(spread.where("n >= needed AND low < high").select("leaf"), "common-leaves")
     held = written(leaves.join(common, "leaf", "left_semi").distinct(), "documents-of-leaves")
     # Only documents with a common line are compared with each other.
-    origins = near_duplicates.origins(contents.join(held.select("content").distinct(), "content", "left_semi"))
-    found = held.join(origins, "content").select("leaf", "needed", "origin").distinct()
+    compared = contents.join(held.select("content").distinct(), "content", "left_semi")
+    origins = written(near_duplicates.origins(compared), "origins")
+    found = held.join(origins, "content").select("leaf", "needed", "length", "origin").distinct()
     counts = found.groupBy("leaf", "needed").agg(F.count("*").alias("origins")).where("origins >= needed").select("leaf", "origins")
     counts = written(counts, "origins-of-leaves")
-    few = found.join(counts.where(F.col("origins") < LEAST_ORIGINS), "leaf").groupBy("leaf").agg(F.sort_array(F.collect_set("origin")).alias("of"))
-    pairs = few.select("leaf", F.posexplode("of").alias("at", "one"), "of").select(
-        "leaf", "one", F.explode(F.expr("slice(of, at + 2, size(of))")).alias("other")
+    few = found.join(counts.where(F.col("origins") < LEAST_ORIGINS), "leaf").groupBy("leaf", "length").agg(
+        F.sort_array(F.collect_set("origin")).alias("of")
     )
-    unrelated = pairs.groupBy("one", "other").agg(F.count("*").alias("shared"), F.min("leaf").alias("leaf")).where("shared = 1")
-    return counts.where(F.col("origins") >= LEAST_ORIGINS).select("leaf").unionByName(unrelated.select("leaf").distinct())
+    pairs = few.select("leaf", "length", F.posexplode("of").alias("at", "one"), "of").select(
+        "leaf", "length", "one", F.explode(F.expr("slice(of, at + 2, size(of))")).alias("other")
+    )
+    pairs = written(pairs, "origins-with-a-common-line")
+    tokens = contents.select("content", F.size(F.split(F.trim("text"), r"\s+")).alias("tokens"))
+    sizes = written(tokens.join(origins, "content").groupBy("origin").agg(F.min("tokens").alias("tokens")), "sizes-of-origins")
+    shared = pairs.groupBy("one", "other").agg(F.sum("length").alias("shared"))
+    shared = shared.join(sizes.toDF("one", "of_one"), "one").join(sizes.toDF("other", "of_other"), "other")
+    unrelated = shared.where(F.col("shared") < RELATED_SHARE * F.least("of_one", "of_other")).select("one", "other")
+    apart = pairs.join(unrelated, ["one", "other"], "left_semi").select("leaf").distinct()
+    return counts.where(F.col("origins") >= LEAST_ORIGINS).select("leaf").unionByName(apart)
 
 
 def _templates(lines: DataFrame) -> DataFrame:

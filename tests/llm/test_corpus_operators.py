@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -230,6 +231,39 @@ def test_page_text_is_the_article(spark):
     assert [html_text.main_text(x) for x in (None, "", "<p>", "<nav>menu</nav>")] == [""] * 4
 
 
+def test_a_notice_of_two_paragraphs_goes_but_versions_of_a_text_keep_theirs(spark):
+    notice = f"{prose(900, 30)}\n{prose(901, 30)}"
+    unrelated = [f"{prose(i, 200)}\n{notice}" for i in range(9)]
+    common = f"{prose(910, 60)}\n{prose(911, 60)}"
+    versions = [f"{common}\n{prose(920 + i, 60)}" for i in range(2)]
+    rows = line_templates.drop_recurring_lines(documents(spark, unrelated + versions)).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate([prose(i, 200) for i in range(9)] + versions))
+
+
+def test_numerals_are_no_letters():
+    model = language_id.LanguageModel(["en"], {}, {}, np.zeros(1))
+    guesser = language_id.LanguageGuesser(model)
+    assert [guesser.guess(text)[0] for text in ("½", "²", "①", "Ⅷ", "7", None, "", "é")] == ["und"] * 7 + ["en"]
+
+
+def test_parts_of_an_article_stay_whatever_their_names():
+    article = (
+        f'<article><p>{prose(1)}</p><section id="related-work"><h2>Related work</h2><p>{prose(2)}</p></section>'
+        '<table class="market-share"><tr><td>Acme 40%</td></tr></table><pre>x = 1 <span class="hljs-comment"># one</span></pre>'
+        '<div class="related-links"><a href="/a">More</a> <a href="/b">Other news</a></div>'
+        '<div class="share">Send this</div><section class="comments-area"><p>First!</p></section><p>End</p></article>'
+    )
+    assert html_text.main_text(article) == f"{prose(1)} Related work {prose(2)} Acme 40% x = 1 # one End"
+
+
+def test_short_paragraphs_in_their_own_division_stay(spark):
+    html = f'<body><div><a href="/">Start</a></div><div><p>{prose(1)}</p></div><div><p>Short.</p></div><div><p>{prose(2)}</p></div></body>'
+    pages = spark.createDataFrame([(1, "u", html, "own"), (1, "u", html, "own"), (2, None, None, "own")], "page_id long, url string, html string, text string")
+    text = f"{prose(1)} Short. {prose(2)}"
+    rows = sorted(map(tuple, html_text.extract_main_text(pages).collect()))
+    assert rows == [(1, "u", text, len(text)), (1, "u", text, len(text)), (2, None, "", 0)]
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = [*ODD, *(prose(i, 400) for i in range(5))]
     rows = sorted(fingerprints.compare_with_edits(documents(spark, texts)).collect())
