@@ -70,3 +70,21 @@ def test_as_loaded_backfill_equals_filtered_runs(spark, root):
         one = hist.filter(F.col("report_date") == d).orderBy(F.col("sort_order").desc()).drop(
             "report_date", "sort_order")
         assert rows_of(one) == rows_of(daily_funnel_report(src.as_loaded(cutoff), d))
+
+
+def test_as_loaded_copies_follow_changes_not_report_dates(spark):
+    """Two attempts (made up for the test), one reported five days late, over 29 report dates."""
+    import datetime as dt
+
+    from paywatch.plans.as_loaded import by_stretch, seen_attempts
+    from tests.test_edge_cases import T0, report_row, sources, txn
+
+    late = report_row("late", "True") | {"CreatedAt": T0 + dt.timedelta(days=5)}
+    rows = [txn(1, 7, 20, False, token="late", txn_id=1), txn(2, 7, 20, True, txn_id=2)]
+    src = sources(spark, [r | {"LoadedAt": T0} for r in rows], [late])
+    first, last = T0.date(), T0.date() + dt.timedelta(days=28)
+    copies = by_stretch(seen_attempts(src, first, last), first, last)
+    got = sorted((r["OrderID"], r["range_start"]["since"], r["range_start"]["until"], r["succeeded"]) for r in copies.collect())
+    end, reported = last + dt.timedelta(days=1), got[0][2]
+    assert got == [(1, first, reported, False), (1, reported, end, True), (2, first, end, True)]
+    assert dt.timedelta(days=4) <= reported - first <= dt.timedelta(days=5)
