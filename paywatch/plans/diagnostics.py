@@ -9,16 +9,16 @@ per-order sequence questions use the chunked helpers of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywatch.config import AUTH_MODIFIED, AUTH_ORIGINAL, CAPTURE_POST_PURCHASE, DEFAULT_CONFIG, FunnelConfig
-from paywatch.functions.columns import country, payment_method, rate
+from paywatch.functions.columns import country, payment_method, rate, start_of
 from paywatch.operators.attempts import attempt_outcomes, distinct_attempts, eligible, reconciled_attempts, with_reports
 from paywatch.operators.joins import skew_safe_join
 from paywatch.operators.periods import as_date, report_dates, reporting_periods, tag_periods
 from paywatch.operators.purchases import capture_rows, purchase_milestones, range_starts, starts_frame
-from paywatch.operators.sequence import running_before, sessions
+from paywatch.operators.sequence import running_before
 from paywatch.operators.try_orders import try_order_method_flags, try_orders, try_stage_rows
 from paywatch.sources.tables import TABLE_SCHEMAS, PaymentSources
 
@@ -182,11 +182,24 @@ def method_switches(src: PaymentSources, cfg: FunnelConfig = DEFAULT_CONFIG) ->
 
 
 def attempt_sessions(src: PaymentSources, gap_minutes: int = 30, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    txns = attempt_outcomes(src.ledger, src.gateway, cfg=cfg)
-    s = sessions(txns, ["OrderID"], ["TransactionTime", "txn_id"], gap_minutes)
-    return s.groupBy("OrderID", "session_no").agg(
-        F.min("TransactionTime").alias("session_start"), F.max("TransactionTime").alias("session_end"),
-        F.count(F.lit(1)).alias("attempts"), (F.max("ok_any") == 1).alias("succeeded"))
+    """Checkout sessions of each order.  Attempts are first put together within
+    an hour, then these few pieces across hours, so attempts move once and a
+    busy order is spread over its hours."""
+    def starts(begin: Column, previous_end: Column) -> Column:
+        return (previous_end.isNull() | (begin > previous_end + F.make_dt_interval(mins=F.lit(gap_minutes)))).cast("int")
+
+    t = F.col("TransactionTime")
+    hour = Window.partitionBy("OrderID", "_hour").orderBy("TransactionTime", "txn_id")
+    rows = attempt_outcomes(src.ledger, src.gateway, cfg=cfg).withColumn("_hour", start_of("hour"))
+    rows = rows.withColumn("_new", starts(t, F.lag(t).over(hour))).withColumn("_piece", F.sum("_new").over(hour))
+    pieces = rows.groupBy("OrderID", "_hour", "_piece").agg(
+        F.min(t).alias("_start"), F.max(t).alias("_end"), F.count(F.lit(1)).alias("_attempts"), F.max("ok_any").alias("_ok"))
+    order = Window.partitionBy("OrderID").orderBy("_hour", "_piece")
+    pieces = pieces.withColumn("_new", starts(F.col("_start"), F.lag("_end").over(order))).withColumn(
+        "session_no", F.sum("_new").over(order).cast("int"))
+    return pieces.groupBy("OrderID", "session_no").agg(
+        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+        F.sum("_attempts").alias("attempts"), (F.max("_ok") == 1).alias("succeeded"))
 
 
 def _auth_txns_of_try_orders(src, cfg):

@@ -88,3 +88,13 @@ def test_as_loaded_copies_follow_changes_not_report_dates(spark):
     end, reported = last + dt.timedelta(days=1), got[0][2]
     assert got == [(1, first, reported, False), (1, reported, end, True), (2, first, end, True)]
     assert dt.timedelta(days=4) <= reported - first <= dt.timedelta(days=5)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sessions_read_the_ledger_once_with_and_once_without_tokens(spark, root):
+    from paywatch.plans.diagnostics import attempt_sessions
+
+    assert _plan(attempt_sessions(_src(spark, root, "sf0.001"))).count("FileScan parquet") == 3
