@@ -7,8 +7,9 @@
   TRY order completes its follow-up capture.
 
 Both use logistic regression over a small fixed feature set; features are
-built with DataFrame aggregates and the chunked sequence helpers, and the
-trained model scores the held-out period on the executors.
+built with DataFrame aggregates and the chunked sequence helpers and written
+once, since training reads them several times; the trained model scores the
+held-out period on the executors.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from paywatch.operators.attempts import eligible, with_reports
 from paywatch.operators.sequence import running_before
 from paywatch.operators.try_orders import try_order_method_flags, try_stage_rows
 from paywatch.functions.columns import payment_method, wall_clock
+from paywatch.sources.history import written
 from paywatch.sources.tables import PaymentSources
 
 SCORE_FROM = _dt.date(2024, 3, 1)
@@ -75,6 +77,7 @@ def auth_success_model(src: PaymentSources, score_from=SCORE_FROM, cfg: FunnelCo
         (F.log(position.cast("double")) * earlier_failed).alias("log_position_after_failure"),
         F.hour(t).cast("string").alias("hour"), F.dayofweek(t).cast("string").alias("weekday"),
         F.col("outcome").cast("double").alias("label"), F.to_date(t).alias("txn_date"))
+    feats = written(feats, "attempt-features")
     cut = F.lit(score_from).cast("date")
     return _fit_and_score(feats.filter(F.col("txn_date") < cut), feats.filter(F.col("txn_date") >= cut),
                           ["method", "hour", "weekday"],
@@ -101,6 +104,7 @@ def order_outcome_model(src: PaymentSources, score_from=SCORE_FROM, score_until=
         F.coalesce("any_failed", F.lit(0)).cast("double").alias("any_failed"),
         F.coalesce("any_modified", F.lit(0)).cast("double").alias("any_modified"),
         F.hour(t).cast("string").alias("hour"), F.dayofweek(t).cast("string").alias("weekday"))
+    feats = written(feats, "order-features")
     lo, hi = F.lit(score_from).cast("date"), F.lit(score_until).cast("date")
     return _fit_and_score(feats.filter(F.col("first_date") < lo), feats.filter(F.col("first_date").between(lo, hi)),
                           ["method", "hour", "weekday"], ["log_amount", "n_auth", "any_failed", "any_modified"],

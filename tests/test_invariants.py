@@ -98,3 +98,10 @@ def test_sessions_read_the_ledger_once_with_and_once_without_tokens(spark, root)
     from paywatch.plans.diagnostics import attempt_sessions
 
     assert _plan(attempt_sessions(_src(spark, root, "sf0.001"))).count("FileScan parquet") == 3
+
+
+def test_outcome_model_scores_features_written_once(spark, root):
+    from paywatch.plans.models import order_outcome_model
+
+    plan = _plan(order_outcome_model(_src(spark, root, "sf0.01")))
+    assert "FileScan parquet" in plan and "Exchange" not in plan
