@@ -51,11 +51,24 @@ def funnel_cube(src: PaymentSources, report_date, cfg: FunnelConfig = DEFAULT_CO
     def either(column):
         return F.explode(F.array(F.col(column), F.lit(ALL)))
 
-    cells = order_cells(src, report_date, cfg).withColumn("method", either("method")).withColumn("route", either("route"))
-    orders = cells.groupBy("funnel", "OrderID", "day", "method", "route").agg(
-        F.max("attempt").alias("attempt"), F.max("success").alias("success"))
-    counts = (_with_country(orders, src.order_sites).groupBy("funnel", "day", "method", "route", "country")
-              .agg(F.sum("attempt").alias("orders"), F.sum(F.col("attempt") * F.col("success")).alias("successes")))
+    def any_of(column):
+        return F.explode(F.array_distinct(F.array_append(f"cells.{column}", F.lit(ALL)))).alias(column)
+
+    def inside(cell):
+        return F.col("method").isin(ALL, cell["method"]) & F.col("route").isin(ALL, cell["route"])
+
+    # An order has few cells. They stay together in one row until orders are counted, so no task holds a group for
+    # each order and combination.
+    order = Window.partitionBy("OrderID", "funnel", "day").orderBy("method", "route")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    orders = order_cells(src, report_date, cfg).repartition("OrderID").select(
+        "funnel", "OrderID", "day", F.collect_list(F.struct("method", "route", "attempt", "success")).over(whole).alias("cells"),
+        F.row_number().over(order).alias("n")).filter("n = 1")
+    combined = (_with_country(orders, src.order_sites).select("*", any_of("method")).select("*", any_of("route"))
+                .withColumn("cells", F.filter("cells", inside)).filter(F.size("cells") > 0))
+    attempt, success = F.array_max("cells.attempt"), F.array_max("cells.success")
+    counts = (combined.groupBy("funnel", "day", "method", "route", "country")
+              .agg(F.sum(attempt).alias("orders"), F.sum(attempt * success).alias("successes")))
     tagged = tag_periods(counts.withColumn("country", either("country")), _periods(src, report_date), "day")
     return (tagged.groupBy("funnel", "period", "method", "route", "country")
             .agg(F.sum("orders").alias("orders"), F.sum("successes").alias("successes"))

@@ -5,6 +5,7 @@ All orders, tokens and amounts are made up for the tests.
 
 import datetime as dt
 import math
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -91,6 +92,13 @@ def test_cube_totals_equal_the_report(spark, root):
         assert (r.orders, r.rate) == (report[r.period][f"{r.funnel}_Total"], report[r.period][f"{r.funnel}_Overall"])
 
 
+def test_cube_holds_no_group_for_each_order_and_combination(spark):
+    src = sources(spark, [txn(1, 7, 50, False, token="a")], [routed("a", "False", "north")])
+    plan = funnel_cube(src, Y)._jdf.queryExecution().optimizedPlan().toString()
+    keys = [{name.split("#")[0] for name in found.split(", ")} for found in re.findall(r"Aggregate \[([^\]]*)\]", plan)]
+    assert {"method", "route", "country"} <= set.union(*keys) and not [k for k in keys if {"OrderID", "method"} <= k]
+
+
 def test_outage_against_the_trailing_day(spark):
     day = [txn(i, 7, 10, i % 10 != 0, token=f"t{i}", minutes=-60 * (i % 24) - 60) for i in range(200)]
     now = [txn(1000 + i, 7, 10, False, token=f"n{i}") for i in range(5)]
