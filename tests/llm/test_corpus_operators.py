@@ -18,6 +18,7 @@ from paywatch.llm import (
     byte_bpe, decontamination, fingerprints, html_text, language_id, line_templates, near_duplicates,
     queries, repeated_passages, revisits, toxicity,
 )
+from paywatch.llm.listed import listed, maybe_listed
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, text_key string"
 WORDS = ["".join(random.Random(i).choices("abcdefghiklmnoprstu", k=3 + i % 6)) for i in range(900)]
@@ -72,6 +73,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and kept.columns == docs.columns
 
 
+def test_few_rows_are_moved_to_find_listed_ones(spark):
+    rows = spark.range(20000).select(F.col("id").cast("string").alias("key"), "id")
+    keys = rows.where("id % 10 = 3 OR id = 0").select("key")
+    assert {r.id for r in listed(rows, keys, "key").collect()} == {0, *range(3, 20000, 10)}
+    assert 2001 <= maybe_listed(rows, keys, "key").count() < 4000
+    assert listed(rows, keys.limit(0), "key").isEmpty()
+
+
 def test_separately_edited_copies_are_one_class_with_their_original(spark):
     def edited(words, seed):
         rng, out = random.Random(seed), list(words)
