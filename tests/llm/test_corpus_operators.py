@@ -273,6 +273,19 @@ def test_short_paragraphs_in_their_own_division_stay(spark):
     assert rows == [(1, "u", text, len(text)), (1, "u", text, len(text)), (2, None, "", 0)]
 
 
+def test_only_texts_are_sent_to_python_to_tell_known_languages(spark, capsys):
+    model = language_id.LanguageModel(["en"], {"the": 0}, {}, np.zeros(1), np.zeros((1, 1)))
+    kept = language_id.keep_identified(documents(spark, ["the", None, "12"]), model)
+    kept.explain()
+    assert "MapInPandas" not in capsys.readouterr().out and [row.text for row in kept.collect()] == ["the"]
+
+
+def test_words_are_hashed_as_the_pattern_finds_them():
+    for text in ("é_a ½ ǅ中🙂 b\x1cc b", "", " ", "ÀB ab ba àb", "a" * 3000 + " a"):
+        words, hashes = re.findall(r"\w+", text.lower()), near_duplicates._word_hashes(text).tolist()
+        assert len(words) == len(hashes) and len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = [*ODD, *(prose(i, 400) for i in range(5))]
     rows = sorted(fingerprints.compare_with_edits(documents(spark, texts)).collect())
