@@ -273,6 +273,15 @@ def test_short_paragraphs_in_their_own_division_stay(spark):
     assert rows == [(1, "u", text, len(text)), (1, "u", text, len(text)), (2, None, "", 0)]
 
 
+def test_lines_are_parsed_as_spark_splits_them(spark):
+    texts = ["a b  c\n\n \n\td 12 e f\r\n  é\u00a0x y ", "", "\t", "one", "x\x0by\x0cz \r", *filter(None, ODD)]
+    contents = documents(spark, texts).select(line_templates._content_key(F.col("text")).alias("content"), "text")
+    found = line_templates._parsed(contents).select("content", F.explode("lines").alias("x")).select("content", "x.at", "x.size")
+    split = contents.select("content", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    split = split.select("content", "at", F.split(F.trim("line"), r"\s+").alias("tokens")).where("array_join(tokens, '') <> ''")
+    assert sorted(found.collect()) == sorted(split.select("content", "at", F.size("tokens")).collect())
+
+
 def test_only_texts_are_sent_to_python_to_tell_known_languages(spark, capsys):
     model = language_id.LanguageModel(["en"], {"the": 0}, {}, np.zeros(1), np.zeros((1, 1)))
     kept = language_id.keep_identified(documents(spark, ["the", None, "12"]), model)
