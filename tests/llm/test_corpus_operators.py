@@ -3,13 +3,16 @@
 All texts are made up for the tests.
 """
 
+import gc
 import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -53,6 +56,17 @@ def test_bpe_equals_the_public_encoder_and_decodes(spark, rank_file):
         assert row.token_ids == public.encode_ordinary(text) and row.decoded == text and row.n_tokens == len(row.token_ids)
 
 
+def test_workers_keep_no_codec_when_other_work_comes(spark, rank_file):
+    def codecs(batches):
+        for batch in batches:
+            yield pd.DataFrame({"n": [sum(type(x).__name__ == "ByteBPE" for x in gc.get_objects())] * len(batch)})
+
+    docs = documents(spark, ODD).repartition(8)
+    assert byte_bpe.encode_documents(docs, rank_file).where("n_tokens > 0").count() == 7
+    assert byte_bpe.digest_documents(docs, rank_file).where("n_tokens > 0").count() == 7
+    assert {row.n for row in docs.select("doc_id").mapInPandas(codecs, "n long").collect()} == {0}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = prose(1).split()
     texts = ODD + [prose(i) for i in range(10)] + [" ".join([*base[:k], "changed", *base[k + 1 :]]) for k in range(0, 120, 9)]
@@ -289,6 +303,14 @@ def test_only_texts_are_sent_to_python_to_tell_known_languages(spark, capsys):
     assert "MapInPandas" not in capsys.readouterr().out and [row.text for row in kept.collect()] == ["the"]
 
 
+def test_the_table_of_word_characters_takes_little_memory():
+    tracemalloc.start()
+    near_duplicates._word_characters.__wrapped__()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 30_000_000
+
+
 def test_words_are_hashed_as_the_pattern_finds_them():
     for text in ("é_a ½ ǅ中🙂 b\x1cc b", "", " ", "ÀB ab ba àb", "a" * 3000 + " a"):
         words, hashes = re.findall(r"\w+", text.lower()), near_duplicates._word_hashes(text).tolist()
