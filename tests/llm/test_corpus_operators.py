@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -140,6 +141,20 @@ def test_repeated_passages_equal_brute_force(spark, most):
         assert rows[i].n_spans == sum(k - 1 not in gone for k in gone)
 
 
+def test_stretches_of_many_texts_leave_a_worker_together():
+    texts = [prose(i, 200).encode() for i in range(300)] + [b"short"]
+    keys = [str(i).encode() for i in range(len(texts))]
+    found = list(repeated_passages.find_stretches(iter([pa.RecordBatch.from_pydict({"text_key": keys, "text": texts})])))
+    assert len(found) == 1 and set(found[0]["text_key"].to_pylist()) == set(keys[:300])
+    listed = [[x | {"hot": False} for x in found[0].to_pylist() if x.pop("text_key") == key] for key in keys[290:]]
+    rows = pa.RecordBatch.from_pydict({"text_key": keys[290:], "text": texts[290:], "listed": listed})
+    cut = list(repeated_passages.cut_stretches(iter([rows.slice(1)])))
+    assert len(cut) == 1 and cut[0].num_rows == sum(map(len, listed[1:]))
+    for row in cut[0].to_pylist():
+        text = texts[int(row["text_key"])]
+        assert text[row["first"] :].startswith(row["stretch"]) and len(row["stretch"]) >= repeated_passages.PASSAGE
+
+
 def test_suffixes_sorted_in_parts_give_the_same_repeats():
     shared = prose(5, 90).encode()
     stretches = [b"a" + shared, b"b" + shared + b"c", prose(6, 99).encode(), b"z" * 450]
